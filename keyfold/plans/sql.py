@@ -128,3 +128,60 @@ FROM pickup_hours WHERE len(f) >= 2"""
 
 MESSAGE_ENCODE_SQL = f"""SELECT path, line_no, encode(regexp_replace(value, '{_WS}+$', '')) AS value
 FROM landing_lines"""
+
+# --- stream queries: chunk b = records with offset % 5 = b; snapshot b covers chunks 0..b ---
+_CHUNKED_WORDS = """
+chunk_lines AS (
+  SELECT "offset" % 5 AS chunk, decode(value) AS line FROM word_feed WHERE value IS NOT NULL),
+chunk_words AS (SELECT chunk, unnest(string_split(line, ' ')) AS word FROM chunk_lines),
+batches AS (SELECT CAST(range AS INTEGER) AS batch_no FROM range(5))
+"""
+
+STREAM_WORD_COUNT_SNAPSHOTS_SQL = f"""WITH {_CHUNKED_WORDS}
+SELECT b.batch_no, w.word, count(*) AS n FROM batches b JOIN chunk_words w ON w.chunk <= b.batch_no
+GROUP BY b.batch_no, w.word"""
+STREAM_WORD_COUNT_UPDATES_SQL = f"""WITH {_CHUNKED_WORDS},
+snap AS (SELECT b.batch_no, w.word, count(*) AS n FROM batches b JOIN chunk_words w ON w.chunk <= b.batch_no
+         GROUP BY b.batch_no, w.word)
+SELECT s.batch_no, s.word, s.n FROM snap s
+WHERE EXISTS (SELECT 1 FROM chunk_words c WHERE c.chunk = s.batch_no AND c.word = s.word)"""
+STREAM_BATCH_WORD_COUNT_SQL = f"""WITH {_CHUNKED_WORDS}
+SELECT CAST(chunk AS INTEGER) AS batch_no, word, count(*) AS n FROM chunk_words GROUP BY chunk, word"""
+STREAM_TOP_K_SNAPSHOTS_SQL = f"""WITH {_CHUNKED_WORDS},
+snap AS (SELECT b.batch_no, w.word, count(*) AS n FROM batches b JOIN chunk_words w ON w.chunk <= b.batch_no
+         GROUP BY b.batch_no, w.word),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY batch_no ORDER BY n DESC, word) AS INTEGER) AS rank
+           FROM snap)
+SELECT batch_no, rank, word, n FROM ranked WHERE rank <= 3 ORDER BY batch_no, rank"""
+STREAM_RUNNING_MEAN_SQL = f"""WITH {TICKETS_CTE},
+batches AS (SELECT CAST(range AS INTEGER) AS batch_no FROM range(5))
+SELECT b.batch_no, t.fare_class, sum(t.amount) / count(*) AS mean, count(*) AS n
+FROM batches b JOIN tickets t ON t."offset" % 5 <= b.batch_no GROUP BY b.batch_no, t.fare_class"""
+STREAM_SEEDED_MEAN_SQL = f"""WITH {TICKETS_CTE},
+merged AS (SELECT fare_class, amount AS total, 1 AS n FROM tickets
+           UNION ALL SELECT fare_class, total, n FROM fare_seed)
+SELECT fare_class, sum(total) / sum(n) AS mean, sum(total) AS total, CAST(sum(n) AS BIGINT) AS n
+FROM merged GROUP BY fare_class"""
+STREAM_CUSTOM_STATE_SQL = f"""WITH {TICKETS_CTE},
+batches AS (SELECT CAST(range AS INTEGER) AS batch_no FROM range(5)),
+snap AS (SELECT b.batch_no, t.fare_class, sum(t.amount) AS total, count(*) AS n
+         FROM batches b JOIN tickets t ON t."offset" % 5 <= b.batch_no GROUP BY b.batch_no, t.fare_class)
+SELECT s.* FROM snap s
+WHERE EXISTS (SELECT 1 FROM tickets c WHERE c."offset" % 5 = s.batch_no AND c.fare_class = s.fare_class)"""
+STREAM_BUSIEST_LOCATION_SNAPSHOTS_SQL = f"""WITH {PICKUPS_CTE},
+batches AS (SELECT CAST(range AS INTEGER) AS batch_no FROM range(5)),
+per_loc AS (SELECT b.batch_no, p.pickup_hour, p.loc, count(*) AS n
+            FROM batches b JOIN pickups p ON p."offset" % 5 <= b.batch_no GROUP BY ALL)
+SELECT batch_no, pickup_hour, n, loc FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_no, pickup_hour ORDER BY n DESC, loc DESC) AS r FROM per_loc)
+WHERE r = 1 ORDER BY batch_no, pickup_hour"""
+STREAM_ALTERNATING_DIFFERENCE_SQL = f"""WITH {TICKETS_CTE},
+per_batch AS (
+  SELECT fare_class, "offset" % 5 AS batch_no,
+         2 * arg_min(amount, ("partition", "offset")) - sum(amount) AS d, 2 - count(*) AS c
+  FROM tickets GROUP BY fare_class, "offset" % 5)
+SELECT fare_class, sum(CASE WHEN (4 - batch_no) % 2 = 0 THEN d ELSE -d END) AS total,
+       CAST(sum(CASE WHEN (4 - batch_no) % 2 = 0 THEN c ELSE -c END) AS BIGINT) AS n
+FROM per_batch GROUP BY fare_class"""
+STREAM_REPLAY_SQL = """SELECT CAST("offset" % 5 AS BIGINT) AS batch_id, topic, "partition", "offset", value
+FROM ticket_feed"""

@@ -34,6 +34,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Child folders of ``path`` (full paths), or an empty list if it does not exist."""
     p, fs = _fs(spark, path)
