@@ -14,13 +14,18 @@ _NUM = f"{_WS}*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*"
 _INT = f"{_WS}*[+-]?[0-9]+{_WS}*"
 _STRIP = f"regexp_replace(regexp_replace(%s, '^{_WS}+', ''), '{_WS}+$', '')"
 
-TICKETS_CTE = f"""
-ticket_lines AS (
-  SELECT topic, "partition", "offset", decode(value) AS line FROM ticket_feed),
+TOPIC_LINES = """SELECT topic, "partition", "offset", decode(value) AS line FROM {table}"""
+LANDED_LINES = """SELECT path, line_no, value AS line FROM landing_lines WHERE starts_with(path, 'landing/{kind}/')"""
+
+
+def tickets_cte(lines_sql: str) -> str:
+    """The ticket rule over any query yielding a ``line`` column."""
+    return f"""
+ticket_lines AS ({lines_sql}),
 ticket_parts AS (
   SELECT *, string_split(line, ',') AS f FROM ticket_lines),
 ticket_parsed AS (
-  SELECT topic, "partition", "offset", line, f[2] AS flight, f[3] AS fare_class,
+  SELECT * EXCLUDE (f), f[2] AS flight, f[3] AS fare_class,
          CASE WHEN regexp_full_match(f[4], '{_NUM}')
               THEN CAST({_STRIP % 'f[4]'} AS DOUBLE) END AS amount,
          CASE WHEN line IS NULL THEN 'null value'
@@ -31,9 +36,11 @@ ticket_parsed AS (
 tickets AS (SELECT * FROM ticket_parsed WHERE reason IS NULL)
 """
 
-PICKUPS_CTE = f"""
-pickup_lines AS (
-  SELECT topic, "partition", "offset", decode(value) AS line FROM pickup_feed),
+
+def pickups_cte(lines_sql: str) -> str:
+    """The pickup rule over any query yielding a ``line`` column."""
+    return f"""
+pickup_lines AS ({lines_sql}),
 pickup_parts AS (
   SELECT *, string_split(line, ',') AS f FROM pickup_lines),
 pickup_clock AS (
@@ -43,7 +50,7 @@ pickup_hours AS (
   SELECT *, CASE WHEN regexp_full_match(hour_text, '{_INT}')
                  THEN TRY_CAST({_STRIP % 'hour_text'} AS INTEGER) END AS h FROM pickup_clock),
 pickup_parsed AS (
-  SELECT topic, "partition", "offset", line,
+  SELECT * EXCLUDE (f, clock, hour_text, marker, h),
          CAST(CASE WHEN marker = 'PM' AND h <> 12 THEN h + 12
                    WHEN marker = 'AM' AND h = 12 THEN 0 ELSE h END AS INTEGER) AS pickup_hour,
          substr(f[3], 3) AS loc,
@@ -55,6 +62,10 @@ pickup_parsed AS (
 pickups AS (SELECT * FROM pickup_parsed WHERE reason IS NULL)
 """
 
+
+TICKETS_CTE = tickets_cte(TOPIC_LINES.format(table="ticket_feed"))
+PICKUPS_CTE = pickups_cte(TOPIC_LINES.format(table="pickup_feed"))
+
 WORDS_CTE = """
 word_lines AS (
   SELECT topic, "partition", "offset", decode(value) AS line FROM word_feed),
@@ -185,3 +196,36 @@ SELECT fare_class, sum(CASE WHEN (4 - batch_no) % 2 = 0 THEN d ELSE -d END) AS t
 FROM per_batch GROUP BY fare_class"""
 STREAM_REPLAY_SQL = """SELECT CAST("offset" % 5 AS BIGINT) AS batch_id, topic, "partition", "offset", value
 FROM ticket_feed"""
+
+# --- topic-following jobs and copies -----------------------------------------------
+TOPIC_SEEDED_FARE_MEAN_SQL = STREAM_SEEDED_MEAN_SQL
+TOPIC_BUSIEST_PICKUP_LOCATION_SQL = BUSIEST_LOCATION_PER_HOUR_SQL
+TOPIC_TO_TABLE_SQL = TOPIC_READ_FROM_OFFSETS_SQL
+PUBLISH_FILE_LINES_SQL = f"""SELECT CAST(NULL AS BLOB) AS key, encode(regexp_replace(value, '{_WS}+$', '')) AS value
+FROM landing_lines WHERE starts_with(path, 'landing/tickets/')"""
+
+# --- batch against replay over landed files: for correct jobs both sides agree ---------
+_NOTE_WORDS = f"""
+note_lines AS ({LANDED_LINES.format(kind="notes")}),
+note_words AS (SELECT unnest(string_split(line, ' ')) AS word FROM note_lines WHERE line IS NOT NULL),
+note_counts AS (SELECT word, count(*) AS n FROM note_words GROUP BY word)
+"""
+COMPARE_WORD_COUNT_SQL = f"""WITH {_NOTE_WORDS}
+SELECT word, n AS batch_n, n AS stream_n, true AS agree FROM note_counts"""
+COMPARE_TOP_K_WORDS_SQL = f"""WITH {_NOTE_WORDS}
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word AS batch_word, n AS batch_n,
+       word AS stream_word, n AS stream_n, true AS agree
+FROM note_counts ORDER BY n DESC, word LIMIT 3"""
+COMPARE_FARE_MEAN_SQL = f"""WITH {tickets_cte(LANDED_LINES.format(kind="tickets"))}
+SELECT fare_class, sum(amount) / count(*) AS batch_mean, count(*) AS batch_n,
+       sum(amount) / count(*) AS stream_mean, count(*) AS stream_n, true AS agree
+FROM tickets GROUP BY fare_class"""
+COMPARE_BUSIEST_LOCATION_SQL = f"""WITH {pickups_cte(LANDED_LINES.format(kind="pickups"))},
+per_loc AS (SELECT pickup_hour, loc, count(*) AS n FROM pickups GROUP BY pickup_hour, loc)
+SELECT pickup_hour, n AS batch_n, loc AS batch_loc, n AS stream_n, loc AS stream_loc, true AS agree FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_hour ORDER BY n DESC, loc DESC) AS r FROM per_loc)
+WHERE r = 1 ORDER BY pickup_hour"""
+BATCH_STREAM_RECONCILE_SQL = f"""WITH {TICKETS_CTE}
+SELECT fare_class, sum(amount) / count(*) AS batch_mean, sum(amount) / count(*) AS stream_mean,
+       count(*) AS batch_n, count(*) AS stream_n, 'match' AS status
+FROM tickets GROUP BY fare_class"""

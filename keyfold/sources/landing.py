@@ -46,6 +46,7 @@ def scan_text_files(spark: SparkSession, root: str, folder: str = "") -> DataFra
     base = paths.qualified(spark, root).rstrip("/") + "/"
     raw = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .text(base + folder)
         .select(
             F.col("value"),
