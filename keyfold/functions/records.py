@@ -1,9 +1,13 @@
-"""Record rules as column expressions.
+"""Record rules.
 
-Each rule reads one decoded text line and yields typed fields plus a ``reason``
+Each rule reads one decoded text line and adds typed fields plus a ``reason``
 column that is null for an accepted line and names the failed check otherwise.
-Keeping the rule in one projection lets Spark evaluate it inside whole-stage
-code generation, and lets the accepted and rejected sides share one definition.
+
+The rules are applied as a few stacked projections rather than one nested
+expression: an intermediate (the split line, the clock field, the parsed
+hour) is computed once per row and referenced by name afterwards. Catalyst
+does not merge projections when that would evaluate a non-trivial expression
+more than once, so every step stays inside one whole-stage-codegen span.
 
 Ticket line:  ``ticket_no,flight_id,fare_class,amount``  (0-based comma fields)
 Pickup line:  ``M/D/YYYY,h:mm:ss AM," <address>, <code>",,,``
@@ -12,7 +16,7 @@ Word line:    words separated by single spaces
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import WHITESPACE_CLASS, col_of, field, split_literal, strip_whitespace
@@ -42,29 +46,6 @@ def parse_integer(c: str | Column) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), strip_whitespace(c).try_cast("int"))
 
 
-def ticket_fields(line: str | Column) -> dict[str, Column]:
-    """Ticket rule: fare class is field 2 as written, amount is field 3 as a number.
-
-    A null line, fewer than four fields or an amount that is not a decimal
-    number rejects the record; extra fields are ignored.
-    """
-    line = col_of(line)
-    parts = split_literal(line, ",")
-    raw_amount = field(parts, 3)
-    amount = parse_decimal(raw_amount)
-    reason = (
-        F.when(line.isNull(), F.lit("null value"))
-        .when(F.size(parts) < TICKET_MIN_FIELDS, F.lit("fewer than 4 comma fields"))
-        .when(amount.isNull(), F.lit("amount is not a decimal number"))
-    )
-    return {
-        "flight": field(parts, 1),
-        "fare_class": field(parts, 2),
-        "amount": amount,
-        "reason": reason,
-    }
-
-
 def clock_marker(clock: str | Column) -> Column:
     """The piece of a clock text between its first and second space."""
     return field(split_literal(clock, " "), 1)
@@ -75,48 +56,92 @@ def clock_hour_text(clock: str | Column) -> Column:
     return F.substring_index(F.substring_index(col_of(clock), " ", 1), ":", 1)
 
 
-def hour_of_day(clock: str | Column) -> Column:
-    """12-hour clock text to hour of day.
-
-    ``PM`` (exactly) adds 12 unless the hour is 12, ``AM`` (exactly) turns 12
-    into 0, any other marker leaves the hour; there is no range check, so
-    ``13:00:00 PM`` gives 25. Null when the text has no space or the hour is
-    not an integer.
-    """
-    clock = col_of(clock)
-    hour = parse_integer(clock_hour_text(clock))
-    marker = clock_marker(clock)
+def adjust_hour(hour: str | Column, marker: str | Column, has_space: str | Column) -> Column:
+    """12-hour clock to hour of day: exactly ``PM`` adds 12 unless the hour is 12,
+    exactly ``AM`` turns 12 into 0, other markers leave the hour; no range check
+    (``13:00:00 PM`` gives 25). Null without a space in the clock text."""
+    hour, marker, has_space = col_of(hour), col_of(marker), col_of(has_space)
     adjusted = (
         F.when((marker == "PM") & (hour != 12), hour + 12)
         .when((marker == "AM") & (hour == 12), F.lit(0))
         .otherwise(hour)
     )
-    return F.when(F.instr(clock, " ") > 0, adjusted).cast("int")
+    return F.when(has_space, adjusted).cast("int")
 
 
-def pickup_fields(line: str | Column) -> dict[str, Column]:
-    """Pickup rule: hour of day from field 1, location from field 2 minus two characters.
+def with_hour_of_day(df: DataFrame, clock: str, out: str = "pickup_hour") -> DataFrame:
+    """Adds the hour of day of a clock text column (null when it cannot be read)."""
+    staged = df.withColumns({
+        "_hour": parse_integer(clock_hour_text(clock)),
+        "_marker": clock_marker(clock),
+        "_space": F.instr(F.col(clock), " ") > 0,
+    })
+    return staged.withColumn(out, adjust_hour("_hour", "_marker", "_space")).drop("_hour", "_marker", "_space")
+
+
+def with_ticket_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Ticket rule: adds flight, fare_class (field 2 as written), amount (field 3
+    as a decimal number) and reason.
+
+    A null line, fewer than four fields or an amount that is not a decimal
+    number rejects the record; extra fields are ignored.
+    """
+    carried = lines.columns
+    parts = lines.withColumn("_parts", split_literal(line_col, ","))
+    fields = parts.select(
+        *carried,
+        F.size("_parts").alias("_nf"),
+        field(F.col("_parts"), 1).alias("flight"),
+        field(F.col("_parts"), 2).alias("fare_class"),
+        field(F.col("_parts"), 3).alias("_raw_amount"),
+    )
+    typed = fields.withColumn("amount", parse_decimal("_raw_amount"))
+    line = F.col(line_col)
+    reason = (
+        F.when(line.isNull(), F.lit("null value"))
+        .when(F.col("_nf") < TICKET_MIN_FIELDS, F.lit("fewer than 4 comma fields"))
+        .when(F.col("amount").isNull(), F.lit("amount is not a decimal number"))
+    )
+    return evaluate_once(typed.select(*carried, "flight", "fare_class", "amount", reason.alias("reason")))
+
+
+def with_pickup_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Pickup rule: adds clock, pickup_hour (from field 1), loc (field 2 minus its
+    first two characters) and reason.
 
     A null line, fewer than three fields, no space in field 1 or an hour that
     is not an integer rejects the record. The location keeps whatever follows
     the first two characters, so an unquoted address loses two real letters.
     """
-    line = col_of(line)
-    parts = split_literal(line, ",")
-    clock = field(parts, 1)
-    hour = hour_of_day(clock)
+    carried = lines.columns
+    parts = lines.withColumn("_parts", split_literal(line_col, ","))
+    fields = parts.select(
+        *carried,
+        F.size("_parts").alias("_nf"),
+        field(F.col("_parts"), 1).alias("clock"),
+        F.substr(field(F.col("_parts"), 2), F.lit(3)).alias("loc"),
+    )
+    timed = with_hour_of_day(fields, "clock", "pickup_hour")
+    line = F.col(line_col)
     reason = (
         F.when(line.isNull(), F.lit("null value"))
-        .when(F.size(parts) < PICKUP_MIN_FIELDS, F.lit("fewer than 3 comma fields"))
-        .when(F.instr(clock, " ") == 0, F.lit("no space in clock field"))
-        .when(hour.isNull(), F.lit("hour is not an integer"))
+        .when(F.col("_nf") < PICKUP_MIN_FIELDS, F.lit("fewer than 3 comma fields"))
+        .when(F.instr(F.col("clock"), " ") == 0, F.lit("no space in clock field"))
+        .when(F.col("pickup_hour").isNull(), F.lit("hour is not an integer"))
     )
-    return {
-        "clock": clock,
-        "pickup_hour": hour,
-        "loc": F.substr(field(parts, 2), F.lit(3)),
-        "reason": reason,
-    }
+    return evaluate_once(timed.select(*carried, "clock", "pickup_hour", "loc", reason.alias("reason")))
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-element generator so later filters stay above the parse.
+
+    A filter on a parsed column (``reason IS NULL``) would otherwise be pushed
+    below the projections and inlined, evaluating the whole rule once more
+    inside the filter. A filter that reads a generator's output cannot be
+    pushed below the generator, and the generator runs inside the same
+    whole-stage-codegen span, so this costs almost nothing.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def words(line: str | Column) -> Column:

@@ -11,23 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.records import hour_of_day, pickup_fields, ticket_fields, words
+from keyfold.functions.records import with_hour_of_day, with_pickup_fields, with_ticket_fields, words
 from keyfold.functions.text import split_literal, field
 
 
-def _parse(lines: DataFrame, fields: dict, keep: list[str]) -> DataFrame:
-    carried = [c for c in lines.columns if c not in fields]
-    return lines.select(*carried, *[fields[k].alias(k) for k in keep])
-
-
 def parse_tickets(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds flight, fare_class, amount and reason (null when accepted)."""
-    return _parse(lines, ticket_fields(line_col), ["flight", "fare_class", "amount", "reason"])
+    return with_ticket_fields(lines, line_col)
 
 
 def parse_pickups(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds pickup_hour, loc and reason (null when accepted)."""
-    return _parse(lines, pickup_fields(line_col), ["pickup_hour", "loc", "reason"])
+    """Adds clock, pickup_hour, loc and reason (null when accepted)."""
+    return with_pickup_fields(lines, line_col)
 
 
 def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
@@ -70,7 +65,7 @@ def clock_hours(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Each distinct clock text (field 1 of lines with two or more fields) and its hour of day."""
     parts = split_literal(line_col, ",")
     clocks = lines.where(F.size(parts) >= 2).select(field(parts, 1).alias("clock")).distinct()
-    return clocks.select("clock", hour_of_day("clock").alias("pickup_hour"))
+    return with_hour_of_day(clocks, "clock", "pickup_hour")
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:

@@ -17,8 +17,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than the session has cores.
+
+    A small table stored as one row group is read by a single task, and the
+    CPU-bound parsing after it would run on one core. Such a scan is
+    redistributed round-robin; a large table already has far more splits
+    than cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return topic.read_topic_table(spark, table_path(data_dir, name))
+    return widen(topic.read_topic_table(spark, table_path(data_dir, name)))
 
 
 def topic_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +40,7 @@ def topic_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.read_landing_table(spark, table_path(data_dir, LANDING_LINES))
+    return widen(landing.read_landing_table(spark, table_path(data_dir, LANDING_LINES)))
 
 
 def fare_seed(spark: SparkSession, data_dir: str) -> DataFrame:
