@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.functions.records import evaluate_once
 from keyfold.session import ship_package
 
 
@@ -88,12 +89,17 @@ def frequent_items(rows: DataFrame, item: str, counters: int, group: Sequence[st
         keyed = keyed.withColumn("_all", F.lit(0))
     keys = group or ["_all"]
     in_schema = keyed.schema
+    # Every output column is nullable: the per-task total rows carry a null item.
     out_schema = T.StructType(
-        [in_schema[item], T.StructField("_count", T.LongType()), T.StructField("_rows", T.LongType())]
-        + [in_schema[g] for g in keys]
+        [T.StructField(item, in_schema[item].dataType, True), T.StructField("_count", T.LongType()),
+         T.StructField("_rows", T.LongType())]
+        + [T.StructField(g, in_schema[g].dataType, True) for g in keys]
     )
     partial = keyed.mapInPandas(_summaries(item, keys, counters), out_schema)
     merged = partial.groupBy(*keys, item).agg(F.sum("_count").alias("n_est"), F.sum("_rows").alias("_rows"))
+    # Both sides below read the same merged summaries; keeping their filters
+    # above this point lets them share one shuffle and one Python pass.
+    merged = evaluate_once(merged)
     # One total row per group: as many rows as groups, not as items.
     totals = merged.where(F.col(item).isNull()).groupBy(*keys).agg(F.sum("_rows").alias("total"))
     items = merged.where(F.col(item).isNotNull() & (F.col("n_est") > 0)).drop("_rows")
