@@ -43,17 +43,31 @@ def ordered_difference(rows: DataFrame, keys: Sequence[str], value: str, order:
 
     The left fold a1 - a2 - ... - am equals 2*a1 - sum(a), and the count slot
     1 - 1 - ... - 1 equals 2 - m, so the fold needs only the first value in
-    order, the sum and the count: all three are partial aggregates.
+    order, the sum and the count: all partial aggregates.
+
+    The first value is found one order column at a time, from the last to
+    the first (per partition the value at the lowest offset, then per key
+    the value of the lowest partition). Each level orders by a single
+    primitive column, so every level is a hash aggregate; ordering by a
+    struct would force a sort of all input rows.
     """
-    folded = rows.groupBy(*keys).agg(
-        F.min_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_first"),
+    order = list(order)
+    keys = list(keys)
+    level = rows.groupBy(*keys, *order[:-1]).agg(
+        F.min_by(F.col(value), F.col(order[-1])).alias("_first"),
         F.sum(value).alias("_sum"),
         F.count(F.lit(1)).alias("_m"),
     )
-    return folded.select(
+    for i in range(len(order) - 2, -1, -1):
+        level = level.groupBy(*keys, *order[:i]).agg(
+            F.min_by("_first", F.col(order[i])).alias("_first"),
+            F.sum("_sum").alias("_sum"),
+            F.sum("_m").alias("_m"),
+        )
+    return level.select(
         *keys,
         (2 * F.col("_first") - F.col("_sum")).alias("total"),
-        (F.lit(2) - F.col("_m")).alias("n"),
+        (F.lit(2) - F.col("_m")).cast("bigint").alias("n"),
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.records import with_hour_of_day, with_pickup_fields, with_ticket_fields, words
-from keyfold.functions.text import split_literal, field
+from keyfold.functions.text import field, split_literal
+from keyfold.sources.paths import ensure_checkpoint_dir
 
 
 def parse_tickets(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -71,3 +72,23 @@ def clock_hours(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Store rejected records; overwriting makes a re-run leave one copy."""
     rejects.write.mode("overwrite").parquet(path)
+
+
+def aggregate_with_quarantine(parsed: DataFrame, keys: list[str], measures: dict, id_columns: list[str],
+                              quarantine_path: str, line_col: str = "line") -> DataFrame:
+    """Aggregate accepted rows by ``keys`` and write rejected rows to quarantine, in one scan.
+
+    One aggregate groups every row either by its key (accepted rows, combined
+    map-side as usual) or by the rejected record itself (rare, one group
+    each). The small result is checkpointed once; the quarantine is written
+    from it and the aggregate is returned from it, so the input is read once.
+    """
+    ok = F.col("reason").isNull()
+    grouped = parsed.groupBy(
+        F.when(ok, F.struct(*keys)).alias("_key"),
+        F.when(~ok, F.struct(*id_columns, F.col(line_col).alias("line"), "reason")).alias("_reject"),
+    ).agg(*[expr.alias(name) for name, expr in measures.items()])
+    ensure_checkpoint_dir(parsed.sparkSession)
+    both = grouped.checkpoint(eager=True)
+    write_quarantine(both.where(F.col("_reject").isNotNull()).select("_reject.*"), quarantine_path)
+    return both.where(F.col("_key").isNotNull()).select("_key.*", *measures)

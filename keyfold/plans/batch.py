@@ -80,17 +80,13 @@ def map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticket_extract(spark, data_dir).withColumn("one", F.lit(1).cast("bigint"))
 
 
-def _tickets_with_quarantine(spark, data_dir, name, quarantine_dir):
-    lines = _lines(spark, data_dir, TICKET_FEED)
-    parsed = extract.parse_tickets(lines)
-    extract.write_quarantine(extract.rejected(parsed, ID), _quarantine_dir(spark, name, quarantine_dir))
-    return extract.accepted(parsed, [*ID, "flight", "fare_class", "amount"])
-
-
 def keyed_mean(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Mean amount and count per fare class; rejected records go to quarantine first."""
-    rows = _tickets_with_quarantine(spark, data_dir, "keyed_mean", quarantine_dir)
-    return aggregates.mean_by(rows, ["fare_class"], "amount")
+    """Mean amount and count per fare class; rejected records go to quarantine in the same scan."""
+    parsed = extract.parse_tickets(_lines(spark, data_dir, TICKET_FEED))
+    sums = extract.aggregate_with_quarantine(
+        parsed, ["fare_class"], {"total": F.sum("amount"), "n": F.count(F.lit(1))}, ID,
+        _quarantine_dir(spark, "keyed_mean", quarantine_dir))
+    return sums.select("fare_class", aggregates.ratio("total", "n").alias("mean"), "n")
 
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,21 +124,21 @@ def difference_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first n ticket records in partition and offset order, decoded but not parsed."""
-    records = topic_table(spark, data_dir, TICKET_FEED)
+    records = topic_table(spark, data_dir, TICKET_FEED, spread=False)
     first = ranking.take(records, [F.col("partition"), F.col("offset")], n)
     return first.select("partition", "offset", decode_utf8("value").alias("line"))
 
 
 def split_batches(spark: SparkSession, data_dir: str, parts: int = 5, seed: int | None = 7) -> DataFrame:
     """Each ticket record assigned at random to one of ``parts`` chunks (repeatable per seed)."""
-    records = topic_table(spark, data_dir, TICKET_FEED).select(*ID)
+    records = topic_table(spark, data_dir, TICKET_FEED, spread=False).select(*ID)
     return split.random_split(records, ID, parts, seed, "chunk")
 
 
 def topic_read_from_offsets(spark: SparkSession, data_dir: str,
                             start: topic.StartingOffsets = "earliest") -> DataFrame:
     """Ticket records from a starting position: earliest, latest or offsets per partition."""
-    return topic.from_offsets(topic_table(spark, data_dir, TICKET_FEED), start)
+    return topic.from_offsets(topic_table(spark, data_dir, TICKET_FEED, spread=False), start)
 
 
 # --- pickups -------------------------------------------------------------------
@@ -168,12 +164,11 @@ def count_by_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_location_per_hour(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Per hour of day the location with most pickups, sorted by hour; rejects go to quarantine."""
-    lines = _lines(spark, data_dir, PICKUP_FEED)
-    parsed = extract.parse_pickups(lines)
-    extract.write_quarantine(extract.rejected(parsed, ID),
-                             _quarantine_dir(spark, "busiest_location_per_hour", quarantine_dir))
-    rows = extract.accepted(parsed, ["pickup_hour", "loc"])
-    return jobs.busiest_per_hour(jobs.BUSIEST_LOCATION.aggregate(rows))
+    parsed = extract.parse_pickups(_lines(spark, data_dir, PICKUP_FEED))
+    counts = extract.aggregate_with_quarantine(
+        parsed, ["pickup_hour", "loc"], {"n": F.count(F.lit(1))}, ID,
+        _quarantine_dir(spark, "busiest_location_per_hour", quarantine_dir))
+    return jobs.busiest_per_hour(counts)
 
 
 # --- landed files and messages ----------------------------------------------------

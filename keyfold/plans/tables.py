@@ -31,8 +31,10 @@ def widen(df: DataFrame) -> DataFrame:
     return df
 
 
-def topic_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return widen(topic.read_topic_table(spark, table_path(data_dir, name)))
+def topic_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """A stored topic table; ``spread`` widens a single-split scan before CPU-heavy parsing."""
+    records = topic.read_topic_table(spark, table_path(data_dir, name))
+    return widen(records) if spread else records
 
 
 def topic_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

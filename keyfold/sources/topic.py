@@ -116,6 +116,9 @@ def from_offsets(records: DataFrame, start: StartingOffsets) -> DataFrame:
     that arrive later would follow), and a map gives the first offset to keep for
     each partition; ``-2`` in the map means earliest and ``-1`` latest. A
     partition missing from the map starts at its earliest record.
+
+    The condition is a disjunction of (partition = p AND offset >= o) terms,
+    which Parquet readers can use to skip row groups by their statistics.
     """
     if start == "earliest":
         return records
@@ -123,15 +126,16 @@ def from_offsets(records: DataFrame, start: StartingOffsets) -> DataFrame:
         return records.where(F.lit(False))
     if not isinstance(start, Mapping):
         raise ValueError(f"starting offsets must be earliest, latest or a map, not {start!r}")
-    latest = [int(p) for p, o in start.items() if int(o) == LATEST_OFFSET]
-    bounds = {int(p): int(o) for p, o in start.items() if int(o) >= 0}
-    keep = F.lit(True)
-    if bounds:
-        lookup = F.create_map(*[F.lit(x) for kv in bounds.items() for x in kv])
-        first = F.element_at(lookup, F.col("partition"))
-        keep = first.isNull() | (F.col("offset") >= first)
-    if latest:
-        keep = keep & ~F.col("partition").isin(latest)
+    mapped = [int(p) for p in start]
+    keep = ~F.col("partition").isin(mapped)
+    for p, o in start.items():
+        o = int(o)
+        if o == LATEST_OFFSET:
+            continue
+        term = F.col("partition") == int(p)
+        if o >= 0:
+            term = term & (F.col("offset") >= o)
+        keep = keep | term
     return records.where(keep)
 
 
