@@ -261,3 +261,33 @@ def approx_busiest_location_per_hour(spark: SparkSession, data_dir: str, error:
     best = aggregates.argmax_by(est, ["pickup_hour"], "loc", "n_est")
     return best.select("pickup_hour", "loc", F.col("n_est").cast("bigint")).orderBy("pickup_hour")
 
+
+
+# --- the workloads over landed files ---------------------------------------------
+def _landed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    lines = landing.under_folder(landing_table(spark, data_dir), landing.kind_folder(kind))
+    return lines.select("path", "line_no", F.col("value").alias("line"))
+
+
+def landed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word over the lines of landed notes files."""
+    return jobs.WORD_COUNT.run(_landed(spark, data_dir, "notes"))
+
+
+def landed_fare_mean(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Mean amount and count per fare class over landed ticket files; headers and bad lines quarantined."""
+    parsed = extract.parse_tickets(_landed(spark, data_dir, "tickets"))
+    sums = extract.aggregate_with_quarantine(
+        parsed, ["fare_class"], {"total": F.sum("amount"), "n": F.count(F.lit(1))}, ["path", "line_no"],
+        _quarantine_dir(spark, "landed_fare_mean", quarantine_dir))
+    return sums.select("fare_class", aggregates.ratio("total", "n").alias("mean"), "n")
+
+
+def landed_busiest_location_per_hour(spark: SparkSession, data_dir: str,
+                                     quarantine_dir: str | None = None) -> DataFrame:
+    """Busiest pickup location per hour over landed pickup files, sorted by hour."""
+    parsed = extract.parse_pickups(_landed(spark, data_dir, "pickups"))
+    counts = extract.aggregate_with_quarantine(
+        parsed, ["pickup_hour", "loc"], {"n": F.count(F.lit(1))}, ["path", "line_no"],
+        _quarantine_dir(spark, "landed_busiest_location_per_hour", quarantine_dir))
+    return jobs.busiest_per_hour(counts)

@@ -229,3 +229,13 @@ BATCH_STREAM_RECONCILE_SQL = f"""WITH {TICKETS_CTE}
 SELECT fare_class, sum(amount) / count(*) AS batch_mean, sum(amount) / count(*) AS stream_mean,
        count(*) AS batch_n, count(*) AS stream_n, 'match' AS status
 FROM tickets GROUP BY fare_class"""
+
+# --- the workloads over landed files --------------------------------------------------
+LANDED_WORD_COUNT_SQL = f"""WITH {_NOTE_WORDS} SELECT word, n FROM note_counts"""
+LANDED_FARE_MEAN_SQL = f"""WITH {tickets_cte(LANDED_LINES.format(kind="tickets"))}
+SELECT fare_class, sum(amount) / count(*) AS mean, count(*) AS n FROM tickets GROUP BY fare_class"""
+LANDED_BUSIEST_LOCATION_PER_HOUR_SQL = f"""WITH {pickups_cte(LANDED_LINES.format(kind="pickups"))},
+per_loc AS (SELECT pickup_hour, loc, count(*) AS n FROM pickups GROUP BY pickup_hour, loc)
+SELECT pickup_hour, n, loc FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_hour ORDER BY n DESC, loc DESC) AS r FROM per_loc)
+WHERE r = 1 ORDER BY pickup_hour"""

@@ -23,7 +23,7 @@ from keyfold.sources import paths
 
 CHUNK = "_chunk"
 # How often a running replay stream looks for the next chunk.
-POLL_INTERVAL = "200 milliseconds"
+POLL_INTERVAL = "50 milliseconds"
 
 PlanBuilder = Callable[[DataFrame], Sequence[DataStreamWriter]]
 

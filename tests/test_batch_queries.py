@@ -34,6 +34,9 @@ CASES = [
     ("udf_map", sql.TICKET_EXTRACT_SQL, False),
     ("udtf_flat_map", sql.TOKENIZE_SQL, False),
     ("sort_by", sql.SORT_BY_SQL, True),
+    ("landed_word_count", sql.LANDED_WORD_COUNT_SQL, False),
+    ("landed_fare_mean", sql.LANDED_FARE_MEAN_SQL, False),
+    ("landed_busiest_location_per_hour", sql.LANDED_BUSIEST_LOCATION_PER_HOUR_SQL, True),
 ]
 
 
