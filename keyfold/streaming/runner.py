@@ -79,8 +79,28 @@ def quarantine_writer(rejects: DataFrame, path: str, checkpoint: str) -> DataStr
     return table_writer(rejects, path, checkpoint)
 
 
-def with_batch_id(name: str = "batch_id") -> Callable[[DataFrame, int], DataFrame]:
-    def add(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn(name, F.lit(batch_id).cast("bigint"))
+def console_writer(job: KeyedJob, stream: DataFrame, checkpoint: str, num_rows: int = 10,
+                   seed: DataFrame | None = None) -> DataStreamWriter:
+    """Print the first ``num_rows`` rows of every finished snapshot (for watching a job).
 
-    return add
+    The snapshot is computed in full; only the printout is truncated.
+    """
+
+    def show(snapshot: DataFrame, batch_id: int) -> None:
+        out = job.finalize(snapshot, seed).persist()
+        try:
+            print(f"-------- batch {batch_id}: {out.count()} rows --------")
+            out.show(num_rows, truncate=False)
+        finally:
+            out.unpersist()
+
+    return (
+        job.state(stream).writeStream.outputMode("complete")
+        .foreachBatch(show).option("checkpointLocation", checkpoint)
+    )
+
+
+def batch_function_writer(rows: DataFrame, fn: Callable[[DataFrame], DataFrame], out_root: str,
+                          checkpoint: str, output_mode: str = "append") -> DataStreamWriter:
+    """Apply a whole-batch function ``DataFrame -> DataFrame`` on every micro-batch and store its result."""
+    return rows_writer(rows, out_root, checkpoint, fn, output_mode)
