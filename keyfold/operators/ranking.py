@@ -52,7 +52,7 @@ def numbered(rows: DataFrame, order: Sequence[Column], pos_col: str = "pos") ->
     out = ranged.join(F.broadcast(starts), "_part").withColumn(
         pos_col, F.col("_start") + F.col("_idx") - F.col("_first") + 1
     )
-    return out.drop("_part", "_idx", "_first", "_start").orderBy(pos_col)
+    return out.drop("_part", "_idx", "_first", "_start").sortWithinPartitions(pos_col)
 
 
 def take(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
