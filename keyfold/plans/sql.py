@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch queries, over the stored tables as views.
+"""Expected-result SQL (DuckDB dialect) for the queries, over the stored tables as views.
 
 Each constant states what one query returns, written independently of the
 Spark plan so that tests can compare the two. The record rules are spelled out

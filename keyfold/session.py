@@ -8,7 +8,9 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED_FLAG = "spark.keyfold.shipped"
+_SHIP_SETTING = "spark.keyfold.shipPackage"
+# Applications (SparkContext ids) that already received the package.
+_shipped: set[str] = set()
 
 # Settings worth setting on a cluster session; see the README for sizing notes.
 SUGGESTED_CONF = {
@@ -26,9 +28,12 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python (pandas UDFs, grouped maps, state functions)
     call this first. It zips the installed package once per application and
-    hands it to Spark, which copies it to every executor.
+    hands it to Spark, which serves it to every executor. Set
+    ``spark.keyfold.shipPackage=false`` when the package is already deployed
+    (``--py-files`` or an installed wheel).
     """
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped or spark.conf.get(_SHIP_SETTING, "true") == "false":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="keyfold-pkg-")
@@ -39,5 +44,5 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)

@@ -1,4 +1,4 @@
-"""Every batch query against its reference SQL, on the small and the odd tables."""
+"""Every batch query against its expected-result SQL, on the small and the odd tables."""
 
 import os
 
@@ -41,15 +41,15 @@ CASES = [
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name,reference,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, name, reference, ordered):
+@pytest.mark.parametrize("name,expected_sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, data_root, scale, name, expected_sql, ordered):
     folder = os.path.join(data_root, scale)
     actual = oracle.rows_of_spark(getattr(batch, name)(spark, folder))
-    expected = oracle.rows_of_sql(oracle.duck(folder), reference)
+    expected = oracle.rows_of_sql(oracle.duck(folder), expected_sql)
     oracle.assert_same_rows(actual, expected, ordered)
 
 
-def test_contract_columns(spark, data_root):
+def test_declared_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert batch.top_k_words(spark, folder).dtypes == [("rank", "int"), ("word", "string"), ("n", "bigint")]
     assert batch.busiest_location_per_hour(spark, folder).dtypes == [

@@ -1,4 +1,4 @@
-"""Stream queries against reference SQL: each snapshot equals the batch answer over the data seen."""
+"""Stream queries against expected-result SQL: each snapshot equals the batch answer over the data seen."""
 
 import os
 
@@ -28,20 +28,20 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,reference,ordered", CASES, ids=[c[0] for c in CASES])
-def test_stream_matches_reference_sql(spark, data_root, name, reference, ordered):
+@pytest.mark.parametrize("name,expected_sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_stream_matches_expected_sql(spark, data_root, name, expected_sql, ordered):
     folder = os.path.join(data_root, "sf0.001")
     actual = oracle.rows_of_spark(getattr(streams, name)(spark, folder))
-    expected = oracle.rows_of_sql(oracle.duck(folder), reference)
+    expected = oracle.rows_of_sql(oracle.duck(folder), expected_sql)
     oracle.assert_same_rows(actual, expected, ordered)
 
 
-@pytest.mark.parametrize("name,reference", [
+@pytest.mark.parametrize("name,expected_sql", [
     ("stream_running_mean", sql.STREAM_RUNNING_MEAN_SQL),
     ("stream_seeded_resume", sql.STREAM_SEEDED_MEAN_SQL),
     ("stream_alternating_difference", sql.STREAM_ALTERNATING_DIFFERENCE_SQL),
 ])
-def test_stream_on_odd_tables(spark, data_root, name, reference):
+def test_stream_on_odd_tables(spark, data_root, name, expected_sql):
     folder = os.path.join(data_root, "odd")
     actual = oracle.rows_of_spark(getattr(streams, name)(spark, folder))
-    oracle.assert_same_rows(actual, oracle.rows_of_sql(oracle.duck(folder), reference))
+    oracle.assert_same_rows(actual, oracle.rows_of_sql(oracle.duck(folder), expected_sql))

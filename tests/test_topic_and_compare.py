@@ -20,11 +20,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("module,name,reference,ordered", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, data_root, module, name, reference, ordered):
+@pytest.mark.parametrize("module,name,expected_sql,ordered", CASES, ids=[c[1] for c in CASES])
+def test_matches_expected_sql(spark, data_root, module, name, expected_sql, ordered):
     folder = os.path.join(data_root, "sf0.001")
     actual = oracle.rows_of_spark(getattr(module, name)(spark, folder))
-    oracle.assert_same_rows(actual, oracle.rows_of_sql(oracle.duck(folder), reference), ordered)
+    oracle.assert_same_rows(actual, oracle.rows_of_sql(oracle.duck(folder), expected_sql), ordered)
 
 
 def test_word_count_per_batch_sums_to_word_count(spark, data_root):
