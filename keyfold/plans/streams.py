@@ -65,7 +65,7 @@ def stream_final(spark: SparkSession, stream: DataFrame, records: DataFrame, job
     writers = [runner.snapshot_writer(job, stream, f"{run}/snapshots", f"{run}/checkpoint", seed)]
     if quarantine:
         writers += _quarantine(job, stream, run)
-    run_available(writers)
+    run_available(spark, writers)
     return read_last_snapshot(spark, f"{run}/snapshots", _output_schema(job, records, seed))
 
 

@@ -25,7 +25,7 @@ def topic_word_count_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of every one-second micro-batch of the word topic, read from the earliest record."""
     run = new_run_dir(spark, "topic_word_count_per_batch")
     records = topic_stream(spark, data_dir, WORD_FEED)
-    run_available(topic_jobs.word_count_per_batch(records, run, f"{run}/checkpoint"),
+    run_available(spark, topic_jobs.word_count_per_batch(records, run, f"{run}/checkpoint"),
                   trigger_interval=topic_jobs.TRIGGER_INTERVAL)
     schema = jobs.WORD_COUNT.run(topic_table(spark, data_dir, WORD_FEED)).schema
     out = read_snapshots(spark, f"{run}/batches", schema)

@@ -13,7 +13,8 @@ the stream never sees half a chunk.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,39 @@ CHUNK = "_chunk"
 POLL_INTERVAL = "50 milliseconds"
 
 PlanBuilder = Callable[[DataFrame], Sequence[DataStreamWriter]]
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: the session's shuffle partitions, at most one per core.
+
+    A stream keeps this number for the life of its checkpoint, and every
+    micro-batch runs one task per state partition however small the batch, so
+    more partitions than cores only adds per-batch overhead.
+    """
+    return max(1, min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start queries with ``n`` shuffle (state) partitions; the session keeps its own setting.
+
+    A query copies the session's settings when it starts, and a query that
+    resumes from a checkpoint uses the number stored there instead.
+    """
+    n = default_state_partitions(spark) if n is None else n
+    before = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, before)
+
+
+def start_all(spark: SparkSession, writers: Sequence[DataStreamWriter], n_partitions: int | None = None,
+              **trigger) -> list[StreamingQuery]:
+    with state_partitions(spark, n_partitions):
+        return [w.trigger(**trigger).start() for w in writers]
 
 
 class Replay:
@@ -63,6 +97,7 @@ def run_replay(
     plan: PlanBuilder,
     restart_after: Sequence[int] = (),
     poll: str = POLL_INTERVAL,
+    n_partitions: int | None = None,
 ) -> None:
     """Replay ``records`` in ``chunks`` micro-batches through the queries ``plan`` builds.
 
@@ -75,7 +110,7 @@ def run_replay(
     try:
         for b in range(chunks):
             if not queries:
-                queries = [w.trigger(processingTime=poll).start() for w in plan(replay.stream())]
+                queries = start_all(spark, plan(replay.stream()), n_partitions, processingTime=poll)
             replay.release(b)
             for q in queries:
                 q.processAllAvailable()
@@ -96,19 +131,22 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {err}")
 
 
-def run_available(writers: Sequence[DataStreamWriter], trigger_interval: str | None = None) -> None:
+def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter], trigger_interval: str | None = None,
+                  n_partitions: int | None = None) -> None:
     """Run queries over everything their sources hold now, then stop.
 
     With no interval the queries use an ``availableNow`` trigger; with one they
     run on that processing-time trigger until all available input is done.
     """
+    if not writers:
+        return
     if trigger_interval is None:
-        queries = [w.trigger(availableNow=True).start() for w in writers]
+        queries = start_all(spark, writers, n_partitions, availableNow=True)
         for q in queries:
             q.awaitTermination()
         stop_all(queries)
         return
-    queries = [w.trigger(processingTime=trigger_interval).start() for w in writers]
+    queries = start_all(spark, writers, n_partitions, processingTime=trigger_interval)
     try:
         for q in queries:
             q.processAllAvailable()

@@ -40,7 +40,7 @@ def test_console_writer_prints_every_tick(spark, capfd):
     folder = tempfile.mkdtemp(prefix="console-")
     lines.write.parquet(f"{folder}/input")
     stream = spark.readStream.schema(lines.schema).parquet(f"{folder}/input")
-    run_available([runner.console_writer(FARE_RANGE, stream, f"{folder}/ck", num_rows=1)])
+    run_available(spark, [runner.console_writer(FARE_RANGE, stream, f"{folder}/ck", num_rows=1)])
     out = capfd.readouterr().out
     assert "batch 0: 2 rows" in out
 
@@ -54,5 +54,5 @@ def test_batch_function_writer(spark):
     def largest(batch):
         return batch.orderBy(F.col("offset").desc()).limit(1)
 
-    run_available([runner.batch_function_writer(stream, largest, f"{folder}/out", f"{folder}/ck")])
+    run_available(spark, [runner.batch_function_writer(stream, largest, f"{folder}/out", f"{folder}/ck")])
     assert [r.offset for r in read_last_snapshot(spark, f"{folder}/out", lines.schema).collect()] == [2]
