@@ -30,24 +30,32 @@ def kind_folder(kind: str) -> str:
     return f"landing/{kind}/"
 
 
+# Most per-split rows (file path and two numbers each) that are broadcast when
+# numbering lines; beyond this the join is left to a shuffle.
+MAX_BROADCAST_SPLITS = 200_000
+
+
 def scan_text_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """Read every file under ``root/folder`` as plain lines, numbered within each file.
 
     CSV files are read as text too, so quotes and commas are left alone. The
     result has ``path`` relative to ``root``, a 1-based ``line_no`` and the
-    line without its line break.
-
-    Spark splits large files into several input splits, each read in order.
-    Line numbers come from the position of a row inside its split plus the
-    number of lines in the earlier splits of the same file; only one row per
-    split is shuffled to compute those offsets, so no file is ever gathered
-    into a single task.
+    line without its line break (only ``\\n`` ends a line, so a carriage
+    return stays part of its line).
+
+    Spark splits large files into several input splits, each read in order by
+    one task. A line's number is its position inside its split plus the
+    number of lines in the earlier splits of the same file. Those offsets come
+    from an aggregate with one row per split; when the number of splits is
+    known to be small (files plus bytes / split size) that table is broadcast
+    and the lines themselves are never shuffled.
     """
     base = paths.qualified(spark, root).rstrip("/") + "/"
+    target = base + folder
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
-        .text(base + folder)
+        .text(target)
         .select(
             F.col("value"),
             F.col("_metadata.file_path").alias("_file"),
@@ -57,12 +65,18 @@ def scan_text_files(spark: SparkSession, root: str, folder: str = "") -> DataFra
     )
     # Rows of one split are consecutive in one task, so their ids are consecutive.
     splits = raw.groupBy("_file", "_split").agg(
-        F.min("_row").alias("_first_row"), F.count("*").alias("_lines")
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
     )
     earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    files, size = paths.content_summary(spark, target)
+    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")) or 1
+    if files + size // split_bytes <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    # File paths are reported URI-encoded; a literal '+' must survive decoding.
+    decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     return raw.join(splits, ["_file", "_split"]).select(
-        F.substr(F.url_decode("_file"), F.lit(len(base) + 1)).alias("path"),
+        F.substr(decoded, F.lit(len(base) + 1)).alias("path"),
         (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
         "value",
     )

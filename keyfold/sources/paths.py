@@ -34,6 +34,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def content_summary(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(number of files, total bytes) under a path, from one metadata call."""
+    p, fs = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return int(summary.getFileCount()), int(summary.getLength())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     fs.mkdirs(p)

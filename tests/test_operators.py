@@ -154,3 +154,13 @@ def test_text_scan_numbers_lines_per_file(spark):
     expected = sorted((rel, i + 1, v) for rel, lines in files.items() for i, v in enumerate(lines))
     assert got == expected
     assert only == [e for e in expected if e[0].startswith("landing/notes/")]
+
+
+def test_text_scan_keeps_unusual_file_names(spark):
+    root = tempfile.mkdtemp(prefix="landed names+")
+    rel = "landing/notes/dt=2024-03-04/a b+c%41.txt"
+    os.makedirs(os.path.dirname(os.path.join(root, rel)))
+    with open(os.path.join(root, rel), "w") as f:
+        f.write("x\ny\n")
+    got = sorted(tuple(r) for r in landing.scan_text_files(spark, root).collect())
+    assert got == [(rel, 1, "x"), (rel, 2, "y")]
