@@ -56,3 +56,23 @@ def test_batch_function_writer(spark):
 
     run_available(spark, [runner.batch_function_writer(stream, largest, f"{folder}/out", f"{folder}/ck")])
     assert [r.offset for r in read_last_snapshot(spark, f"{folder}/out", lines.schema).collect()] == [2]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(min_value=0, max_value=3), min_size=8, max_size=8))
+def test_any_chunking_gives_the_batch_answer(spark, chunks):
+    rows = ["1,2,A,10", "1,2,A,3.5", "1,2,B,7", "bad", "1,2,A,12", "1,2,B,-1", "1,2,C,1e2", "x,y,A,N/A"]
+    lines = spark.createDataFrame([(i, line, c) for i, (line, c) in enumerate(zip(rows, chunks))],
+                                  "offset long, line string, chunk int")
+    from keyfold.plans.jobs import FARE_MEAN
+
+    batch = sorted(tuple(r) for r in FARE_MEAN.run(lines).collect())
+    run = tempfile.mkdtemp(prefix="chunks-")
+    run_replay(spark, lines, F.col("chunk"), 4, run,
+               lambda s: [runner.snapshot_writer(FARE_MEAN, s, f"{run}/snap", f"{run}/ck")])
+    last = sorted(tuple(r) for r in read_last_snapshot(spark, f"{run}/snap", FARE_MEAN.run(lines).schema).collect())
+    assert last == batch
