@@ -125,7 +125,7 @@ def difference_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first n ticket records in partition and offset order, decoded but not parsed."""
     records = topic_table(spark, data_dir, TICKET_FEED, spread=False)
-    first = ranking.take(records, [F.col("partition"), F.col("offset")], n)
+    first = ranking.take_by_key(records, ["partition", "offset"], n)
     return first.select("partition", "offset", decode_utf8("value").alias("line"))
 
 
