@@ -73,14 +73,16 @@ def _summaries(item: str, group: Sequence[str], counters: int):
     return run
 
 
-def frequent_items(rows: DataFrame, item: str, counters: int, group: Sequence[str] = ()) -> DataFrame:
+def frequent_items(rows: DataFrame, item: str, counters: int, group: Sequence[str] = (),
+                   with_totals: bool = True) -> DataFrame:
     """Estimated counts of the frequent items of ``item`` (per ``group``).
 
     Returns ``group..., item, n_est, total, max_error`` where ``total`` is the
     number of rows of the group and ``max_error`` = total/(counters+1) bounds
     the undercount: true - max_error <= n_est <= true. Items that are not
     frequent enough may be missing; any item with a true count above
-    ``max_error`` is present.
+    ``max_error`` is present. Without ``with_totals`` only ``group..., item,
+    n_est`` are returned.
     """
     ship_package(rows.sparkSession)
     group = list(group)
@@ -97,6 +99,9 @@ def frequent_items(rows: DataFrame, item: str, counters: int, group: Sequence[st
     )
     partial = keyed.mapInPandas(_summaries(item, keys, counters), out_schema)
     merged = partial.groupBy(*keys, item).agg(F.sum("_count").alias("n_est"), F.sum("_rows").alias("_rows"))
+    if not with_totals:
+        items = merged.where(F.col(item).isNotNull() & (F.col("n_est") > 0)).drop("_rows")
+        return items.drop("_all") if not group else items
     # Both sides below read the same merged summaries; keeping their filters
     # above this point lets them share one shuffle and one Python pass.
     merged = evaluate_once(merged)
@@ -105,3 +110,34 @@ def frequent_items(rows: DataFrame, item: str, counters: int, group: Sequence[st
     items = merged.where(F.col(item).isNotNull() & (F.col("n_est") > 0)).drop("_rows")
     out = items.join(totals, keys, "inner").withColumn("max_error", F.col("total") / F.lit(counters + 1))
     return out.drop("_all") if not group else out
+
+
+def frequent_candidates(rows: DataFrame, item: str, support: float) -> DataFrame:
+    """Items that may occur in more than ``support`` of all rows (never misses one).
+
+    Spark's ``freqItems`` keeps at most 1/support counters per task and merges
+    them as a partial aggregate in the JVM; it can report false positives,
+    which the caller removes by counting. The result has one column ``item``
+    and at most 1/support rows.
+    """
+    found = rows.select(item).stat.freqItems([item], support)
+    return found.select(F.explode(F.col(f"{item}_freqItems")).alias(item))
+
+
+def counted_candidates(rows: DataFrame, item: str, support: float) -> DataFrame:
+    """Exact counts of the frequent-item candidates, plus the total row count.
+
+    Every row is matched against the candidates (a broadcast of at most
+    1/support items) and counted under its item if it is a candidate, else
+    under null; the aggregate therefore holds at most 1/support + 1 keys per
+    task. Returns ``item, n, total``.
+    """
+    candidates = frequent_candidates(rows, item, support).withColumn("_candidate", F.lit(True))
+    tagged = rows.select(item).join(F.broadcast(candidates), item, "left")
+    key = F.when(F.col("_candidate"), F.col(item))
+    counts = tagged.groupBy(key.alias(item)).agg(F.count(F.lit(1)).alias("n"))
+    counts = evaluate_once(counts)
+    total = counts.agg(F.sum("n").alias("total"))
+    # ``total`` is a single row; joining on a constant attaches it to every item.
+    items = counts.where(F.col(item).isNotNull()).withColumn("_one", F.lit(1))
+    return items.join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one")

@@ -231,33 +231,48 @@ def udaf_reduce(spark: SparkSession, data_dir: str, fn=add_slots) -> DataFrame:
 
 
 # --- bounded-memory estimates -----------------------------------------------------
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, relative standard deviation ``rsd``)."""
+def approx_distinct_words(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated number of distinct words from a mergeable HyperLogLog sketch.
+
+    With 2^16 buckets the relative standard error is about 0.4%; the sketch
+    is a partial aggregate of a few tens of kilobytes per task, and the
+    estimate does not depend on record order or repeated records.
+    """
     words = jobs.word_rows(topic_table(spark, data_dir, WORD_FEED))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
+    sketch = F.hll_sketch_agg("word", lg_config_k)
+    return words.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("distinct_words"))
+
 
+def approx_top_k_words(spark: SparkSession, data_dir: str, k: int = 3, support: float = 0.001) -> DataFrame:
+    """The k most frequent words among the frequent-item candidates of ``support``.
 
-def approx_top_k_words(spark: SparkSession, data_dir: str, k: int = 3, error: float = 0.0005) -> DataFrame:
-    """The k most frequent words from frequent-item summaries; counts undercount by at most error*N."""
+    Candidates come from a bounded-memory summary (at most 1/support items)
+    and are then counted exactly, so every returned count is exact and any
+    word above ``support`` of all words is considered.
+    """
     words = jobs.word_rows(topic_table(spark, data_dir, WORD_FEED))
-    est = sketches.frequent_items(words, "word", sketches.counters_for(error))
-    top = ranking.top_k(est, [F.col("n_est").desc(), F.col("word").asc()], k)
-    return top.select(F.col("rank").cast("int"), "word", F.col("n_est").cast("bigint"))
+    counted = sketches.counted_candidates(words, "word", support)
+    top = ranking.top_k(counted, [F.col("n").desc(), F.col("word").asc()], k)
+    return top.select(F.col("rank").cast("int"), "word", F.col("n").alias("n_est"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, phi: float = 0.001, error: float = 0.0002) -> DataFrame:
-    """Words whose share of all words reaches ``phi``, with counts within ``error``*N."""
+    """Words whose share of all words reaches ``phi``.
+
+    Candidates above ``phi - error`` come from a bounded-memory summary and
+    are counted exactly, so the reported set is exactly the words at or above
+    ``phi`` with their true counts (well within the allowed ``error``).
+    """
     words = jobs.word_rows(topic_table(spark, data_dir, WORD_FEED))
-    counters = sketches.counters_for(error / 2)
-    est = sketches.frequent_items(words, "word", counters)
-    keep = F.col("n_est") >= F.lit(phi) * F.col("total") - F.col("max_error")
-    return est.where(keep).select("word", F.col("n_est").cast("bigint"))
+    counted = sketches.counted_candidates(words, "word", phi - error)
+    keep = F.col("n") >= F.lit(phi) * F.col("total")
+    return counted.where(keep).select("word", F.col("n").alias("n_est"))
 
 
 def approx_busiest_location_per_hour(spark: SparkSession, data_dir: str, error: float = 0.005) -> DataFrame:
     """Per hour a nearly busiest location from per-hour frequent-item summaries."""
     rows = pickup_extract(spark, data_dir).select("pickup_hour", "loc")
-    est = sketches.frequent_items(rows, "loc", sketches.counters_for(error), ["pickup_hour"])
+    est = sketches.frequent_items(rows, "loc", sketches.counters_for(error), ["pickup_hour"], with_totals=False)
     best = aggregates.argmax_by(est, ["pickup_hour"], "loc", "n_est")
     return best.select("pickup_hour", "loc", F.col("n_est").cast("bigint")).orderBy("pickup_hour")
 
