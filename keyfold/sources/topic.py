@@ -70,8 +70,14 @@ def read_kafka(
     streaming: bool = True,
     extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a live topic with Spark's Kafka source (needs the spark-sql-kafka package)."""
+    """Read a live topic with Spark's Kafka source (needs the spark-sql-kafka package).
+
+    A batch read from ``latest`` holds no stored record by definition; Kafka's
+    batch source refuses that start, so an empty table is returned instead.
+    """
     opts = kafka_options(brokers, topic, starting_offsets, extra)
+    if not streaming and starting_offsets == "latest":
+        return spark.createDataFrame([], TOPIC_SCHEMA)
     reader = spark.readStream if streaming else spark.read
     if not streaming:
         opts.setdefault("endingOffsets", "latest")

@@ -147,3 +147,8 @@ def test_take_keeps_partition_offset_order(spark):
 
 def test_struct_type_declared():
     assert isinstance(topic.TOPIC_SCHEMA, T.StructType)
+
+
+def test_batch_kafka_read_from_latest_is_empty(spark):
+    df = topic.read_kafka(spark, "unused:9092", "t", "latest", streaming=False)
+    assert df.count() == 0 and df.schema == topic.TOPIC_SCHEMA

@@ -76,3 +76,18 @@ def test_any_chunking_gives_the_batch_answer(spark, chunks):
                lambda s: [runner.snapshot_writer(FARE_MEAN, s, f"{run}/snap", f"{run}/ck")])
     last = sorted(tuple(r) for r in read_last_snapshot(spark, f"{run}/snap", FARE_MEAN.run(lines).schema).collect())
     assert last == batch
+
+
+def test_empty_chunk_keeps_its_batch_number_and_restart_continues(spark):
+    lines = ticket_lines(spark, ["1,2,A,10", "1,2,A,20", "1,2,B,5", "1,2,A,1"])
+    # Offsets 0..3 go to chunks 0, 2, 0, 3: chunk 1 is empty.
+    chunk = F.element_at(F.array(F.lit(0), F.lit(2), F.lit(0), F.lit(3)), (F.col("offset") + 1).cast("int"))
+    run = tempfile.mkdtemp(prefix="empty-chunk-")
+    from keyfold.plans.jobs import FARE_MEAN
+
+    run_replay(spark, lines, chunk, 4, run,
+               lambda s: [runner.snapshot_writer(FARE_MEAN, s, f"{run}/snap", f"{run}/ck")], restart_after=(1,))
+    snaps = read_snapshots(spark, f"{run}/snap", FARE_MEAN.run(lines).schema)
+    got = sorted((r.batch_no, r.fare_class, r.n) for r in snaps.collect())
+    assert got == [(0, "A", 1), (0, "B", 1), (1, "A", 1), (1, "B", 1),
+                   (2, "A", 2), (2, "B", 1), (3, "A", 3), (3, "B", 1)]
