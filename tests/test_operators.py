@@ -4,11 +4,10 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import oracle
-from keyfold.operators import sketches, split, user_functions
+from keyfold.operators import sketches, user_functions
 from keyfold.plans import batch, sql
 from keyfold.sources import landing
 from keyfold.streaming.alternating import AlternatingState
