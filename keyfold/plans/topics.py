@@ -9,7 +9,7 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.plans import jobs
@@ -70,17 +70,18 @@ def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(topic.TOPIC_SCHEMA).parquet(f"{run}/table")
 
 
-def publish_file_lines(spark: SparkSession, data_dir: str, kind: str = "tickets") -> DataFrame:
+def publish_file_lines(spark: SparkSession, data_dir: str, kind: str = "tickets",
+                       topic_name: str = "landed_lines") -> DataFrame:
     """Landed lines of one kind as keyless UTF-8 messages, trailing white space removed.
 
-    Without a broker the messages go to an outbox table in the work area; the
-    number sent is observed during the write and stored beside it.
+    Without a broker the messages are appended, in line order, to a stored
+    topic table in the work area (the same layout the stream jobs read); the
+    number sent is reported beside it. Returns the published key and value.
     """
     lines = landing.under_folder(landing_table(spark, data_dir), landing.kind_folder(kind))
-    messages = landing.payloads(lines).select(F.lit(None).cast("binary").alias("key"), "value")
+    messages = landing.payloads(lines).select("path", "line_no", F.lit(None).cast("binary").alias("key"), "value")
     run = new_run_dir(spark, "publish_file_lines")
-    seen = Observation("published")
-    messages.observe(seen, F.count(F.lit(1)).alias("sent")).write.parquet(f"{run}/outbox")
-    sent = int(seen.get["sent"])
-    spark.createDataFrame([(kind, sent)], "kind string, sent bigint").write.parquet(f"{run}/report")
-    return spark.read.parquet(f"{run}/outbox").select("key", "value")
+    sent = topic.append_to_topic_table(messages, f"{run}/{topic_name}", topic_name, ["path", "line_no"])
+    spark.createDataFrame([(kind, topic_name, sent)], "kind string, topic string, sent bigint") \
+        .write.parquet(f"{run}/report")
+    return topic.read_topic_table(spark, f"{run}/{topic_name}").select("key", "value")

@@ -95,6 +95,34 @@ def write_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
     )
 
 
+def append_to_topic_table(messages: DataFrame, path: str, topic: str, order: list[str]) -> int:
+    """Append ``key``/``value`` messages to a stored single-partition topic table.
+
+    Messages get consecutive offsets after the table's last one, in ``order``
+    (the publishing order), the topic name, partition 0 and the append time
+    as a log-append timestamp, as a broker would assign them. Returns the
+    number of messages appended, observed while writing.
+    """
+    from pyspark.sql import Observation
+
+    from keyfold.operators.ranking import numbered
+
+    spark = messages.sparkSession
+    start = 0
+    if paths.exists(spark, path):
+        last = read_topic_table(spark, path).agg(F.max("offset")).first()[0]
+        start = 0 if last is None else last + 1
+    ranked = numbered(messages, [F.col(c).asc() for c in order], "_pos")
+    records = ranked.select(
+        F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"), (F.col("_pos") - 1 + F.lit(start)).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"),
+    )
+    seen = Observation("appended")
+    records.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+    return int(seen.get["n"])
+
+
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored topic table (Parquet file or folder) as a batch DataFrame."""
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)

@@ -152,3 +152,14 @@ def test_struct_type_declared():
 def test_batch_kafka_read_from_latest_is_empty(spark):
     df = topic.read_kafka(spark, "unused:9092", "t", "latest", streaming=False)
     assert df.count() == 0 and df.schema == topic.TOPIC_SCHEMA
+
+
+def test_append_to_topic_table_continues_offsets(spark):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="topic-") + "/t"
+    msgs = spark.createDataFrame([(2, None, b"b"), (1, None, b"a")], "line_no int, key binary, value binary")
+    assert topic.append_to_topic_table(msgs, path, "t", ["line_no"]) == 2
+    assert topic.append_to_topic_table(msgs.limit(1), path, "t", ["line_no"]) == 1
+    got = sorted((r.offset, bytes(r.value)) for r in topic.read_topic_table(spark, path).collect())
+    assert [o for o, _ in got] == [0, 1, 2] and got[0][1] == b"a" and got[1][1] == b"b"
