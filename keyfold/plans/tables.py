@@ -37,8 +37,14 @@ def topic_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tr
     return widen(records) if spread else records
 
 
-def topic_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return topic.read_topic_table_stream(spark, table_path(data_dir, name))
+# Files a stored-topic stream takes per micro-batch (about 128 GB at 128 MB per file),
+# so a large backlog is worked off in several micro-batches rather than one.
+FILES_PER_TRIGGER = 1000
+
+
+def topic_stream(spark: SparkSession, data_dir: str, name: str,
+                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    return topic.read_topic_table_stream(spark, table_path(data_dir, name), files_per_trigger)
 
 
 def landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
