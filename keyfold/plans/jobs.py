@@ -65,6 +65,10 @@ class KeyedJob:
     measures: tuple[Measure, ...]
     finish: Step | None = None
     description: str = field(default="", compare=False)
+    # Set when ``finish`` returns a result of bounded size (top-k, one row per
+    # hour): each snapshot is then written as that many files, not one per
+    # state partition.
+    snapshot_files: int | None = None
 
     def __post_init__(self):
         if not self.keys and not self.measures:
@@ -173,11 +177,12 @@ PICKUP_COUNTS = KeyedJob(
 BUSIEST_LOCATION = KeyedJob(
     "busiest_location", pickup_rows, ("pickup_hour", "loc"), (count_measure("n"),),
     finish=busiest_per_hour, description="busiest location per hour of day, sorted by hour",
+    snapshot_files=1,
 )
 
 
 def top_k_words_job(k: int = 3) -> KeyedJob:
     return KeyedJob(
         f"top_{k}_words", word_rows, ("word",), (count_measure("n"),), finish=top_words(k),
-        description=f"the {k} most frequent words",
+        description=f"the {k} most frequent words", snapshot_files=1,
     )

@@ -33,7 +33,7 @@ def snapshot_writer(job: KeyedJob, stream: DataFrame, out_root: str, checkpoint:
 
     return (
         job.state(stream).writeStream.outputMode("complete")
-        .foreachBatch(SnapshotWriter(out_root, finish))
+        .foreachBatch(SnapshotWriter(out_root, finish, job.snapshot_files))
         .option("checkpointLocation", checkpoint)
     )
 
