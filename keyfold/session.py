@@ -28,7 +28,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python (pandas UDFs, grouped maps, state functions)
     call this first. It zips the installed package once per application and
-    hands it to Spark, which serves it to every executor. Set
+    hands it to Spark, which serves it to every executor; on a cluster the
+    archive is first copied into the shared work area. Set
     ``spark.keyfold.shipPackage=false`` when the package is already deployed
     (``--py-files`` or an installed wheel).
     """
@@ -44,5 +45,11 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    if not sc.master.startswith("local"):
+        from keyfold.sources.paths import copy_from_local, work_area
+
+        shared = f"{work_area(spark)}/keyfold-package/{sc.applicationId}/keyfold.zip"
+        copy_from_local(spark, archive, shared)
+        archive = shared
     sc.addPyFile(archive)
     _shipped.add(sc.applicationId)

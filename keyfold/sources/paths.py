@@ -41,6 +41,13 @@ def content_summary(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(summary.getFileCount()), int(summary.getLength())
 
 
+def copy_from_local(spark: SparkSession, local_file: str, dst: str) -> None:
+    """Copy a file from the driver's disk to a (shared) path."""
+    jvm = spark.sparkContext._jvm
+    d, fs = _fs(spark, dst)
+    fs.copyFromLocalFile(False, True, jvm.org.apache.hadoop.fs.Path(local_file), d)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     fs.mkdirs(p)
