@@ -72,6 +72,10 @@ class Replay:
         self.staging = f"{run_dir}/staging"
         self.input = f"{run_dir}/input"
         records.withColumn(CHUNK, chunk.cast("int")).write.partitionBy(CHUNK).parquet(self.staging)
+        expected = {f"{CHUNK}={b}" for b in range(chunks)}
+        stray = [d for d in paths.list_dirs(spark, self.staging) if d.rstrip("/").rsplit("/", 1)[-1] not in expected]
+        if stray:
+            raise ValueError(f"rows outside chunks 0..{chunks - 1} (or with a null chunk) would never be replayed: {stray}")
         empty = spark.createDataFrame([], self.schema)
         for b in range(chunks):
             if not paths.exists(spark, self._staged(b)):

@@ -91,3 +91,15 @@ def test_empty_chunk_keeps_its_batch_number_and_restart_continues(spark):
     got = sorted((r.batch_no, r.fare_class, r.n) for r in snaps.collect())
     assert got == [(0, "A", 1), (0, "B", 1), (1, "A", 1), (1, "B", 1),
                    (2, "A", 2), (2, "B", 1), (3, "A", 3), (3, "B", 1)]
+
+
+def test_replay_refuses_rows_outside_the_chunks(spark):
+    import pytest
+
+    lines = ticket_lines(spark, ["1,2,A,10", "1,2,A,20"])
+    run = tempfile.mkdtemp(prefix="stray-")
+    from keyfold.plans.jobs import FARE_MEAN
+
+    with pytest.raises(ValueError, match="never be replayed"):
+        run_replay(spark, lines, F.col("offset") + 1, 2, run,
+                   lambda s: [runner.snapshot_writer(FARE_MEAN, s, f"{run}/snap", f"{run}/ck")])
