@@ -177,7 +177,7 @@ def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.payloads(landing_table(spark, data_dir))
 
 
-def landed_lines(spark: SparkSession, data_dir: str, folder: str = "landing/tickets/") -> DataFrame:
+def landed_lines(spark: SparkSession, data_dir: str, folder: str = "landing/") -> DataFrame:
     """Stored landed lines of every file under a folder prefix."""
     return landing.under_folder(landing_table(spark, data_dir), folder)
 

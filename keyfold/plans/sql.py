@@ -202,7 +202,9 @@ TOPIC_SEEDED_FARE_MEAN_SQL = STREAM_SEEDED_MEAN_SQL
 TOPIC_BUSIEST_PICKUP_LOCATION_SQL = BUSIEST_LOCATION_PER_HOUR_SQL
 TOPIC_TO_TABLE_SQL = TOPIC_READ_FROM_OFFSETS_SQL
 PUBLISH_FILE_LINES_SQL = f"""SELECT CAST(NULL AS BLOB) AS key, encode(regexp_replace(value, '{_WS}+$', '')) AS value
-FROM landing_lines WHERE starts_with(path, 'landing/tickets/')"""
+FROM landing_lines
+WHERE starts_with(path, 'landing/tickets/') OR starts_with(path, 'landing/pickups/')
+   OR starts_with(path, 'landing/notes/')"""
 
 # --- batch against replay over landed files: for correct jobs both sides agree ---------
 _NOTE_WORDS = f"""

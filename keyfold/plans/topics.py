@@ -70,18 +70,29 @@ def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(topic.TOPIC_SCHEMA).parquet(f"{run}/table")
 
 
-def publish_file_lines(spark: SparkSession, data_dir: str, kind: str = "tickets",
-                       topic_name: str = "landed_lines") -> DataFrame:
-    """Landed lines of one kind as keyless UTF-8 messages, trailing white space removed.
+LANDED_KINDS = ("tickets", "pickups", "notes")
 
-    Without a broker the messages are appended, in line order, to a stored
-    topic table in the work area (the same layout the stream jobs read); the
-    number sent is reported beside it. Returns the published key and value.
+
+def publish_file_lines(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = LANDED_KINDS) -> DataFrame:
+    """Landed lines as keyless UTF-8 messages, trailing white space removed, one topic per kind.
+
+    Lines under ``landing/<kind>/`` go to topic ``landed_<kind>``. Without a
+    broker each kind's messages are appended, in line order, to a stored
+    topic table in the work area (the layout the stream jobs read), and the
+    number sent per kind is reported beside them. Returns every published
+    key and value.
     """
-    lines = landing.under_folder(landing_table(spark, data_dir), landing.kind_folder(kind))
-    messages = landing.payloads(lines).select("path", "line_no", F.lit(None).cast("binary").alias("key"), "value")
+    table = landing_table(spark, data_dir)
     run = new_run_dir(spark, "publish_file_lines")
-    sent = topic.append_to_topic_table(messages, f"{run}/{topic_name}", topic_name, ["path", "line_no"])
-    spark.createDataFrame([(kind, topic_name, sent)], "kind string, topic string, sent bigint") \
-        .write.parquet(f"{run}/report")
-    return topic.read_topic_table(spark, f"{run}/{topic_name}").select("key", "value")
+    report, published = [], None
+    for kind in kinds:
+        lines = landing.under_folder(table, landing.kind_folder(kind))
+        messages = landing.payloads(lines).select("path", "line_no", F.lit(None).cast("binary").alias("key"),
+                                                  "value")
+        name = f"landed_{kind}"
+        sent = topic.append_to_topic_table(messages, f"{run}/{name}", name, ["path", "line_no"])
+        report.append((kind, name, sent))
+        out = topic.read_topic_table(spark, f"{run}/{name}").select("key", "value")
+        published = out if published is None else published.unionByName(out)
+    spark.createDataFrame(report, "kind string, topic string, sent bigint").write.parquet(f"{run}/report")
+    return published
