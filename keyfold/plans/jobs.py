@@ -162,10 +162,6 @@ NONEMPTY_WORD_COUNT = KeyedJob(
     "word_count_nonempty", nonempty_word_rows, ("word",), (count_measure("n"),),
     description="count of every non-empty word",
 )
-FARE_TOTALS = KeyedJob(
-    "fare_totals", ticket_rows, ("fare_class",), (sum_measure("amount", "total"), count_measure("n")),
-    description="sum and count of ticket amounts per fare class",
-)
 FARE_MEAN = KeyedJob(
     "fare_mean", ticket_rows, ("fare_class",), (sum_measure("amount", "total"), count_measure("n")),
     finish=with_mean, description="mean, sum and count of ticket amounts per fare class",

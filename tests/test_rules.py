@@ -163,3 +163,19 @@ def test_append_to_topic_table_continues_offsets(spark):
     assert topic.append_to_topic_table(msgs.limit(1), path, "t", ["line_no"]) == 1
     got = sorted((r.offset, bytes(r.value)) for r in topic.read_topic_table(spark, path).collect())
     assert [o for o, _ in got] == [0, 1, 2] and got[0][1] == b"a" and got[1][1] == b"b"
+
+
+def test_topic_job_command_line_lists_the_jobs(capsys):
+    from keyfold.streaming import topic_jobs
+
+    with pytest.raises(SystemExit):
+        topic_jobs.main(["--help"])
+    out = capsys.readouterr().out
+    for job in ("word-count-per-batch", "seeded-fare-mean", "busiest-pickup-location", "copy-topic"):
+        assert job in out
+
+
+def test_kafka_reader_names_the_source(spark):
+    # Without the connector on the classpath the reader fails at load, naming the kafka source.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        topic.read_kafka(spark, "localhost:1", "t", "earliest", streaming=True)
