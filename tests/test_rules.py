@@ -179,3 +179,12 @@ def test_kafka_reader_names_the_source(spark):
     # Without the connector on the classpath the reader fails at load, naming the kafka source.
     with pytest.raises(Exception, match="(?i)kafka"):
         topic.read_kafka(spark, "localhost:1", "t", "earliest", streaming=True)
+
+
+def test_command_line_knows_every_query():
+    from keyfold.__main__ import query_names
+
+    names = set(query_names())
+    for name in ("word_count", "keyed_mean", "stream_running_mean", "topic_to_table", "compare_fare_mean",
+                 "one_definition_table_or_stream", "landed_word_count"):
+        assert name in names
