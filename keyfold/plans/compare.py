@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.operators import extract, reconcile, split
+from keyfold.operators import reconcile, split
 from keyfold.plans import batch as batch_queries
 from keyfold.plans import jobs, streams
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, landing_table, topic_stream, topic_table
@@ -38,22 +38,15 @@ def replay_final(spark: SparkSession, lines: DataFrame, job: jobs.KeyedJob, name
 
     def plan(stream):
         writers = [runner.snapshot_writer(job, stream, f"{run}/snapshots", f"{run}/checkpoint")]
-        if quarantine:
-            rejects = batch_rejects(job)(stream)
-            writers.append(runner.quarantine_writer(rejects, f"{run}/quarantine", f"{run}/checkpoint-quarantine"))
+        if quarantine and job.rejects is not None:
+            writers.append(runner.quarantine_writer(job.rejects(stream), f"{run}/quarantine",
+                                                    f"{run}/checkpoint-quarantine"))
         return writers
 
     run_replay(spark, lines, chunk, CHUNKS, run, plan)
     return read_last_snapshot(spark, f"{run}/snapshots", job.run(lines).schema)
 
 
-def batch_rejects(job: jobs.KeyedJob):
-    """The rejects side of a ticket or pickup job over landed lines."""
-    if job.prepare is jobs.ticket_rows:
-        return lambda lines: extract.ticket_rejects(lines, ["path", "line_no"])
-    return lambda lines: extract.pickup_rejects(lines, ["path", "line_no"])
-
-
 def compare_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of landed notes in batch and over a five-chunk replay, per word."""
     lines = landed(spark, data_dir, "notes")

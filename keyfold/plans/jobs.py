@@ -69,6 +69,9 @@ class KeyedJob:
     # hour): each snapshot is then written as that many files, not one per
     # state partition.
     snapshot_files: int | None = None
+    # The records ``prepare`` rejects (id columns, raw line, reason), for a
+    # quarantine table; None when every record is accepted.
+    rejects: Step | None = None
 
     def __post_init__(self):
         if not self.keys and not self.measures:
@@ -114,22 +117,37 @@ def topic_lines(records: DataFrame) -> DataFrame:
 
 
 def word_rows(records: DataFrame) -> DataFrame:
-    lines = records if "line" in records.columns else topic_lines(records)
-    return extract.word_column(lines)
+    return extract.word_column(_lines_of(records))
 
 
 def nonempty_word_rows(records: DataFrame) -> DataFrame:
     return word_rows(records).where(F.col("word") != "")
 
 
+def _lines_of(records: DataFrame) -> DataFrame:
+    return records if "line" in records.columns else topic_lines(records)
+
+
+def _ids_of(lines: DataFrame) -> list[str]:
+    return [c for c in lines.columns if c != "line"]
+
+
 def ticket_rows(records: DataFrame) -> DataFrame:
-    lines = records if "line" in records.columns else topic_lines(records)
-    return extract.tickets(lines, [])
+    return extract.tickets(_lines_of(records), [])
+
+
+def ticket_rejects(records: DataFrame) -> DataFrame:
+    lines = _lines_of(records)
+    return extract.ticket_rejects(lines, _ids_of(lines))
 
 
 def pickup_rows(records: DataFrame) -> DataFrame:
-    lines = records if "line" in records.columns else topic_lines(records)
-    return extract.pickups(lines, [])
+    return extract.pickups(_lines_of(records), [])
+
+
+def pickup_rejects(records: DataFrame) -> DataFrame:
+    lines = _lines_of(records)
+    return extract.pickup_rejects(lines, _ids_of(lines))
 
 
 # --- finishing steps -----------------------------------------------------------
@@ -165,15 +183,16 @@ NONEMPTY_WORD_COUNT = KeyedJob(
 FARE_MEAN = KeyedJob(
     "fare_mean", ticket_rows, ("fare_class",), (sum_measure("amount", "total"), count_measure("n")),
     finish=with_mean, description="mean, sum and count of ticket amounts per fare class",
+    rejects=ticket_rejects,
 )
 PICKUP_COUNTS = KeyedJob(
     "pickup_counts", pickup_rows, ("pickup_hour", "loc"), (count_measure("n"),),
-    description="pickups per hour of day and location",
+    description="pickups per hour of day and location", rejects=pickup_rejects,
 )
 BUSIEST_LOCATION = KeyedJob(
     "busiest_location", pickup_rows, ("pickup_hour", "loc"), (count_measure("n"),),
     finish=busiest_per_hour, description="busiest location per hour of day, sorted by hour",
-    snapshot_files=1,
+    snapshot_files=1, rejects=pickup_rejects,
 )
 
 

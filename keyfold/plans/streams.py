@@ -20,7 +20,6 @@ from keyfold.operators import extract
 from keyfold.plans import jobs
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, fare_seed, topic_stream, topic_table
 from keyfold.sources.paths import new_run_dir
-from keyfold.sources.topic import RECORD_ID
 from keyfold.streaming import custom_state, runner
 from keyfold.streaming.alternating import AlternatingState
 from keyfold.streaming.replay import offset_chunks, run_available, run_replay
@@ -34,21 +33,21 @@ def _output_schema(job: jobs.KeyedJob, records: DataFrame, seed: DataFrame | Non
 
 
 def _quarantine(job: jobs.KeyedJob, stream: DataFrame, run: str):
-    """The rejects side of a ticket or pickup job, as its own append-only stream."""
-    lines = jobs.topic_lines(stream) if "line" not in stream.columns else stream
-    if job.prepare is jobs.ticket_rows:
-        rejects = extract.ticket_rejects(lines, RECORD_ID)
-    elif job.prepare is jobs.pickup_rows:
-        rejects = extract.pickup_rejects(lines, RECORD_ID)
-    else:
+    """The job's rejected records, as their own append-only stream."""
+    if job.rejects is None:
         return []
-    return [runner.quarantine_writer(rejects, f"{run}/quarantine", f"{run}/checkpoint-quarantine")]
+    return [runner.quarantine_writer(job.rejects(stream), f"{run}/quarantine", f"{run}/checkpoint-quarantine")]
 
 
 def replay_snapshots(spark: SparkSession, records: DataFrame, job: jobs.KeyedJob, name: str,
-                     seed: DataFrame | None = None, restart_after=(), quarantine: bool = False) -> DataFrame:
-    """Replay a topic table in offset-mod-5 chunks; every snapshot, with its batch_no."""
-    run = new_run_dir(spark, name)
+                     seed: DataFrame | None = None, restart_after=(), quarantine: bool = False,
+                     run_dir: str | None = None) -> DataFrame:
+    """Replay a topic table in offset-mod-5 chunks; every snapshot, with its batch_no.
+
+    Snapshots, checkpoints and the quarantine go under ``run_dir`` (a fresh
+    folder in the work area by default).
+    """
+    run = run_dir or new_run_dir(spark, name)
 
     def plan(stream):
         main = runner.snapshot_writer(job, stream, f"{run}/snapshots", f"{run}/checkpoint", seed)
@@ -59,9 +58,10 @@ def replay_snapshots(spark: SparkSession, records: DataFrame, job: jobs.KeyedJob
 
 
 def stream_final(spark: SparkSession, stream: DataFrame, records: DataFrame, job: jobs.KeyedJob,
-                 name: str, seed: DataFrame | None = None, quarantine: bool = False) -> DataFrame:
+                 name: str, seed: DataFrame | None = None, quarantine: bool = False,
+                 run_dir: str | None = None) -> DataFrame:
     """Run a job over a stream until its input is exhausted; the last snapshot."""
-    run = new_run_dir(spark, name)
+    run = run_dir or new_run_dir(spark, name)
     writers = [runner.snapshot_writer(job, stream, f"{run}/snapshots", f"{run}/checkpoint", seed)]
     if quarantine:
         writers += _quarantine(job, stream, run)

@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from keyfold.operators import extract
 from keyfold.plans import jobs
 from keyfold.sources import seed as seeds
 from keyfold.sources import topic as topics
-from keyfold.sources.topic import RECORD_ID
 from keyfold.streaming import runner
 
 # The micro-batch interval of the topic-following jobs.
@@ -39,20 +37,18 @@ def word_count_per_batch(records: DataFrame, out: str, checkpoint: str) -> list[
 
 def seeded_fare_mean(records: DataFrame, seed: DataFrame, out: str, checkpoint: str) -> list[DataStreamWriter]:
     """Running (total, n) per fare class from the seed; mean, total, n each micro-batch; rejects quarantined."""
-    lines = jobs.topic_lines(records)
     return [
         runner.snapshot_writer(jobs.FARE_MEAN, records, f"{out}/snapshots", checkpoint, seed),
-        runner.quarantine_writer(extract.ticket_rejects(lines, RECORD_ID), f"{out}/quarantine",
+        runner.quarantine_writer(jobs.ticket_rejects(records), f"{out}/quarantine",
                                  checkpoint.rstrip("/") + "-quarantine"),
     ]
 
 
 def busiest_pickup_location(records: DataFrame, out: str, checkpoint: str) -> list[DataStreamWriter]:
     """Running counts per (hour, location); busiest location per hour, sorted, each micro-batch."""
-    lines = jobs.topic_lines(records)
     return [
         runner.snapshot_writer(jobs.BUSIEST_LOCATION, records, f"{out}/snapshots", checkpoint),
-        runner.quarantine_writer(extract.pickup_rejects(lines, RECORD_ID), f"{out}/quarantine",
+        runner.quarantine_writer(jobs.pickup_rejects(records), f"{out}/quarantine",
                                  checkpoint.rstrip("/") + "-quarantine"),
     ]
 

@@ -45,3 +45,18 @@ def test_stream_on_odd_tables(spark, data_root, name, expected_sql):
     folder = os.path.join(data_root, "odd")
     actual = oracle.rows_of_spark(getattr(streams, name)(spark, folder))
     oracle.assert_same_rows(actual, oracle.rows_of_sql(oracle.duck(folder), expected_sql))
+
+
+def test_stream_quarantine_holds_exactly_the_rejects(spark, data_root):
+    import tempfile
+
+    from keyfold.plans import jobs
+    from keyfold.plans.tables import TICKET_FEED, topic_table
+
+    folder = os.path.join(data_root, "odd")
+    run = tempfile.mkdtemp(prefix="quarantine-")
+    streams.replay_snapshots(spark, topic_table(spark, folder, TICKET_FEED), jobs.FARE_MEAN, "q",
+                             quarantine=True, run_dir=run)
+    got = oracle.rows_of_spark(spark.read.parquet(f"{run}/quarantine").select("topic", "partition", "offset",
+                                                                             "line", "reason"))
+    oracle.assert_same_rows(got, oracle.rows_of_sql(oracle.duck(folder), sql.TICKET_QUARANTINE_SQL))
