@@ -56,7 +56,7 @@ def read_snapshots(spark: SparkSession, root: str, schema: T.StructType) -> Data
     if not folders:
         return spark.createDataFrame([], with_batch)
     # The folder name carries the batch id; partition discovery reads it back.
-    df = spark.read.option("basePath", root).parquet(*[f for _, f in folders])
+    df = spark.read.schema(with_batch).option("basePath", root).parquet(*[f for _, f in folders])
     return df.select(F.col(BATCH_COLUMN).cast("int"), *[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 

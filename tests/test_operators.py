@@ -163,3 +163,15 @@ def test_text_scan_keeps_unusual_file_names(spark):
         f.write("x\ny\n")
     got = sorted(tuple(r) for r in landing.scan_text_files(spark, root).collect())
     assert got == [(rel, 1, "x"), (rel, 2, "y")]
+
+
+def test_empty_snapshots_read_back(spark):
+    root = tempfile.mkdtemp(prefix="empty-snap-")
+    writer = SnapshotWriter(root)
+    schema = "k string, n int"
+    writer(spark.createDataFrame([], schema), 0)
+    writer(spark.createDataFrame([], schema).repartition(3), 1)
+    got = read_snapshots(spark, root, spark.createDataFrame([], schema).schema)
+    assert got.count() == 0 and got.columns == ["batch_no", "k", "n"]
+    writer(spark.createDataFrame([("a", 1)], schema), 2)
+    assert [(r.batch_no, r.k) for r in read_snapshots(spark, root, got.drop("batch_no").schema).collect()] == [(2, "a")]
