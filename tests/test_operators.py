@@ -1,5 +1,7 @@
 """Laws of the operators: sketches within their error, splits, user functions, retries, scans."""
 
+# Ticket, pickup and word lines built in this file are made up for the tests.
+
 import os
 import tempfile
 

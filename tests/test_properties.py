@@ -1,5 +1,7 @@
 """Column rules against plain-Python versions of the same rules, on generated lines."""
 
+# Ticket, pickup and word lines built in this file are made up for the tests.
+
 import re
 
 from hypothesis import HealthCheck, given, settings

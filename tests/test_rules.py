@@ -1,5 +1,7 @@
 """Edge cases of the record rules and operators, on small rows built here."""
 
+# Ticket, pickup and word lines built in this file are made up for the tests.
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

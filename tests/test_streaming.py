@@ -1,5 +1,7 @@
 """Stream runners on small streams built by the tests."""
 
+# Ticket, pickup and word lines built in this file are made up for the tests.
+
 import tempfile
 
 from pyspark.sql import functions as F
