@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from keyfold.operators import reconcile, split
 from keyfold.plans import batch as batch_queries
 from keyfold.plans import jobs, streams
-from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, landing_table, topic_stream, topic_table
+from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, landing_table, topic_table
 from keyfold.sources import landing
 from keyfold.sources.paths import new_run_dir
 from keyfold.streaming import runner
-from keyfold.streaming.replay import run_replay
+from keyfold.streaming.replay import offset_chunks, run_replay
 from keyfold.streaming.snapshots import read_last_snapshot
 
 CHUNKS = 5
@@ -99,25 +99,33 @@ def batch_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_definition_table_or_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each workload defined once, run on its topic table and on the same topic read as a stream.
+    """Each workload defined once and run both ways, checked after every micro-batch.
 
-    One row per job and key: the key, both results as JSON, and whether they agree.
+    Every topic is replayed as five micro-batches (chunk = offset mod 5) through
+    the stream form of a job, and after micro-batch b the snapshot is compared
+    with the table form of the same job over chunks 0..b. One row per job,
+    micro-batch and key: the key and both results as JSON, and whether they
+    agree.
     """
     cases = [
-        (jobs.WORD_COUNT, WORD_FEED, ["n"], []),
-        (jobs.FARE_MEAN, TICKET_FEED, ["mean", "total", "n"], ["mean", "total"]),
-        (jobs.BUSIEST_LOCATION, PICKUP_FEED, ["n", "loc"], []),
+        (jobs.WORD_COUNT, WORD_FEED, ["word"], ["n"], []),
+        (jobs.FARE_MEAN, TICKET_FEED, ["fare_class"], ["mean", "total", "n"], ["mean", "total"]),
+        (jobs.BUSIEST_LOCATION, PICKUP_FEED, ["pickup_hour"], ["n", "loc"], []),
     ]
     out = None
-    for job, table, measures, floats in cases:
-        table_result = job.run(topic_table(spark, data_dir, table))
-        stream_result = streams.stream_final(spark, topic_stream(spark, data_dir, table),
-                                             topic_table(spark, data_dir, table), job,
-                                             f"one_definition_{job.name}")
-        keys = ["pickup_hour"] if job is jobs.BUSIEST_LOCATION else list(job.keys)
-        both = reconcile.side_by_side(table_result, stream_result, keys, measures, ("table_", "stream_"))
+    for job, table, keys, measures, floats in cases:
+        records = topic_table(spark, data_dir, table)
+        snapshots = streams.replay_snapshots(spark, records, job, f"one_definition_{job.name}")
+        chunk = offset_chunks(CHUNKS)
+        table_results = None
+        for b in range(CHUNKS):
+            seen = job.run(records.where(chunk <= b)).withColumn("batch_no", F.lit(b))
+            table_results = seen if table_results is None else table_results.unionByName(seen)
+        both = reconcile.side_by_side(table_results, snapshots, ["batch_no", *keys], measures,
+                                      ("table_", "stream_"))
         rows = both.select(
             F.lit(job.name).alias("job"),
+            F.col("batch_no").cast("int"),
             F.to_json(F.struct(*keys)).alias("key"),
             F.to_json(F.struct(*[F.col("table_" + m).alias(m) for m in measures])).alias("table_result"),
             F.to_json(F.struct(*[F.col("stream_" + m).alias(m) for m in measures])).alias("stream_result"),

@@ -42,3 +42,4 @@ def test_one_definition_agrees_everywhere(spark, data_root):
     assert out.count() > 0
     assert out.where("NOT agree").count() == 0
     assert {r.job for r in out.select("job").distinct().collect()} == {"word_count", "fare_mean", "busiest_location"}
+    assert sorted(r.batch_no for r in out.select("batch_no").distinct().collect()) == [0, 1, 2, 3, 4]
