@@ -25,8 +25,3 @@ def chunk_of(id_columns: Sequence[str], parts: int, seed: int | None = None) ->
 def random_split(rows: DataFrame, id_columns: Sequence[str], parts: int = 5, seed: int | None = None,
                  name: str = "chunk") -> DataFrame:
     return rows.withColumn(name, chunk_of(id_columns, parts, seed))
-
-
-def offset_chunk(parts: int = 5) -> Column:
-    """Chunk by record offset modulo the number of parts."""
-    return F.pmod(F.col("offset"), F.lit(parts)).cast("int")
