@@ -231,16 +231,15 @@ def udaf_reduce(spark: SparkSession, data_dir: str, fn=add_slots) -> DataFrame:
 
 
 # --- bounded-memory estimates -----------------------------------------------------
-def approx_distinct_words(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words from a mergeable HyperLogLog sketch.
 
     With 2^16 buckets the relative standard error is about 0.4%; the sketch
     is a partial aggregate of a few tens of kilobytes per task, and the
-    estimate does not depend on record order or repeated records.
+    estimate does not depend on record order or repeated records. The same
+    job definition keeps the running estimate of ``stream_distinct_words``.
     """
-    words = jobs.word_rows(topic_table(spark, data_dir, WORD_FEED))
-    sketch = F.hll_sketch_agg("word", lg_config_k)
-    return words.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("distinct_words"))
+    return jobs.DISTINCT_WORDS.run(topic_table(spark, data_dir, WORD_FEED))
 
 
 def approx_top_k_words(spark: SparkSession, data_dir: str, k: int = 3, support: float = 0.001) -> DataFrame:

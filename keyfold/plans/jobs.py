@@ -196,6 +196,20 @@ BUSIEST_LOCATION = KeyedJob(
 )
 
 
+def distinct_estimate(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select(F.hll_sketch_estimate("sketch").cast("bigint").alias("distinct_words"))
+
+
+# Buckets (log2) of the distinct-word sketch: about 0.4% relative standard error.
+DISTINCT_LG_K = 16
+
+DISTINCT_WORDS = KeyedJob(
+    "distinct_words", word_rows, (),
+    (Measure("sketch", lambda: F.hll_sketch_agg("word", DISTINCT_LG_K), "sum"),),
+    finish=distinct_estimate, description="estimated number of distinct words", snapshot_files=1,
+)
+
+
 def top_k_words_job(k: int = 3) -> KeyedJob:
     return KeyedJob(
         f"top_{k}_words", word_rows, ("word",), (count_measure("n"),), finish=top_words(k),

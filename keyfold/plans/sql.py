@@ -241,3 +241,8 @@ per_loc AS (SELECT pickup_hour, loc, count(*) AS n FROM pickups GROUP BY pickup_
 SELECT pickup_hour, n, loc FROM (
   SELECT *, row_number() OVER (PARTITION BY pickup_hour ORDER BY n DESC, loc DESC) AS r FROM per_loc)
 WHERE r = 1 ORDER BY pickup_hour"""
+
+# Exact distinct words after each replayed micro-batch (the estimate must be within 2% of it).
+STREAM_DISTINCT_WORDS_EXACT_SQL = f"""WITH {_CHUNKED_WORDS}
+SELECT b.batch_no, count(DISTINCT w.word) AS distinct_words
+FROM batches b JOIN chunk_words w ON w.chunk <= b.batch_no GROUP BY b.batch_no ORDER BY b.batch_no"""

@@ -98,6 +98,19 @@ def stream_count_by_composite_key(spark: SparkSession, data_dir: str) -> DataFra
                         "stream_count_by_composite_key").select("pickup_hour", "loc", "n")
 
 
+def stream_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running estimate of distinct words over five replayed micro-batches.
+
+    The whole running state is one HyperLogLog sketch (tens of kilobytes),
+    however many distinct words the topic holds. Each micro-batch's sketch is
+    merged into the running one, so every snapshot estimates the distinct
+    words of all chunks so far with the sketch's error (about 0.4%).
+    """
+    out = replay_snapshots(spark, topic_table(spark, data_dir, WORD_FEED), jobs.DISTINCT_WORDS,
+                           "stream_distinct_words")
+    return out.orderBy("batch_no")
+
+
 def stream_seeded_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum, count and mean per fare class starting from the seed state."""
     return stream_final(spark, topic_stream(spark, data_dir, TICKET_FEED),

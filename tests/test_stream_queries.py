@@ -60,3 +60,12 @@ def test_stream_quarantine_holds_exactly_the_rejects(spark, data_root):
     got = oracle.rows_of_spark(spark.read.parquet(f"{run}/quarantine").select("topic", "partition", "offset",
                                                                              "line", "reason"))
     oracle.assert_same_rows(got, oracle.rows_of_sql(oracle.duck(folder), sql.TICKET_QUARANTINE_SQL))
+
+
+def test_stream_distinct_words_within_two_percent(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = [(r.batch_no, r.distinct_words) for r in streams.stream_distinct_words(spark, folder).collect()]
+    exact = oracle.rows_of_sql(oracle.duck(folder), sql.STREAM_DISTINCT_WORDS_EXACT_SQL)
+    assert [b for b, _ in got] == [b for b, _ in exact]
+    for (_, est), (_, true) in zip(got, exact):
+        assert abs(est - true) <= 0.02 * true
