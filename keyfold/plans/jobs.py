@@ -185,6 +185,12 @@ FARE_MEAN = KeyedJob(
     finish=with_mean, description="mean, sum and count of ticket amounts per fare class",
     rejects=ticket_rejects,
 )
+FARE_RANGE = KeyedJob(
+    "fare_range", ticket_rows, ("fare_class",),
+    (Measure("low", lambda: F.min("amount"), "min"), Measure("high", lambda: F.max("amount"), "max"),
+     count_measure("n")),
+    description="lowest and highest ticket amount and ticket count per fare class", rejects=ticket_rejects,
+)
 PICKUP_COUNTS = KeyedJob(
     "pickup_counts", pickup_rows, ("pickup_hour", "loc"), (count_measure("n"),),
     description="pickups per hour of day and location", rejects=pickup_rejects,

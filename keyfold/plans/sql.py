@@ -246,3 +246,9 @@ WHERE r = 1 ORDER BY pickup_hour"""
 STREAM_DISTINCT_WORDS_EXACT_SQL = f"""WITH {_CHUNKED_WORDS}
 SELECT b.batch_no, count(DISTINCT w.word) AS distinct_words
 FROM batches b JOIN chunk_words w ON w.chunk <= b.batch_no GROUP BY b.batch_no ORDER BY b.batch_no"""
+STREAM_FARE_RANGE_UPDATES_SQL = f"""WITH {TICKETS_CTE},
+batches AS (SELECT CAST(range AS INTEGER) AS batch_no FROM range(5)),
+snap AS (SELECT b.batch_no, t.fare_class, min(t.amount) AS low, max(t.amount) AS high, count(*) AS n
+         FROM batches b JOIN tickets t ON t."offset" % 5 <= b.batch_no GROUP BY b.batch_no, t.fare_class)
+SELECT s.* FROM snap s
+WHERE EXISTS (SELECT 1 FROM tickets c WHERE c."offset" % 5 = s.batch_no AND c.fare_class = s.fare_class)"""

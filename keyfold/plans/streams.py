@@ -163,6 +163,20 @@ def stream_word_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(spark, f"{run}/updates", _output_schema(jobs.WORD_COUNT, records))
 
 
+def stream_fare_range_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lowest and highest amount and count per fare class over five replayed
+    micro-batches; each micro-batch emits only the classes it changed."""
+    records = topic_table(spark, data_dir, TICKET_FEED)
+    run = new_run_dir(spark, "stream_fare_range_updates")
+
+    def plan(stream):
+        return [runner.update_writer(jobs.FARE_RANGE, stream, f"{run}/updates", f"{run}/checkpoint")]
+
+    run_replay(spark, records, offset_chunks(CHUNKS), CHUNKS, run, plan)
+    out = read_snapshots(spark, f"{run}/updates", _output_schema(jobs.FARE_RANGE, records))
+    return out.select("batch_no", "fare_class", "low", "high", "n")
+
+
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of each replayed micro-batch on its own, without running state."""
     records = topic_table(spark, data_dir, WORD_FEED)

@@ -25,6 +25,7 @@ CASES = [
     ("stream_replay", sql.STREAM_REPLAY_SQL, False),
     ("stream_custom_state", sql.STREAM_CUSTOM_STATE_SQL, False),
     ("stream_alternating_difference", sql.STREAM_ALTERNATING_DIFFERENCE_SQL, False),
+    ("stream_fare_range_updates", sql.STREAM_FARE_RANGE_UPDATES_SQL, False),
 ]
 
 

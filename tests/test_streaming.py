@@ -6,17 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from keyfold.plans.jobs import KeyedJob, Measure, count_measure, ticket_rows
+from keyfold.plans.jobs import FARE_RANGE
 from keyfold.streaming import runner
 from keyfold.streaming.replay import run_available, run_replay
 from keyfold.streaming.snapshots import read_last_snapshot, read_snapshots
 
-FARE_RANGE = KeyedJob(
-    "fare_range", ticket_rows, ("fare_class",),
-    (Measure("low", lambda: F.min("amount"), "min"), Measure("high", lambda: F.max("amount"), "max"),
-     count_measure("n")),
-)
-
 
 def ticket_lines(spark, rows):
     return spark.createDataFrame([(i, line) for i, line in enumerate(rows)], "offset long, line string")
