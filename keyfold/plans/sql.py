@@ -252,3 +252,13 @@ snap AS (SELECT b.batch_no, t.fare_class, min(t.amount) AS low, max(t.amount) AS
          FROM batches b JOIN tickets t ON t."offset" % 5 <= b.batch_no GROUP BY b.batch_no, t.fare_class)
 SELECT s.* FROM snap s
 WHERE EXISTS (SELECT 1 FROM tickets c WHERE c."offset" % 5 = s.batch_no AND c.fare_class = s.fare_class)"""
+STREAM_PICKUP_COUNTS_UPDATES_SQL = f"""WITH {PICKUPS_CTE},
+batches AS (SELECT CAST(range AS INTEGER) AS batch_no FROM range(5)),
+snap AS (SELECT b.batch_no, p.pickup_hour, p.loc, count(*) AS n
+         FROM batches b JOIN pickups p ON p."offset" % 5 <= b.batch_no GROUP BY ALL)
+SELECT s.* FROM snap s
+WHERE EXISTS (SELECT 1 FROM pickups c
+              WHERE c."offset" % 5 = s.batch_no AND c.pickup_hour = s.pickup_hour AND c.loc = s.loc)"""
+STREAM_QUARANTINE_COUNTS_SQL = f"""WITH {TICKETS_CTE}
+SELECT CAST("offset" % 5 AS INTEGER) AS batch_no, reason, count(*) AS n
+FROM ticket_parsed WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -177,6 +177,38 @@ def stream_fare_range_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("batch_no", "fare_class", "low", "high", "n")
 
 
+def stream_pickup_counts_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running pickups per (hour, location) over five replayed micro-batches; each
+    micro-batch emits only the keys it changed (the large-key-set form of the
+    running counts)."""
+    records = topic_table(spark, data_dir, PICKUP_FEED)
+    run = new_run_dir(spark, "stream_pickup_counts_updates")
+
+    def plan(stream):
+        return [runner.update_writer(jobs.PICKUP_COUNTS, stream, f"{run}/updates", f"{run}/checkpoint")]
+
+    run_replay(spark, records, offset_chunks(CHUNKS), CHUNKS, run, plan)
+    out = read_snapshots(spark, f"{run}/updates", _output_schema(jobs.PICKUP_COUNTS, records))
+    return out.select("batch_no", "pickup_hour", "loc", "n")
+
+
+def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected ticket records of each of five replayed micro-batches, counted by reason."""
+    records = topic_table(spark, data_dir, TICKET_FEED)
+    run = new_run_dir(spark, "stream_quarantine_counts")
+
+    def count_reasons(rejects: DataFrame) -> DataFrame:
+        return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+    def plan(stream):
+        return [runner.batch_function_writer(jobs.ticket_rejects(stream), count_reasons, f"{run}/counts",
+                                             f"{run}/checkpoint")]
+
+    run_replay(spark, records, offset_chunks(CHUNKS), CHUNKS, run, plan)
+    schema = T.StructType([T.StructField("reason", T.StringType()), T.StructField("n", T.LongType())])
+    return read_snapshots(spark, f"{run}/counts", schema)
+
+
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of each replayed micro-batch on its own, without running state."""
     records = topic_table(spark, data_dir, WORD_FEED)

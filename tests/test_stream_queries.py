@@ -26,6 +26,8 @@ CASES = [
     ("stream_custom_state", sql.STREAM_CUSTOM_STATE_SQL, False),
     ("stream_alternating_difference", sql.STREAM_ALTERNATING_DIFFERENCE_SQL, False),
     ("stream_fare_range_updates", sql.STREAM_FARE_RANGE_UPDATES_SQL, False),
+    ("stream_pickup_counts_updates", sql.STREAM_PICKUP_COUNTS_UPDATES_SQL, False),
+    ("stream_quarantine_counts", sql.STREAM_QUARANTINE_COUNTS_SQL, False),
 ]
 
 
