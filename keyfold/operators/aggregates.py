@@ -76,3 +76,13 @@ def ratio(total: str | Column, n: str | Column) -> Column:
     t = F.col(total) if isinstance(total, str) else total
     d = F.col(n) if isinstance(n, str) else n
     return F.try_divide(t, d)
+
+
+def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row DataFrame (a total, a threshold) to every row.
+
+    The one-row side is broadcast and matched on a constant, so each row
+    meets exactly that row; nothing is paired beyond it.
+    """
+    key = "_single_row"
+    return rows.withColumn(key, F.lit(1)).join(F.broadcast(single.withColumn(key, F.lit(1))), key).drop(key)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.functions.records import evaluate_once
+from keyfold.operators.aggregates import with_single_row
 from keyfold.session import ship_package
 
 
@@ -138,6 +139,4 @@ def counted_candidates(rows: DataFrame, item: str, support: float) -> DataFrame:
     counts = tagged.groupBy(key.alias(item)).agg(F.count(F.lit(1)).alias("n"))
     counts = evaluate_once(counts)
     total = counts.agg(F.sum("n").alias("total"))
-    # ``total`` is a single row; joining on a constant attaches it to every item.
-    items = counts.where(F.col(item).isNotNull()).withColumn("_one", F.lit(1))
-    return items.join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    return with_single_row(counts.where(F.col(item).isNotNull()), total)

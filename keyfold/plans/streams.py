@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.operators import extract
+from keyfold.operators import extract, sketches
 from keyfold.plans import jobs
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, fare_seed, topic_stream, topic_table
 from keyfold.sources.paths import new_run_dir
 from keyfold.streaming import custom_state, runner
 from keyfold.streaming.alternating import AlternatingState
+from keyfold.streaming.frequent import RunningFrequentItems
 from keyfold.streaming.replay import offset_chunks, run_available, run_replay
 from keyfold.streaming.snapshots import read_last_snapshot, read_snapshots
 
@@ -111,6 +112,23 @@ def stream_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy("batch_no")
 
 
+def stream_frequent_words(spark: SparkSession, data_dir: str, phi: float = 0.001,
+                          error: float = 0.0002) -> DataFrame:
+    """Words whose share of all words so far reaches ``phi``, after each of five replayed
+    micro-batches, from a running summary of bounded size; counts within ``error``*N."""
+    records = topic_table(spark, data_dir, WORD_FEED)
+    run = new_run_dir(spark, "stream_frequent_words")
+    sink = RunningFrequentItems(spark, f"{run}/out", "word", sketches.counters_for(error / 2), phi)
+
+    def plan(stream):
+        return [jobs.word_rows(stream).writeStream.outputMode("append").foreachBatch(sink)
+                .option("checkpointLocation", f"{run}/checkpoint")]
+
+    run_replay(spark, records, offset_chunks(CHUNKS), CHUNKS, run, plan)
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n_est", T.LongType())])
+    return read_snapshots(spark, f"{run}/out/frequent", schema)
+
+
 def stream_seeded_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum, count and mean per fare class starting from the seed state."""
     return stream_final(spark, topic_stream(spark, data_dir, TICKET_FEED),

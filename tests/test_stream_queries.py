@@ -72,3 +72,23 @@ def test_stream_distinct_words_within_two_percent(spark, data_root):
     assert [b for b, _ in got] == [b for b, _ in exact]
     for (_, est), (_, true) in zip(got, exact):
         assert abs(est - true) <= 0.02 * true
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_frequent_words_within_error(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    phi, error = 0.001, 0.0002
+    got = {}
+    for r in streams.stream_frequent_words(spark, folder, phi, error).collect():
+        got.setdefault(r.batch_no, {})[r.word] = r.n_est
+    exact = {}
+    for b, word, n in oracle.rows_of_sql(oracle.duck(folder), sql.STREAM_WORD_COUNT_SNAPSHOTS_SQL):
+        exact.setdefault(b, {})[word] = n
+    assert sorted(exact) == [0, 1, 2, 3, 4]
+    for b, counts in exact.items():
+        total = sum(counts.values())
+        reported = got.get(b, {})
+        assert {w for w, n in counts.items() if n >= phi * total} <= set(reported)
+        for w, est in reported.items():
+            assert counts[w] >= (phi - error) * total
+            assert abs(est - counts[w]) <= error * total
