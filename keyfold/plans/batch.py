@@ -1,8 +1,11 @@
 """Batch queries over the stored tables of a data folder.
 
 Every function takes the session and the folder holding the tables, reads the
-whole tables it needs and returns a DataFrame (lazily; the caller collects or
-writes it). Parameters with defaults are the knobs a user would change.
+whole tables it needs and returns a DataFrame that the caller collects or
+writes. Most are lazy; jobs that must also write a quarantine table, or that
+number a global order, run that part when called and checkpoint a small
+intermediate so the input is read once. Parameters with defaults are the
+knobs a user would change.
 """
 
 from __future__ import annotations
