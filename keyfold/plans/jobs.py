@@ -59,10 +59,12 @@ def sum_measure(column: str, name: str = "total") -> Measure:
 
 @dataclass(frozen=True)
 class KeyedJob:
+    """A job in three optional parts; a job without measures has no aggregate and keeps no state."""
+
     name: str
-    prepare: Step
-    keys: tuple[str, ...]
-    measures: tuple[Measure, ...]
+    prepare: Step | None
+    keys: tuple[str, ...] = ()
+    measures: tuple[Measure, ...] = ()
     finish: Step | None = None
     description: str = field(default="", compare=False)
     # Set when ``finish`` returns a result of bounded size (top-k, one row per
@@ -74,19 +76,27 @@ class KeyedJob:
     rejects: Step | None = None
 
     def __post_init__(self):
-        if not self.keys and not self.measures:
-            raise ValueError(f"job {self.name!r} has no aggregate step")
-        if not self.measures:
-            raise ValueError(f"job {self.name!r} needs at least one measure")
+        if self.prepare is None and not self.measures and self.finish is None:
+            raise ValueError(f"job {self.name!r} has no steps: give prepare, an aggregate or finish")
+        if self.keys and not self.measures:
+            raise ValueError(f"job {self.name!r}: the aggregate step groups by {self.keys} but has no measure")
+
+    @property
+    def has_aggregate(self) -> bool:
+        return bool(self.measures)
 
     # --- the parts -------------------------------------------------------
     def aggregate(self, prepared: DataFrame) -> DataFrame:
+        if not self.has_aggregate:
+            return prepared
         return prepared.groupBy(*self.keys).agg(*[m.expr().alias(m.name) for m in self.measures])
 
     def merge_seed(self, snapshot: DataFrame, seed: DataFrame | None) -> DataFrame:
         """Add a seed's measures to a snapshot; seed-only keys appear with the seed values."""
         if seed is None:
             return snapshot
+        if not self.has_aggregate:
+            raise ValueError(f"job {self.name!r} has no aggregate to seed")
         s = seed.select(*self.keys, *[F.col(m.name).alias("_seed_" + m.name) for m in self.measures])
         joined = snapshot.join(s, list(self.keys), "full_outer")
         return joined.select(
@@ -100,8 +110,9 @@ class KeyedJob:
 
     # --- running it ------------------------------------------------------
     def state(self, records: DataFrame) -> DataFrame:
-        """prepare + aggregate; on a stream this is the stateful streaming plan."""
-        return self.aggregate(self.prepare(records))
+        """prepare + aggregate; on a stream this is the (stateful, if aggregating) streaming plan."""
+        prepared = self.prepare(records) if self.prepare else records
+        return self.aggregate(prepared)
 
     def run(self, records: DataFrame, seed: DataFrame | None = None) -> DataFrame:
         """Run on a table. Streams go through ``keyfold.streaming.runner``."""

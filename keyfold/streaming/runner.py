@@ -31,6 +31,9 @@ def snapshot_writer(job: KeyedJob, stream: DataFrame, out_root: str, checkpoint:
         out = job.finalize(snapshot, seed)
         return after(out) if after else out
 
+    if not job.has_aggregate:
+        # Nothing is kept between micro-batches: each one's rows are finished on their own.
+        return rows_writer(job.state(stream), out_root, checkpoint, finish)
     return (
         job.state(stream).writeStream.outputMode("complete")
         .foreachBatch(SnapshotWriter(out_root, finish, job.snapshot_files))

@@ -88,9 +88,14 @@ def test_seed_merge(spark):
     assert got == {"A": (10.0, 30.0, 3), "B": (0.0, 0.0, 1), "C": (10.0, 10.0, 1)}
 
 
-def test_job_needs_an_aggregate():
-    with pytest.raises(ValueError):
-        jobs.KeyedJob("empty", lambda df: df, (), ())
+def test_job_without_steps_is_an_error_and_without_aggregate_is_valid(spark):
+    with pytest.raises(ValueError, match="no steps"):
+        jobs.KeyedJob("empty", None)
+    with pytest.raises(ValueError, match="no measure"):
+        jobs.KeyedJob("keys only", jobs.ticket_rows, ("fare_class",))
+    extract_only = jobs.KeyedJob("tickets", jobs.ticket_rows)
+    rows = extract_only.run(lines_df(spark, ["1,2,A,10", "bad"])).collect()
+    assert [(r.fare_class, r.amount) for r in rows] == [("A", 10.0)]
 
 
 def test_busiest_location_covers_every_hour(spark):

@@ -99,3 +99,15 @@ def test_replay_refuses_rows_outside_the_chunks(spark):
     with pytest.raises(ValueError, match="never be replayed"):
         run_replay(spark, lines, F.col("offset") + 1, 2, run,
                    lambda s: [runner.snapshot_writer(FARE_MEAN, s, f"{run}/snap", f"{run}/ck")])
+
+
+def test_stateless_job_runs_per_micro_batch(spark):
+    from keyfold.plans.jobs import KeyedJob, ticket_rows
+
+    job = KeyedJob("tickets", ticket_rows)
+    lines = ticket_lines(spark, ["1,2,A,10", "bad", "1,2,B,3"])
+    run = tempfile.mkdtemp(prefix="stateless-")
+    run_replay(spark, lines, F.col("offset") % 2, 2, run,
+               lambda s: [runner.snapshot_writer(job, s, f"{run}/snap", f"{run}/ck")])
+    got = sorted((r.batch_no, r.fare_class) for r in read_snapshots(spark, f"{run}/snap", job.run(lines).schema).collect())
+    assert got == [(0, "A"), (0, "B")]
