@@ -26,7 +26,14 @@ def parse_pickups(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_pickup_fields(lines, line_col)
 
 
-def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
+def accepted(parsed: DataFrame, columns: list[str], strict: bool = False) -> DataFrame:
+    """Accepted rows. With ``strict`` the job fails at the first rejected record
+    instead (the check runs inside the same scan, with no extra pass)."""
+    if strict:
+        # A predicate is always evaluated, so the check cannot be pruned away.
+        check = F.when(F.col("reason").isNotNull(),
+                       F.raise_error(F.concat(F.lit("rejected record: "), F.col("reason")))).otherwise(F.lit(True))
+        return parsed.where(check).select(*columns)
     return parsed.where(F.col("reason").isNull()).select(*columns)
 
 
@@ -34,14 +41,14 @@ def rejected(parsed: DataFrame, id_columns: list[str], line_col: str = "line") -
     return parsed.where(F.col("reason").isNotNull()).select(*id_columns, line_col, "reason")
 
 
-def tickets(lines: DataFrame, id_columns: list[str], line_col: str = "line") -> DataFrame:
-    """Accepted ticket rows: id columns, fare_class, amount."""
-    return accepted(parse_tickets(lines, line_col), [*id_columns, "fare_class", "amount"])
+def tickets(lines: DataFrame, id_columns: list[str], line_col: str = "line", strict: bool = False) -> DataFrame:
+    """Accepted ticket rows: id columns, fare_class, amount (``strict``: fail on a bad record)."""
+    return accepted(parse_tickets(lines, line_col), [*id_columns, "fare_class", "amount"], strict)
 
 
-def pickups(lines: DataFrame, id_columns: list[str], line_col: str = "line") -> DataFrame:
-    """Accepted pickup rows: id columns, pickup_hour, loc."""
-    return accepted(parse_pickups(lines, line_col), [*id_columns, "pickup_hour", "loc"])
+def pickups(lines: DataFrame, id_columns: list[str], line_col: str = "line", strict: bool = False) -> DataFrame:
+    """Accepted pickup rows: id columns, pickup_hour, loc (``strict``: fail on a bad record)."""
+    return accepted(parse_pickups(lines, line_col), [*id_columns, "pickup_hour", "loc"], strict)
 
 
 def ticket_rejects(lines: DataFrame, id_columns: list[str], line_col: str = "line") -> DataFrame:

@@ -195,3 +195,11 @@ def test_command_line_knows_every_query():
     for name in ("word_count", "keyed_mean", "stream_running_mean", "topic_to_table", "compare_fare_mean",
                  "one_definition_table_or_stream", "landed_word_count"):
         assert name in names
+
+
+def test_strict_extraction_fails_on_a_bad_record(spark):
+    good = lines_df(spark, ["1,2,A,10", "1,2,B,3"])
+    assert extract.tickets(good, ["id"], strict=True).count() == 2
+    bad = lines_df(spark, ["1,2,A,10", "ticket_no,flight_id,fare_conditions,amount"])
+    with pytest.raises(Exception, match="rejected record: amount is not a decimal number"):
+        extract.tickets(bad, ["id"], strict=True).collect()
