@@ -36,7 +36,7 @@ MAX_BROADCAST_SPLITS = 200_000
 
 
 def scan_text_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """Read every file under ``root/folder`` as plain lines, numbered within each file.
+    """Read every file whose path under ``root`` starts with ``folder`` as plain lines, numbered per file.
 
     CSV files are read as text too, so quotes and commas are left alone. The
     result has ``path`` relative to ``root``, a 1-based ``line_no`` and the
@@ -51,7 +51,10 @@ def scan_text_files(spark: SparkSession, root: str, folder: str = "") -> DataFra
     and the lines themselves are never shuffled.
     """
     base = paths.qualified(spark, root).rstrip("/") + "/"
-    target = base + folder
+    # A prefix that is not a whole folder name matches every path starting with it.
+    target = base + folder + ("*" if folder and not folder.endswith("/") else "")
+    if not paths.glob(spark, target):
+        return spark.createDataFrame([], "path string, line_no bigint, value string")
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")

@@ -34,11 +34,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def content_summary(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(number of files, total bytes) under a path, from one metadata call."""
-    p, fs = _fs(spark, path)
-    summary = fs.getContentSummary(p)
-    return int(summary.getFileCount()), int(summary.getLength())
+def glob(spark: SparkSession, pattern: str) -> list:
+    """Hadoop file statuses matching a path or glob pattern (empty when none match)."""
+    p, fs = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return list(found) if found is not None else []
+
+
+def content_summary(spark: SparkSession, pattern: str) -> tuple[int, int]:
+    """(number of files, total bytes) under every path matching ``pattern``."""
+    files = size = 0
+    for status in glob(spark, pattern):
+        _, fs = _fs(spark, str(status.getPath().toString()))
+        summary = fs.getContentSummary(status.getPath())
+        files += int(summary.getFileCount())
+        size += int(summary.getLength())
+    return files, size
 
 
 def copy_from_local(spark: SparkSession, local_file: str, dst: str) -> None:

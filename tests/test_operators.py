@@ -177,3 +177,16 @@ def test_empty_snapshots_read_back(spark):
     assert got.count() == 0 and got.columns == ["batch_no", "k", "n"]
     writer(spark.createDataFrame([("a", 1)], schema), 2)
     assert [(r.batch_no, r.k) for r in read_snapshots(spark, root, got.drop("batch_no").schema).collect()] == [(2, "a")]
+
+
+def test_text_scan_prefixes(spark):
+    root = tempfile.mkdtemp(prefix="prefix-scan-")
+    for rel in ("landing/tickets/a.csv", "landing/tickets2/b.csv", "landing/notes/c.txt"):
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w") as f:
+            f.write(rel + "\n")
+    paths_of = lambda folder: sorted(r.path for r in landing.scan_text_files(spark, root, folder).collect())
+    assert paths_of("landing/tickets/") == ["landing/tickets/a.csv"]
+    assert paths_of("landing/tick") == ["landing/tickets/a.csv", "landing/tickets2/b.csv"]
+    assert paths_of("landing/none/") == [] and paths_of("nothing") == []
+    assert len(paths_of("")) == 3
