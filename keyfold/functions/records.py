@@ -105,21 +105,34 @@ def with_ticket_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return evaluate_once(typed.select(*carried, "flight", "fare_class", "amount", reason.alias("reason")))
 
 
-def with_pickup_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def with_pickup_fields(lines: DataFrame, line_col: str = "line", quote_aware: bool = False) -> DataFrame:
     """Pickup rule: adds clock, pickup_hour (from field 1), loc (field 2 minus its
     first two characters) and reason.
 
     A null line, fewer than three fields, no space in field 1 or an hour that
     is not an integer rejects the record. The location keeps whatever follows
     the first two characters, so an unquoted address loses two real letters.
+
+    With ``quote_aware`` the line is read as CSV instead: the quoted address
+    is one field, and the location is that address up to its first comma
+    with leading spaces removed (an empty address gives ''). This gives other
+    location keys on dirty lines, so it is not the default.
     """
     carried = lines.columns
     parts = lines.withColumn("_parts", split_literal(line_col, ","))
+    if quote_aware:
+        parts = parts.withColumn("_csv", F.from_csv(F.col(line_col), "d string, t string, a string",
+                                                    {"mode": "PERMISSIVE"}))
+        clock = F.col("_csv.t")
+        loc = F.coalesce(F.ltrim(F.substring_index(F.col("_csv.a"), ",", 1)), F.lit(""))
+    else:
+        clock = field(F.col("_parts"), 1)
+        loc = F.substr(field(F.col("_parts"), 2), F.lit(3))
     fields = parts.select(
         *carried,
         F.size("_parts").alias("_nf"),
-        field(F.col("_parts"), 1).alias("clock"),
-        F.substr(field(F.col("_parts"), 2), F.lit(3)).alias("loc"),
+        clock.alias("clock"),
+        loc.alias("loc"),
     )
     timed = with_hour_of_day(fields, "clock", "pickup_hour")
     line = F.col(line_col)

@@ -21,9 +21,9 @@ def parse_tickets(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_ticket_fields(lines, line_col)
 
 
-def parse_pickups(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_pickups(lines: DataFrame, line_col: str = "line", quote_aware: bool = False) -> DataFrame:
     """Adds clock, pickup_hour, loc and reason (null when accepted)."""
-    return with_pickup_fields(lines, line_col)
+    return with_pickup_fields(lines, line_col, quote_aware)
 
 
 def accepted(parsed: DataFrame, columns: list[str], strict: bool = False) -> DataFrame:
@@ -46,9 +46,11 @@ def tickets(lines: DataFrame, id_columns: list[str], line_col: str = "line", str
     return accepted(parse_tickets(lines, line_col), [*id_columns, "fare_class", "amount"], strict)
 
 
-def pickups(lines: DataFrame, id_columns: list[str], line_col: str = "line", strict: bool = False) -> DataFrame:
-    """Accepted pickup rows: id columns, pickup_hour, loc (``strict``: fail on a bad record)."""
-    return accepted(parse_pickups(lines, line_col), [*id_columns, "pickup_hour", "loc"], strict)
+def pickups(lines: DataFrame, id_columns: list[str], line_col: str = "line", strict: bool = False,
+            quote_aware: bool = False) -> DataFrame:
+    """Accepted pickup rows: id columns, pickup_hour, loc (``strict``: fail on a bad record;
+    ``quote_aware``: read the address as a quoted CSV field)."""
+    return accepted(parse_pickups(lines, line_col, quote_aware), [*id_columns, "pickup_hour", "loc"], strict)
 
 
 def ticket_rejects(lines: DataFrame, id_columns: list[str], line_col: str = "line") -> DataFrame:

@@ -203,3 +203,17 @@ def test_strict_extraction_fails_on_a_bad_record(spark):
     bad = lines_df(spark, ["1,2,A,10", "ticket_no,flight_id,fare_conditions,amount"])
     with pytest.raises(Exception, match="rejected record: amount is not a decimal number"):
         extract.tickets(bad, ["id"], strict=True).collect()
+
+
+def test_quote_aware_pickup_location_is_opt_in(spark):
+    df = lines_df(spark, [
+        '3/4/2024,1:00:00 AM," 5 Elm St Town, XX",,,',
+        '3/4/2024,1:00:00 AM," No Comma",,,',
+        '3/4/2024,1:00:00 AM,Plain,,,',
+        '3/4/2024,1:00:00 AM,"",,,',
+        '3/4/2024,1:00:00 PM,"  Two Spaces, X",B02512,,',
+    ])
+    got = {r.id: (r.pickup_hour, r.loc) for r in extract.pickups(df, ["id"], quote_aware=True).collect()}
+    assert got == {0: (1, "5 Elm St Town"), 1: (1, "No Comma"), 2: (1, "Plain"), 3: (1, ""), 4: (13, "Two Spaces")}
+    default = {r.id: r.loc for r in extract.pickups(df, ["id"]).collect()}
+    assert default[2] == "ain" and default[1] == 'No Comma"'
