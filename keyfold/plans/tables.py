@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.sources import landing, seed, topic
+from keyfold.sources import landing, paths, seed, topic
 
 WORD_FEED = "word_feed"
 TICKET_FEED = "ticket_feed"
@@ -18,17 +18,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def widen(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than the session has cores.
-
-    A small table stored as one row group is read by a single task, and the
-    CPU-bound parsing after it would run on one core. Such a scan is
-    redistributed round-robin; a large table already has far more splits
-    than cores and is returned unchanged, without a shuffle.
+    """Spread a small table's scan over the session's cores.
+
+    A small table is often one file with one row group, which a single task
+    reads however its bytes are split, so the CPU-bound parsing after it
+    would run on one core. A table with fewer files than half the cores and
+    at most one split's worth of bytes per core is redistributed round-robin
+    (a shuffle of at most that much data). Larger tables already have many
+    splits and are returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files or len(files) * 2 > cores:
+        return df
+    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b"))
+    size = sum(paths.content_summary(spark, f)[1] for f in files)
+    if size > cores * split_bytes:
+        return df
+    return df.repartition(cores)
 
 
 def topic_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:

@@ -65,3 +65,30 @@ def test_text_scan_does_not_shuffle_lines(spark):
     # The only exchanges are the per-split aggregate's, below the broadcast.
     top = plan.split("BroadcastExchange")[0]
     assert "Exchange hashpartitioning" not in top
+
+
+def test_widen_spreads_only_small_scans(spark):
+    from keyfold.plans.tables import widen
+
+    root = tempfile.mkdtemp(prefix="widen-")
+    spark.range(100).coalesce(1).write.parquet(f"{root}/one")
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(100).repartition(cores * 2).write.parquet(f"{root}/many")
+    small = spark.read.parquet(f"{root}/one")
+    assert widen(small).rdd.getNumPartitions() == cores
+    many_files = spark.read.parquet(f"{root}/many")
+    assert widen(many_files) is many_files
+    # Few files but more bytes than one split per core: left alone.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        assert widen(small) is small
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_command_line_writes_a_result(spark, folder):
+    from keyfold.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/top"
+    main(["top_k_words", folder, "--out", out])
+    assert [r.rank for r in spark.read.parquet(out).orderBy("rank").collect()] == [1, 2, 3]
