@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from keyfold.llm.decontamination import contamination
 from keyfold.llm.exact_duplicates import exact_duplicates
 from keyfold.llm.near_duplicates import near_duplicates
+from keyfold.llm.packing import pack
+from keyfold.llm.token_counts import LIMIT, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +39,26 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of all with the same text."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and how much of it fits into a context of 2,048 tokens."""
+    docs = _table(spark, folder, "documents")
+    counted = docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts(spark, F.col("text")).alias("tokens"))
+    return counted.select(
+        "doc_id", "n_bytes", F.col("tokens")["n_tokens"].alias("n_tokens"),
+        (F.col("tokens")["n_tokens"] > LIMIT).alias("over_limit"), F.col("tokens")["fitting"].alias("fitting_chars"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every token of the documents lies in training sequences of 1,024 tokens."""
+    return packed_pieces(_table(spark, folder, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents; ids are given by their checksum."""
+    return pack(docs).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
