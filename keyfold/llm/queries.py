@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.llm.chat_format import format_conversations, loss_text, read_turns
 from keyfold.llm.decontamination import contamination
 from keyfold.llm.exact_duplicates import exact_duplicates
+from keyfold.llm.language import language_of, train
 from keyfold.llm.near_duplicates import near_duplicates
 from keyfold.llm.packing import pack
+from keyfold.llm.secret_scan import KINDS, secrets_in
 from keyfold.llm.token_counts import LIMIT, token_counts
 
 
@@ -62,3 +65,44 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pack(docs).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
         F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in documents, plain or encoded, and where they stand."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", secrets_in(spark, F.col("text")).alias("found"))
+    plain = F.filter("found", lambda s: s["layers"] == 0)
+
+    def listed(secrets):
+        return F.array_join(F.transform(
+            secrets, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: str):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(spark, F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found")["language"].alias("lang_pred"), F.col("found")["score"].alias("score"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of conversations, read back from their training text."""
+    formatted = format_conversations(turns)
+    read = formatted.select(
+        "conv_id", read_turns(F.col("formatted")).alias("turns"),
+        loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"))
+    said = F.array_join(F.transform(
+        "turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
