@@ -82,7 +82,7 @@ def _as_symbols(text: str, symbols: np.ndarray) -> np.ndarray:
 
 
 def build_model(known: dict[str, list[str]]) -> LanguageModel:
-    """A model from some texts of each language."""
+    """A model from some texts of each language; without any, it knows no language."""
     counts = Counter(c for texts in known.values() for t in texts for c in t.lower() if _is_letter(c))
     letters = [c for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:_LETTERS]]
     other = len(letters) + 2
@@ -95,7 +95,8 @@ def build_model(known: dict[str, list[str]]) -> LanguageModel:
         tables.append(np.where(steps > 0, steps + rows, 0))
         starts.append(rows)
         rows += len(steps)
-    return LanguageModel(sorted(known), symbols, np.concatenate(tables).astype(np.int32), np.array(starts))
+    table = np.concatenate([*tables, np.zeros((1, other + 1))]).astype(np.int32)
+    return LanguageModel(sorted(known), symbols, table, np.array(starts, np.int64))
 
 
 def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
@@ -104,13 +105,13 @@ def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang
 
     At most ``excerpts`` different texts per language are used, chosen by a hash of
     the text, and of each a piece of ``excerpt_chars`` characters. Rows without
-    text or language are left out. Raises ValueError if none are left.
+    text or language are left out; if none are left, the model knows no language.
     """
     key = F.xxhash64(text_col)
     rows = labelled.where(F.col(language_col).isNotNull() & (F.length(text_col) > 0))
     sizes = {r[0]: r[1] for r in rows.groupBy(language_col).agg(F.approx_count_distinct(key)).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return build_model({})
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 4 * excerpts / n))])
     spread = F.pmod(key, F.lit(1_000_000)) / 1_000_000
     at = F.pmod(key, F.greatest(F.length(text_col) - excerpt_chars, F.lit(1))).cast("int") + 1
@@ -165,7 +166,8 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
     ``score`` is 0 where two languages fit equally well and nears 1 where the
     second best needs many times the phrases. ``phrase_chars`` is the mean length
     of a phrase in the best language; text in none of the languages has short
-    ones. A text that is null, empty or without letters is ``und`` with score 0.
+    ones. A text that is null, empty or without letters is ``und`` with score 0, as
+    is every text if the model knows no language.
     Ties go to the first language in alphabetical order.
     """
     ship_package(spark)
@@ -176,9 +178,9 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
         model = shared.value
 
         def results(texts: list[np.ndarray]) -> Iterator[dict]:
-            needed = phrases(texts, model)
+            needed = phrases(texts, model) if model.languages else np.ones((len(texts), 1))
             for text, n in zip(texts, needed):
-                if not len(text) or text.max() <= _SPACE:
+                if not model.languages or not len(text) or text.max() <= _SPACE:
                     yield {"language": UNKNOWN, "score": 0.0, "phrase_chars": 0.0}
                     continue
                 first, second = np.sort(np.append(n, 2 * n.max()))[:2]
@@ -201,3 +203,17 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
                 ("language", pa.string()), ("score", pa.float64()), ("phrase_chars", pa.float64())]))
 
     return classify(text)
+
+
+def with_known_language(docs: DataFrame, text_col: str = "text", language_col: str = "lang") -> DataFrame:
+    """Drop texts that are in no language: null, empty or without letters.
+
+    Languages are learnt from the labelled rows of ``docs`` themselves. If there
+    are none, all rows stay. Columns stay as they are.
+    """
+    model = train(docs, text_col, language_col)
+    if not model.languages:
+        return docs
+    rows = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    found = rows.withColumn("found", language_of(docs.sparkSession, F.col("text"), model))
+    return found.where(F.col("found")["language"] != UNKNOWN).select("row.*")

@@ -12,10 +12,13 @@ from keyfold.llm.chat_format import format_conversations, loss_text, read_turns
 from keyfold.llm.decontamination import contamination
 from keyfold.llm.exact_duplicates import exact_duplicates
 from keyfold.llm.language import language_of, train
+from keyfold.llm.licenses import licences_in
 from keyfold.llm.near_duplicates import near_duplicates
 from keyfold.llm.packing import pack
 from keyfold.llm.secret_scan import KINDS, secrets_in
 from keyfold.llm.token_counts import LIMIT, token_counts
+from keyfold.llm.toxicity import THRESHOLD, toxicity
+from keyfold.llm.toxicity import train as toxicity_model
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +109,29 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     return read.select(
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learnt from two thirds of the labelled ones."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
+    model = toxicity_model(labelled)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents name, and where the best-known ones stand."""
+    found = _table(spark, folder, "documents").select("doc_id", licences_in(F.col("text")).alias("found"))
+    phrases, licences = F.col("found")["phrases"], F.col("found")["licences"]
+
+    def joined(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", F.col("found")["n_words"].alias("n_words"), F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"), F.array_max(phrases["start"]).alias("last_word"),
+        joined(phrases["label"]).alias("base_labels"),
+        joined(F.concat(phrases["label"], licences["label"])).alias("labels"),
+        F.coalesce(F.array_max(F.concat(phrases["certainty"], licences["certainty"])), F.lit(0.0)).alias("score"))
