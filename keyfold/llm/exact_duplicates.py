@@ -7,50 +7,12 @@ never leaves its partition; only the others are grouped by their SHA-256.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.llm.bloom import flag
 from keyfold.sources.paths import ensure_checkpoint_dir
 
-BITS_PER_TEXT = 16
-# The filter is broadcast. Beyond some 30 million texts it fills up, so that more
-# texts are grouped that turn out to be unique; results stay the same.
-MAX_FILTER_BITS = 1 << 29
-_BUCKET_BITS = 1 << 15
-
-
-def _positions(hash_col: Column, bits: int) -> tuple[Column, Column]:
-    return F.pmod(hash_col, F.lit(bits)), F.pmod(F.xxhash64(hash_col), F.lit(bits))
-
-
-def _repeated_positions(hashes: DataFrame, bits: int) -> DataFrame:
-    """The filter: one bitmap per bucket of positions that two or more texts hit."""
-    hits = hashes.select(F.explode(F.array_distinct(F.array(*_positions(F.col("hash"), bits)))).alias("at"))
-    return (
-        hits.groupBy("at").agg(F.count("*").alias("n")).where("n > 1")
-        .groupBy(F.bitmap_bucket_number("at").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bitmap"))
-    )
-
-
-def _is_set(bitmap: Column, at: Column) -> Column:
-    position = F.bitmap_bit_position(at)
-    byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
-
-
-def _flag_repeated(rows: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Add ``repeated``: false only if no other row has the same ``hash``."""
-    n = hashes.count()
-    bits = min(MAX_FILTER_BITS, max(_BUCKET_BITS, 1 << (n * BITS_PER_TEXT).bit_length()))
-    bitmaps = _repeated_positions(hashes, bits)
-    flags = []
-    for i, at in enumerate(_positions(F.col("hash"), bits)):
-        part = F.broadcast(bitmaps.select(F.col("bucket").alias(f"bucket{i}"), F.col("bitmap").alias(f"bitmap{i}")))
-        rows = rows.join(part, F.bitmap_bucket_number(at) == F.col(f"bucket{i}"), "left")
-        flags.append(_is_set(F.col(f"bitmap{i}"), at))
-    return rows.withColumn("repeated", flags[0] & flags[1]).drop("bucket0", "bitmap0", "bucket1", "bitmap1")
-
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Say for every row which row with the same text stays.
@@ -66,7 +28,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
         F.unhex(F.sha2(text, 256)).alias("sha"), F.xxhash64(text).alias("hash"),
     ).checkpoint()
-    flagged = _flag_repeated(keyed, keyed.select("hash"))
+    flagged = flag(keyed, "repeated", keyed.select("hash"), repeated=True)
     candidates = flagged.where("repeated")
     groups = candidates.groupBy("sha").agg(
         F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))
@@ -84,7 +46,7 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(
         F.struct(F.col(id_col)).alias("rank"), F.sha2(text, 256).alias("sha"), F.xxhash64(text).alias("hash"),
         F.struct("*").alias("row"))
-    flagged = _flag_repeated(rows, docs.select(F.xxhash64(text).alias("hash")))
+    flagged = flag(rows, "repeated", docs.select(F.xxhash64(text).alias("hash")), repeated=True)
     unique = flagged.where("not repeated").select("row")
     chosen = flagged.where("repeated").groupBy("sha").agg(F.max_by("row", "rank").alias("row")).select("row")
     return unique.unionByName(chosen).select("row.*")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.llm.bloom import flag
 from keyfold.llm.components import connected_components
 from keyfold.llm.words import mix, ngram_hashes, word_hashes
 from keyfold.session import ship_package
@@ -190,8 +191,19 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     rows = docs.select(
         F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("key"),
         F.col(text_col).alias("text"), F.struct("*").alias("row"))
-    kept = near_duplicates(rows, "key", "text").where("key = class_id").select("key").distinct()
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    ensure_checkpoint_dir(docs.sparkSession)
+    groups = near_duplicates(rows, "key", "text")
+    # Most rows are neither similar to an earlier one nor repeated; they are not shuffled.
+    dropped = F.bool_or(F.col("key") != F.col("class_id"))
+    doubtful = (
+        groups.groupBy("key").agg(dropped.alias("dropped"), F.count("*").alias("n")).where("dropped or n > 1")
+        .checkpoint()
+    )
+    flagged = flag(rows.withColumn("hash", F.xxhash64("key")), "doubtful", doubtful.select(F.xxhash64("key").alias("hash")))
+    chosen = (
+        flagged.where("doubtful").join(doubtful.where("dropped"), "key", "left_anti").dropDuplicates(["key"])
+    )
+    return flagged.where("not doubtful").select("row").unionByName(chosen.select("row")).select("row.*")
 
 
 def near_duplicates(
@@ -236,8 +248,10 @@ def near_duplicates(
         .agg(F.collect_list(F.struct("key", "band", "blocks")).alias("meets"))
     )
     candidates = classes.join(meets, "class")
+    hashed = texts.withColumn("hash", F.xxhash64("id"))
+    wanted = flag(hashed, "wanted", candidates.select(F.xxhash64("first_id").alias("hash"))).where("wanted")
     sets = (
-        texts.join(candidates, texts["id"].eqNullSafe(candidates["first_id"]))
+        wanted.join(candidates, wanted["id"].eqNullSafe(candidates["first_id"]))
         .select("text", "class", "copies", "bands", "meets")
         .mapInArrow(_ngram_sets(ngram), "class binary, copies bigint, bands array<bigint>, "
                     "meets array<struct<key:bigint,band:int,blocks:int>>, grams binary")
