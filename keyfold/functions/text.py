@@ -22,6 +22,9 @@ def _char_class(chars: str) -> str:
 
 
 WHITESPACE_CLASS = _char_class(UNICODE_WHITESPACE)
+# A run is tried from its first character only and never given back, which keeps
+# the time linear for texts with long runs inside.
+_TRAILING = f"(?<!{WHITESPACE_CLASS}){WHITESPACE_CLASS}++$"
 
 
 def col_of(c: str | Column) -> Column:
@@ -44,13 +47,13 @@ def rstrip_whitespace(c: str | Column) -> Column:
     ``rtrim`` only removes the space character, so tabs, carriage returns and
     no-break spaces would survive it.
     """
-    return F.regexp_replace(col_of(c), WHITESPACE_CLASS + "+$", "")
+    return F.regexp_replace(col_of(c), _TRAILING, "")
 
 
 def strip_whitespace(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(
-        col_of(c), "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", ""
+        col_of(c), "^" + WHITESPACE_CLASS + "+|" + _TRAILING, ""
     )
 
 

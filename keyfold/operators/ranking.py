@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from keyfold.sources.paths import ensure_checkpoint_dir
 
-# Rows per range partition when numbering a global order.
-ROWS_PER_RANGE = 2_000_000
-
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows in ``order`` (which must be total), numbered 1..k.
@@ -58,29 +55,3 @@ def numbered(rows: DataFrame, order: Sequence[Column], pos_col: str = "pos") ->
 def take(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first n rows in ``order``."""
     return rows.orderBy(*order).limit(n)
-
-
-def take_by_key(rows: DataFrame, key: Sequence[str], n: int, max_keys: int = 10_000) -> DataFrame:
-    """The first n rows in ascending ``key`` order, reading wide columns only where needed.
-
-    The first pass reads just the key columns to find the first n keys. The
-    second pass selects those keys with an equality filter that the Parquet
-    reader can use to skip row groups, so other columns (the payload, usually
-    most of the bytes) are read only around the chosen rows. For a larger n
-    the plain ordered limit is used.
-    """
-    key = list(key)
-    order = [F.col(c).asc() for c in key]
-    if n > max_keys:
-        return take(rows, order, n)
-    first = [tuple(r) for r in rows.select(*key).orderBy(*order).limit(n).collect()]
-    if not first:
-        return rows.limit(0)
-    match = None
-    for values in first:
-        term = None
-        for c, v in zip(key, values):
-            t = F.col(c).eqNullSafe(F.lit(v))
-            term = t if term is None else term & t
-        match = term if match is None else match | term
-    return rows.where(match).orderBy(*order).limit(n)

@@ -125,15 +125,20 @@ def frequent_candidates(rows: DataFrame, item: str, support: float) -> DataFrame
     return found.select(F.explode(F.col(f"{item}_freqItems")).alias(item))
 
 
-def counted_candidates(rows: DataFrame, item: str, support: float) -> DataFrame:
+def counted_candidates(rows: DataFrame, item: str, support: float, at_least: int = 0) -> DataFrame:
     """Exact counts of the frequent-item candidates, plus the total row count.
 
     Every row is matched against the candidates (a broadcast of at most
     1/support items) and counted under its item if it is a candidate, else
     under null; the aggregate therefore holds at most 1/support + 1 keys per
-    task. Returns ``item, n, total``.
+    task. With ``at_least``, that many items (or all there are) are counted
+    whatever their share. Returns ``item, n, total``.
     """
-    candidates = frequent_candidates(rows, item, support).withColumn("_candidate", F.lit(True))
+    candidates = frequent_candidates(rows, item, support)
+    if at_least:
+        seen = rows.select(item).where(F.col(item).isNotNull()).distinct().limit(at_least)
+        candidates = candidates.union(seen).distinct()
+    candidates = candidates.withColumn("_candidate", F.lit(True))
     tagged = rows.select(item).join(F.broadcast(candidates), item, "left")
     key = F.when(F.col("_candidate"), F.col(item))
     counts = tagged.groupBy(key.alias(item)).agg(F.count(F.lit(1)).alias("n"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.functions.records import evaluate_once
 from keyfold.session import ship_package
 
 
@@ -49,7 +50,8 @@ def map_rows(rows: DataFrame, line_col: str, fn: Callable, returns: T.StructType
     """Apply a per-row function; returns (accepted rows, rejected rows with a reason)."""
     ship_package(rows.sparkSession)
     names = [f.name for f in returns.fields]
-    applied = rows.select(*keep, line_col, row_function(fn, returns)(F.col(line_col)).alias("_r"))
+    # Filters on the result stay above the call, so the function runs once per row.
+    applied = evaluate_once(rows.select(*keep, line_col, row_function(fn, returns)(F.col(line_col)).alias("_r")))
     ok = applied.where(F.col("_r.error").isNull()).select(*keep, *[F.col("_r")[n].alias(n) for n in names])
     bad = applied.where(F.col("_r.error").isNotNull()).select(
         *keep, line_col, F.col("_r.error").alias("reason")

@@ -92,22 +92,27 @@ def keyed_mean(spark: SparkSession, data_dir: str, quarantine_dir: str | None =
     return sums.select("fare_class", aggregates.ratio("total", "n").alias("mean"), "n")
 
 
+def _fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare class and amount of accepted tickets; reads nothing but the payload."""
+    return extract.tickets(_lines(spark, data_dir, TICKET_FEED).select("line"), [])
+
+
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total amount per fare class."""
-    return aggregates.sum_by(ticket_extract(spark, data_dir), ["fare_class"], "amount", "total")
+    return aggregates.sum_by(_fares(spark, data_dir), ["fare_class"], "amount", "total")
 
 
 def multi_measure_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, count, lowest and highest amount per fare class in one pass."""
     return aggregates.measures_by(
-        ticket_extract(spark, data_dir), ["fare_class"],
+        _fares(spark, data_dir), ["fare_class"],
         {"total": F.sum("amount"), "n": F.count(F.lit(1)), "low": F.min("amount"), "high": F.max("amount")},
     )
 
 
 def argmax_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fare class, the flight with most tickets (ties to the greatest flight text)."""
-    rows = extract.accepted(extract.parse_tickets(_lines(spark, data_dir, TICKET_FEED)), ["fare_class", "flight"])
+    rows = extract.accepted(extract.parse_tickets(_lines(spark, data_dir, TICKET_FEED).select("line")), ["fare_class", "flight"])
     counts = aggregates.count_by(rows, ["fare_class", "flight"])
     return aggregates.argmax_by(counts, ["fare_class"], "flight").select("fare_class", "n", "flight")
 
@@ -127,21 +132,21 @@ def difference_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first n ticket records in partition and offset order, decoded but not parsed."""
-    records = topic_table(spark, data_dir, TICKET_FEED, spread=False)
-    first = ranking.take_by_key(records, ["partition", "offset"], n)
+    records = topic_table(spark, data_dir, TICKET_FEED)
+    first = ranking.take(records, [F.col("partition"), F.col("offset")], n)
     return first.select("partition", "offset", decode_utf8("value").alias("line"))
 
 
 def split_batches(spark: SparkSession, data_dir: str, parts: int = 5, seed: int | None = 7) -> DataFrame:
     """Each ticket record assigned at random to one of ``parts`` chunks (repeatable per seed)."""
-    records = topic_table(spark, data_dir, TICKET_FEED, spread=False).select(*ID)
+    records = topic_table(spark, data_dir, TICKET_FEED).select(*ID)
     return split.random_split(records, ID, parts, seed, "chunk")
 
 
 def topic_read_from_offsets(spark: SparkSession, data_dir: str,
                             start: topic.StartingOffsets = "earliest") -> DataFrame:
     """Ticket records from a starting position: earliest, latest or offsets per partition."""
-    return topic.from_offsets(topic_table(spark, data_dir, TICKET_FEED, spread=False), start)
+    return topic.from_offsets(topic_table(spark, data_dir, TICKET_FEED), start)
 
 
 # --- pickups -------------------------------------------------------------------
@@ -162,7 +167,7 @@ def clock_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per (hour of day, location)."""
-    return jobs.PICKUP_COUNTS.run(topic_table(spark, data_dir, PICKUP_FEED)).select("pickup_hour", "loc", "n")
+    return jobs.PICKUP_COUNTS.run(_lines(spark, data_dir, PICKUP_FEED).select("line")).select("pickup_hour", "loc", "n")
 
 
 def busiest_location_per_hour(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -250,10 +255,11 @@ def approx_top_k_words(spark: SparkSession, data_dir: str, k: int = 3, support:
 
     Candidates come from a bounded-memory summary (at most 1/support items)
     and are then counted exactly, so every returned count is exact and any
-    word above ``support`` of all words is considered.
+    word above ``support`` of all words is considered. Where fewer than k words
+    are that frequent, other words of the text fill the list.
     """
     words = jobs.word_rows(topic_table(spark, data_dir, WORD_FEED))
-    counted = sketches.counted_candidates(words, "word", support)
+    counted = sketches.counted_candidates(words, "word", support, at_least=k)
     top = ranking.top_k(counted, [F.col("n").desc(), F.col("word").asc()], k)
     return top.select(F.col("rank").cast("int"), "word", F.col("n").alias("n_est"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.sources import landing, paths, seed, topic
+from keyfold.sources import landing, seed, topic
 
 WORD_FEED = "word_feed"
 TICKET_FEED = "ticket_feed"
@@ -17,32 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a small table's scan over the session's cores.
-
-    A small table is often one file with one row group, which a single task
-    reads however its bytes are split, so the CPU-bound parsing after it
-    would run on one core. A table with fewer files than half the cores and
-    at most one split's worth of bytes per core is redistributed round-robin
-    (a shuffle of at most that much data). Larger tables already have many
-    splits and are returned unchanged, without a shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) * 2 > cores:
-        return df
-    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b"))
-    size = sum(paths.content_summary(spark, f)[1] for f in files)
-    if size > cores * split_bytes:
-        return df
-    return df.repartition(cores)
-
-
-def topic_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """A stored topic table; ``spread`` widens a single-split scan before CPU-heavy parsing."""
-    records = topic.read_topic_table(spark, table_path(data_dir, name))
-    return widen(records) if spread else records
+def topic_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored topic table."""
+    return topic.read_topic_table(spark, table_path(data_dir, name))
 
 
 # Files a stored-topic stream takes per micro-batch (about 128 GB at 128 MB per file),
@@ -56,7 +33,7 @@ def topic_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return widen(landing.read_landing_table(spark, table_path(data_dir, LANDING_LINES)))
+    return landing.read_landing_table(spark, table_path(data_dir, LANDING_LINES))
 
 
 def fare_seed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.operators import aggregates
-from keyfold.streaming.snapshots import SnapshotWriter, complete_folders
+from keyfold.streaming.snapshots import SnapshotWriter
 
 
 class AlternatingState:
@@ -34,10 +34,10 @@ class AlternatingState:
         self.writer = SnapshotWriter(self.root)
 
     def previous(self, batch_id: int) -> DataFrame:
-        earlier = [f for b, f in complete_folders(self.spark, self.root) if b < batch_id]
-        if not earlier:
+        # Batch ids are consecutive, so the state is in the folder just before.
+        if batch_id == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(earlier[-1])
+        return self.spark.read.schema(self.schema).parquet(self.writer.folder(batch_id - 1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         d = aggregates.ordered_difference(batch, self.keys, self.value, self.order)

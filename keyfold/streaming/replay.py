@@ -31,13 +31,12 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def default_state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stream: the session's shuffle partitions, at most one per core.
+    """State partitions for a new stream: the session's shuffle partitions.
 
-    A stream keeps this number for the life of its checkpoint, and every
-    micro-batch runs one task per state partition however small the batch, so
-    more partitions than cores only adds per-batch overhead.
+    A stream keeps this number for the life of its checkpoint, so it is the
+    user's to choose, not derived from the executors present at the start.
     """
-    return max(1, min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 @contextlib.contextmanager

@@ -50,7 +50,7 @@ def test_offsets_filter_reaches_the_scan(spark, folder):
     from keyfold.plans.tables import TICKET_FEED, topic_table
     from keyfold.sources import topic
 
-    df = topic.from_offsets(topic_table(spark, folder, TICKET_FEED, spread=False), {0: 10, 1: -2, 2: -1})
+    df = topic.from_offsets(topic_table(spark, folder, TICKET_FEED), {0: 10, 1: -2, 2: -1})
     plan = plan_of(df)
     assert "PushedFilters: [Or(" in plan or "PushedFilters: [Or (" in plan, plan
 
@@ -67,23 +67,41 @@ def test_text_scan_does_not_shuffle_lines(spark):
     assert "Exchange hashpartitioning" not in top
 
 
-def test_widen_spreads_only_small_scans(spark):
-    from keyfold.plans.tables import widen
+@pytest.mark.parametrize("query", ["sum_by_key", "multi_measure_by_key", "argmax_by_key", "count_by_composite_key"])
+def test_aggregates_read_only_the_payload(spark, data_root, query):
+    from keyfold.plans import batch
 
-    root = tempfile.mkdtemp(prefix="widen-")
-    spark.range(100).coalesce(1).write.parquet(f"{root}/one")
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(100).repartition(cores * 2).write.parquet(f"{root}/many")
-    small = spark.read.parquet(f"{root}/one")
-    assert widen(small).rdd.getNumPartitions() == cores
-    many_files = spark.read.parquet(f"{root}/many")
-    assert widen(many_files) is many_files
-    # Few files but more bytes than one split per core: left alone.
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    plan = plan_of(getattr(batch, query)(spark, f"{data_root}/sf0.001"))
+    assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_take_returns_any_number_of_rows(spark, data_root):
+    from keyfold.plans import batch
+
+    rows = batch.take_n(spark, f"{data_root}/sf0.01", 2000).collect()
+    places = [(r["partition"], r["offset"]) for r in rows]
+    assert len(places) == 2000 and places == sorted(places)
+
+
+def test_stream_keeps_the_session_partitions(spark):
+    from keyfold.streaming.replay import default_state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        assert widen(small) is small
+        assert default_state_partitions(spark) == 16
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_trailing_white_space_is_removed_in_linear_time(spark):
+    from pyspark.sql import functions as F
+
+    from keyfold.functions.text import rstrip_whitespace
+
+    texts = ["a" + " " * 200_000 + "b \t", "  ", "", "x\u00a0\n", " y"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", rstrip_whitespace(F.col("t")).alias("r"))
+    assert all(r["r"] == r["t"].rstrip() for r in rows.collect())
 
 
 def test_command_line_writes_a_result(spark, folder):
