@@ -17,7 +17,7 @@ from keyfold.llm.near_duplicates import near_duplicates
 from keyfold.llm.packing import pack
 from keyfold.llm.secret_scan import KINDS, secrets_in
 from keyfold.llm.token_counts import LIMIT, token_counts
-from keyfold.llm.toxicity import THRESHOLD, toxicity
+from keyfold.llm.toxicity import THRESHOLD, labelled_texts, toxicity
 from keyfold.llm.toxicity import train as toxicity_model
 
 
@@ -115,8 +115,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learnt from two thirds of the labelled ones."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    model = toxicity_model(labelled)
+    model = toxicity_model(labelled_texts(docs, labels.where(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from keyfold.session import ship_package
+from keyfold.sources.paths import ensure_checkpoint_dir
 
 #: Insults by kind; each list is one voter.
 LEXICONS = {
@@ -164,6 +165,26 @@ def _telling_parts(sample: DataFrame, limit: int) -> list[str]:
     return kept
 
 
+def _shares(rows: DataFrame, toxic_texts: int, clean_texts: int) -> Column:
+    """The share of each label's rows to take, so that about the given numbers are left."""
+    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    return F.when(F.col("toxic"), min(1.0, toxic_texts / max(1, sizes.get(True, 0)))).otherwise(
+        min(1.0, clean_texts / max(1, sizes.get(False, 0))))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   toxic_col: str = "toxic") -> DataFrame:
+    """Texts with their labels, as many as training uses.
+
+    The labels are sampled first, so that they are few enough to be broadcast
+    and no text is shuffled. Rows without id, text or label are left out.
+    """
+    known = labels.select(F.col(id_col).alias("id"), (F.col(toxic_col) == 1).alias("toxic")).dropna()
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000 < _shares(known, TOXIC_TEXTS, CLEAN_TEXTS))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(chosen), "id").select("text", F.col("toxic").cast("int").alias("toxic"))
+
+
 def train(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", *,
           toxic_texts: int = TOXIC_TEXTS, clean_texts: int = CLEAN_TEXTS, patterns: int = PATTERNS) -> ToxicityModel:
     """Fit the model on about ``toxic_texts`` and ``clean_texts`` labelled texts, chosen by a hash.
@@ -174,10 +195,9 @@ def train(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic",
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select((F.col(toxic_col) == 1).alias("toxic"), F.col(text_col).alias("text")).dropna()
-    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    share = F.when(F.col("toxic"), min(1.0, toxic_texts / max(1, sizes.get(True, 0)))).otherwise(
-        min(1.0, clean_texts / max(1, sizes.get(False, 0))))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 < share)
+    share = _shares(rows, toxic_texts, clean_texts)
+    ensure_checkpoint_dir(labelled.sparkSession)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 < share).checkpoint()
     found = _telling_parts(sample, patterns)
     voters = Voters(found)
 
