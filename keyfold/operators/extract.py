@@ -78,9 +78,10 @@ def clock_hours(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_hour_of_day(clocks, "clock", "pickup_hour")
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Store rejected records; overwriting makes a re-run leave one copy."""
-    rejects.write.mode("overwrite").parquet(path)
+def quarantine(rejects: DataFrame, path: str) -> DataFrame:
+    """Store rejected records in a new table at ``path`` and return that table."""
+    rejects.write.parquet(path)
+    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
 
 
 def aggregate_with_quarantine(parsed: DataFrame, keys: list[str], measures: dict, id_columns: list[str],
@@ -99,5 +100,5 @@ def aggregate_with_quarantine(parsed: DataFrame, keys: list[str], measures: dict
     ).agg(*[expr.alias(name) for name, expr in measures.items()])
     ensure_checkpoint_dir(parsed.sparkSession)
     both = grouped.checkpoint(eager=True)
-    write_quarantine(both.where(F.col("_reject").isNotNull()).select("_reject.*"), quarantine_path)
+    quarantine(both.where(F.col("_reject").isNotNull()).select("_reject.*"), quarantine_path)
     return both.where(F.col("_key").isNotNull()).select("_key.*", *measures)

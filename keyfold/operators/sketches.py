@@ -1,116 +1,66 @@
-"""Frequent items and distinct counts with bounded memory.
-
-Frequent items use Misra-Gries summaries. Each task folds its rows, one Arrow
-batch at a time, into at most ``counters`` (item, count) pairs; whenever the
-summary grows past that, the (counters+1)-th largest count is subtracted from
-every entry and non-positive entries are dropped. A summary undercounts an
-item by at most rows/(counters+1) of its task, so summing the task summaries
-per item (a plain distributed aggregate) undercounts by at most
-N/(counters+1) overall, and never overcounts. Only summaries are shuffled.
+"""Frequent items with bounded memory.
+
+A frequency sketch tracks a fixed number of items. Tasks build their own and only
+sketches are shuffled; they can be stored and merged later, as running totals of a
+stream are. An estimated count is never below the true one, and above it by at
+most ``error`` times all rows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyfold.functions.records import evaluate_once
 from keyfold.operators.aggregates import with_single_row
-from keyfold.session import ship_package
 
 
-def counters_for(error: float) -> int:
-    """Counters per summary so that the undercount stays below ``error`` times the total."""
+def tracked_items(error: float) -> int:
+    """How many items a sketch tracks for counts that err by at most ``error`` times all rows.
+
+    The error is 3.5 over the size of the sketch's hash map, which is filled to three quarters.
+    """
     if not 0 < error < 1:
         raise ValueError("error must be in (0, 1)")
-    return int(math.ceil(1.0 / error))
-
-
-def _reduce(summary: pd.Series, counters: int) -> pd.Series:
-    if len(summary) <= counters:
-        return summary
-    cut = summary.nlargest(counters + 1).iloc[-1]
-    summary = summary - cut
-    return summary[summary > 0]
-
-
-def _summaries(item: str, group: Sequence[str], counters: int):
-    """A mapInPandas function: per-task summaries per group, plus row totals per group."""
-    keys = list(group)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[tuple, pd.Series] = {}
-        totals: dict[tuple, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if keys:
-                grouped = pdf.groupby(keys, dropna=False, sort=False)
-                parts = ((k if isinstance(k, tuple) else (k,), g[item]) for k, g in grouped)
-            else:
-                parts = [((), pdf[item])]
-            for k, values in parts:
-                counts = values.value_counts(dropna=True)
-                totals[k] = totals.get(k, 0) + int(len(values))
-                prev = state.get(k)
-                merged = counts if prev is None else prev.add(counts, fill_value=0)
-                state[k] = _reduce(merged, counters)
-        out = []
-        for k, total in totals.items():
-            s = state.get(k, pd.Series(dtype="int64"))
-            frame = pd.DataFrame({item: list(s.index) + [None], "_count": list(s.astype("int64")) + [0],
-                                  "_rows": [0] * len(s) + [total]})
-            for name, value in zip(keys, k):
-                frame[name] = value
-            out.append(frame)
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    return run
-
-
-def frequent_items(rows: DataFrame, item: str, counters: int, group: Sequence[str] = (),
-                   with_totals: bool = True) -> DataFrame:
-    """Estimated counts of the frequent items of ``item`` (per ``group``).
-
-    Returns ``group..., item, n_est, total, max_error`` where ``total`` is the
-    number of rows of the group and ``max_error`` = total/(counters+1) bounds
-    the undercount: true - max_error <= n_est <= true. Items that are not
-    frequent enough may be missing; any item with a true count above
-    ``max_error`` is present. Without ``with_totals`` only ``group..., item,
-    n_est`` are returned.
+    return ceil(3.5 * 0.75 / error)
+
+
+def frequency_sketch(rows: DataFrame, item: str, error: float) -> DataFrame:
+    """One row: the ``sketch`` of all non-null items and their number, ``total``."""
+    return rows.agg(F.expr(f"approx_top_k_accumulate(`{item}`, {tracked_items(error)})").alias("sketch"),
+                    F.count(item).alias("total"))
+
+
+def merge_sketches(sketches: DataFrame, error: float) -> DataFrame:
+    """One row for all rows behind the given sketches, which must have been built for the same ``error``."""
+    return sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked_items(error)})").alias("sketch"),
+                        F.sum("total").alias("total"))
+
+
+def frequent_items(sketch: DataFrame, item: str, share: float, error: float) -> DataFrame:
+    """Items whose estimated count reaches ``share`` of all rows, as ``item, n_est``.
+
+    None that reaches it is missed as long as ``share`` is above ``error``.
+    """
+    if share <= error:
+        raise ValueError("share must be above error")
+    found = sketch.select("total", F.explode(F.expr(f"approx_top_k_estimate(sketch, {tracked_items(error)})")).alias("found"))
+    return found.where(F.col("found")["count"] >= F.lit(share) * F.col("total")).select(
+        F.col("found")["item"].alias(item), F.col("found")["count"].alias("n_est"))
+
+
+def most_frequent_by(rows: DataFrame, group: str, item: str, error: float) -> DataFrame:
+    """Per group one item that is nearly its most frequent, as ``group, item, n_est``.
+
+    Where no item stands out, none is above ``error`` times the group's rows, and
+    any of them will do.
     """
-    ship_package(rows.sparkSession)
-    group = list(group)
-    keyed = rows.select(*group, item)
-    if not group:
-        keyed = keyed.withColumn("_all", F.lit(0))
-    keys = group or ["_all"]
-    in_schema = keyed.schema
-    # Every output column is nullable: the per-task total rows carry a null item.
-    out_schema = T.StructType(
-        [T.StructField(item, in_schema[item].dataType, True), T.StructField("_count", T.LongType()),
-         T.StructField("_rows", T.LongType())]
-        + [T.StructField(g, in_schema[g].dataType, True) for g in keys]
-    )
-    partial = keyed.mapInPandas(_summaries(item, keys, counters), out_schema)
-    merged = partial.groupBy(*keys, item).agg(F.sum("_count").alias("n_est"), F.sum("_rows").alias("_rows"))
-    if not with_totals:
-        items = merged.where(F.col(item).isNotNull() & (F.col("n_est") > 0)).drop("_rows")
-        return items.drop("_all") if not group else items
-    # Both sides below read the same merged summaries; keeping their filters
-    # above this point lets them share one shuffle and one Python pass.
-    merged = evaluate_once(merged)
-    # One total row per group: as many rows as groups, not as items.
-    totals = merged.where(F.col(item).isNull()).groupBy(*keys).agg(F.sum("_rows").alias("total"))
-    items = merged.where(F.col(item).isNotNull() & (F.col("n_est") > 0)).drop("_rows")
-    out = items.join(totals, keys, "inner").withColumn("max_error", F.col("total") / F.lit(counters + 1))
-    return out.drop("_all") if not group else out
+    top = F.expr(f"approx_top_k(`{item}`, 1, {tracked_items(error)})")
+    found = rows.groupBy(group).agg(F.get(top, F.lit(0)).alias("top"), F.min(item).alias("other"))
+    return found.select(group, F.coalesce(F.col("top")["item"], "other").alias(item),
+                        F.coalesce(F.col("top")["count"], F.lit(1)).cast("bigint").alias("n_est"))
 
 
 def frequent_candidates(rows: DataFrame, item: str, support: float) -> DataFrame:

@@ -46,12 +46,20 @@ def row_function(fn: Callable[[Any], tuple | None], returns: T.StructType) -> Ca
 
 
 def map_rows(rows: DataFrame, line_col: str, fn: Callable, returns: T.StructType,
-             keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Apply a per-row function; returns (accepted rows, rejected rows with a reason)."""
+             keep: Sequence[str], store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply a per-row function; returns (accepted rows, rejected rows with a reason).
+
+    Each of the two runs the function when it is used. With ``store``, a new folder,
+    the function runs once, now, and both are read from its stored results.
+    """
     ship_package(rows.sparkSession)
     names = [f.name for f in returns.fields]
     # Filters on the result stay above the call, so the function runs once per row.
     applied = evaluate_once(rows.select(*keep, line_col, row_function(fn, returns)(F.col(line_col)).alias("_r")))
+    if store:
+        applied = applied.withColumn(line_col, F.when(F.col("_r.error").isNotNull(), F.col(line_col)))
+        applied.write.parquet(store)
+        applied = rows.sparkSession.read.schema(applied.schema).parquet(store)
     ok = applied.where(F.col("_r.error").isNull()).select(*keep, *[F.col("_r")[n].alias(n) for n in names])
     bad = applied.where(F.col("_r.error").isNotNull()).select(
         *keep, line_col, F.col("_r.error").alias("reason")
@@ -77,13 +85,14 @@ def flat_map_rows(rows: DataFrame, line_col: str, fn: Callable[[Any], Iterable],
 
 
 def reduce_by_key(rows: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
-                  fn: Callable[[tuple, tuple], tuple], fan_in: int = 64) -> DataFrame:
+                  fn: Callable[[tuple, tuple], tuple], fan_in: int = 64, held_keys: int = 100_000) -> DataFrame:
     """Reduce tuples of ``value_cols`` per key with an associative, commutative ``fn``.
 
     Each task first folds its own rows per key (map-side combine); partial
     results then meet in two rounds: a group of tasks per (key, salt), then
     the key. A hot key therefore never sends more than one row per task to a
-    reducer, and the final round sees at most ``fan_in`` rows per key.
+    reducer, and the final round sees at most ``fan_in`` rows per key. A task
+    that holds ``held_keys`` keys passes its partial results on and starts anew.
     """
     ship_package(rows.sparkSession)
     keys, value_cols = list(keys), list(value_cols)
@@ -100,8 +109,10 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], value_cols: Sequence[str
     def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: pd.DataFrame | None = None
         for pdf in batches:
-            part = fold(pdf) if acc is None else fold(pd.concat([acc, pdf], ignore_index=True))
-            acc = part
+            acc = fold(pdf if acc is None else pd.concat([acc, pdf], ignore_index=True))
+            if len(acc) >= held_keys:
+                yield acc
+                acc = None
         if acc is not None and not acc.empty:
             yield acc
 

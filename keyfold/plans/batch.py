@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from keyfold.functions.text import UNICODE_WHITESPACE, decode_utf8
 from keyfold.operators import aggregates, extract, ranking, sketches, split, user_functions
 from keyfold.plans import jobs
-from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, landing_table, topic_table
+from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, TICKET_TOPIC, WORD_FEED, landing_table, topic_table
 from keyfold.sources import landing, topic
 from keyfold.sources.paths import new_run_dir
 
@@ -73,9 +73,10 @@ def ticket_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.tickets(_lines(spark, data_dir, TICKET_FEED), ID)
 
 
-def ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket records the rule rejects, with the raw line and the failed check."""
-    return extract.ticket_rejects(_lines(spark, data_dir, TICKET_FEED), ID)
+def ticket_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The table of ticket records the rule rejects, written with the raw line and the failed check."""
+    return extract.quarantine(extract.ticket_rejects(_lines(spark, data_dir, TICKET_FEED), ID),
+                              _quarantine_dir(spark, "ticket_quarantine", quarantine_dir))
 
 
 def map_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +145,9 @@ def split_batches(spark: SparkSession, data_dir: str, parts: int = 5, seed: int
 
 
 def topic_read_from_offsets(spark: SparkSession, data_dir: str,
-                            start: topic.StartingOffsets = "earliest") -> DataFrame:
-    """Ticket records from a starting position: earliest, latest or offsets per partition."""
-    return topic.from_offsets(topic_table(spark, data_dir, TICKET_FEED), start)
+                            start: topic.StartingOffsets = "earliest", name: str = TICKET_TOPIC) -> DataFrame:
+    """Records of the named topic from a starting position: earliest, latest or offsets per partition."""
+    return topic.from_offsets(topic.subscribe(topic_table(spark, data_dir, TICKET_FEED), name), start)
 
 
 # --- pickups -------------------------------------------------------------------
@@ -155,9 +156,10 @@ def pickup_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.pickups(_lines(spark, data_dir, PICKUP_FEED), ID)
 
 
-def pickup_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup records the rule rejects, with the raw line and the failed check."""
-    return extract.pickup_rejects(_lines(spark, data_dir, PICKUP_FEED), ID)
+def pickup_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The table of pickup records the rule rejects, written with the raw line and the failed check."""
+    return extract.quarantine(extract.pickup_rejects(_lines(spark, data_dir, PICKUP_FEED), ID),
+                              _quarantine_dir(spark, "pickup_quarantine", quarantine_dir))
 
 
 def clock_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,9 +220,14 @@ def add_slots(a: tuple, b: tuple) -> tuple:
 TICKET_TYPE = T.StructType([T.StructField("fare_class", T.StringType()), T.StructField("amount", T.DoubleType())])
 
 
-def udf_map(spark: SparkSession, data_dir: str, fn=parse_ticket_line) -> DataFrame:
-    """Ticket records parsed by a user function of declared output type."""
-    ok, _ = user_functions.map_rows(_lines(spark, data_dir, TICKET_FEED), "line", fn, TICKET_TYPE, ID)
+def udf_map(spark: SparkSession, data_dir: str, fn=parse_ticket_line, quarantine_dir: str | None = None) -> DataFrame:
+    """Ticket records parsed by a user function of declared output type.
+
+    Lines on which it raises or returns nothing go to a quarantine table.
+    """
+    ok, bad = user_functions.map_rows(_lines(spark, data_dir, TICKET_FEED), "line", fn, TICKET_TYPE, ID,
+                                      store=new_run_dir(spark, "udf_map") + "/parsed")
+    extract.quarantine(bad, _quarantine_dir(spark, "udf_map", quarantine_dir))
     return ok
 
 
@@ -265,25 +272,15 @@ def approx_top_k_words(spark: SparkSession, data_dir: str, k: int = 3, support:
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, phi: float = 0.001, error: float = 0.0002) -> DataFrame:
-    """Words whose share of all words reaches ``phi``.
-
-    Candidates above ``phi - error`` come from a bounded-memory summary and
-    are counted exactly, so the reported set is exactly the words at or above
-    ``phi`` with their true counts (well within the allowed ``error``).
-    """
+    """Words whose share of all words reaches ``phi``, from one sketch; counts within ``error`` of all words."""
     words = jobs.word_rows(topic_table(spark, data_dir, WORD_FEED))
-    counted = sketches.counted_candidates(words, "word", phi - error)
-    keep = F.col("n") >= F.lit(phi) * F.col("total")
-    return counted.where(keep).select("word", F.col("n").alias("n_est"))
+    return sketches.frequent_items(sketches.frequency_sketch(words, "word", error), "word", phi, error)
 
 
 def approx_busiest_location_per_hour(spark: SparkSession, data_dir: str, error: float = 0.005) -> DataFrame:
-    """Per hour a nearly busiest location from per-hour frequent-item summaries."""
-    rows = pickup_extract(spark, data_dir).select("pickup_hour", "loc")
-    est = sketches.frequent_items(rows, "loc", sketches.counters_for(error), ["pickup_hour"], with_totals=False)
-    best = aggregates.argmax_by(est, ["pickup_hour"], "loc", "n_est")
-    return best.select("pickup_hour", "loc", F.col("n_est").cast("bigint")).orderBy("pickup_hour")
-
+    """Per hour a nearly busiest location, from one sketch per hour; within ``error`` of the hour's pickups."""
+    rows = jobs.pickup_rows(_lines(spark, data_dir, PICKUP_FEED).select("line"))
+    return sketches.most_frequent_by(rows, "pickup_hour", "loc", error).orderBy("pickup_hour")
 
 
 # --- the workloads over landed files ---------------------------------------------

@@ -91,8 +91,8 @@ def compare_busiest_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch mean fare per class against the last running-mean snapshot, labelled per class."""
     batch = batch_queries.keyed_mean(spark, data_dir)
-    snaps = streams.stream_running_mean(spark, data_dir)
-    last = snaps.join(snaps.agg(F.max("batch_no").alias("batch_no")), "batch_no", "left_semi")
+    last = streams.replay_snapshots(spark, topic_table(spark, data_dir, TICKET_FEED), jobs.FARE_MEAN,
+                                    "batch_stream_reconcile", quarantine=True, read=read_last_snapshot)
     both = reconcile.side_by_side(batch, last, ["fare_class"], ["mean", "n"])
     return both.select("fare_class", "batch_mean", "stream_mean", "batch_n", "stream_n",
                        reconcile.status(["mean", "n"], ["mean"]).alias("status"))

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keyfold.functions.text import decode_utf8
 from keyfold.operators import aggregates, extract, ranking
@@ -33,6 +34,7 @@ MERGE_RULES = {
     "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
     "min": lambda a, b: F.least(a, b),
     "max": lambda a, b: F.greatest(a, b),
+    "distinct sketch": lambda a, b: F.coalesce(F.hll_union(a, b), a, b),
 }
 
 
@@ -136,7 +138,12 @@ def nonempty_word_rows(records: DataFrame) -> DataFrame:
 
 
 def _lines_of(records: DataFrame) -> DataFrame:
-    return records if "line" in records.columns else topic_lines(records)
+    """Lines of topic records, of scanned text files (text in ``value``), or as given in ``line``."""
+    if "line" in records.columns:
+        return records
+    if records.schema["value"].dataType == StringType():
+        return records.withColumnRenamed("value", "line")
+    return topic_lines(records)
 
 
 def _ids_of(lines: DataFrame) -> list[str]:
@@ -222,7 +229,7 @@ DISTINCT_LG_K = 16
 
 DISTINCT_WORDS = KeyedJob(
     "distinct_words", word_rows, (),
-    (Measure("sketch", lambda: F.hll_sketch_agg("word", DISTINCT_LG_K), "sum"),),
+    (Measure("sketch", lambda: F.hll_sketch_agg("word", DISTINCT_LG_K), "distinct sketch"),),
     finish=distinct_estimate, description="estimated number of distinct words", snapshot_files=1,
 )
 

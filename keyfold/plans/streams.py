@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.operators import extract, sketches
+from keyfold.operators import extract
 from keyfold.plans import jobs
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, fare_seed, topic_stream, topic_table
 from keyfold.sources.paths import new_run_dir
@@ -42,9 +42,11 @@ def _quarantine(job: jobs.KeyedJob, stream: DataFrame, run: str):
 
 def replay_snapshots(spark: SparkSession, records: DataFrame, job: jobs.KeyedJob, name: str,
                      seed: DataFrame | None = None, restart_after=(), quarantine: bool = False,
-                     run_dir: str | None = None) -> DataFrame:
+                     run_dir: str | None = None, read=read_snapshots) -> DataFrame:
     """Replay a topic table in offset-mod-5 chunks; every snapshot, with its batch_no.
 
+    With ``read=read_last_snapshot`` only the last one is read and returned.
+
     Snapshots, checkpoints and the quarantine go under ``run_dir`` (a fresh
     folder in the work area by default).
     """
@@ -55,7 +57,7 @@ def replay_snapshots(spark: SparkSession, records: DataFrame, job: jobs.KeyedJob
         return [main, *(_quarantine(job, stream, run) if quarantine else [])]
 
     run_replay(spark, records, offset_chunks(CHUNKS), CHUNKS, run, plan, restart_after)
-    return read_snapshots(spark, f"{run}/snapshots", _output_schema(job, records, seed))
+    return read(spark, f"{run}/snapshots", _output_schema(job, records, seed))
 
 
 def stream_final(spark: SparkSession, stream: DataFrame, records: DataFrame, job: jobs.KeyedJob,
@@ -115,10 +117,10 @@ def stream_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_frequent_words(spark: SparkSession, data_dir: str, phi: float = 0.001,
                           error: float = 0.0002) -> DataFrame:
     """Words whose share of all words so far reaches ``phi``, after each of five replayed
-    micro-batches, from a running summary of bounded size; counts within ``error``*N."""
+    micro-batches, from a running sketch of bounded size; counts within ``error``*N."""
     records = topic_table(spark, data_dir, WORD_FEED)
     run = new_run_dir(spark, "stream_frequent_words")
-    sink = RunningFrequentItems(spark, f"{run}/out", "word", sketches.counters_for(error / 2), phi)
+    sink = RunningFrequentItems(spark, f"{run}/out", "word", phi, error)
 
     def plan(stream):
         return [jobs.word_rows(stream).writeStream.outputMode("append").foreachBatch(sink)
@@ -242,22 +244,16 @@ def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word count stopped after micro-batch 2 and resumed from its checkpoint; final snapshot."""
     records = topic_table(spark, data_dir, WORD_FEED)
-    snaps = replay_snapshots(spark, records, jobs.WORD_COUNT, "stream_resume", restart_after=(2,))
-    return _last(snaps)
+    return replay_snapshots(spark, records, jobs.WORD_COUNT, "stream_resume", restart_after=(2,),
+                            read=read_last_snapshot)
 
 
 def stream_seeded_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded running fare mean stopped after micro-batch 2 and resumed; final snapshot."""
     records = topic_table(spark, data_dir, TICKET_FEED)
-    snaps = replay_snapshots(spark, records, jobs.FARE_MEAN, "stream_seeded_resume",
-                             seed=fare_seed(spark, data_dir), restart_after=(2,), quarantine=True)
-    return _last(snaps)
-
-
-def _last(snapshots: DataFrame) -> DataFrame:
-    """Rows of the highest batch_no (a one-row aggregate, broadcast by size)."""
-    last = snapshots.agg(F.max("batch_no").alias("batch_no"))
-    return snapshots.join(last, "batch_no", "left_semi").drop("batch_no")
+    return replay_snapshots(spark, records, jobs.FARE_MEAN, "stream_seeded_resume",
+                            seed=fare_seed(spark, data_dir), restart_after=(2,), quarantine=True,
+                            read=read_last_snapshot)
 
 
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,19 +270,18 @@ def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("batch_no").cast("bigint").alias("batch_id"), *cols)
 
 
-def stream_custom_state(spark: SparkSession, data_dir: str, fn=custom_state.running_total) -> DataFrame:
+def stream_custom_state(spark: SparkSession, data_dir: str,
+                        fn: custom_state.StateFunction = custom_state.RUNNING_TOTAL) -> DataFrame:
     """Running (total, n) per fare class kept by a user state function over five replayed micro-batches."""
     records = topic_table(spark, data_dir, TICKET_FEED)
     run = new_run_dir(spark, "stream_custom_state")
-    state_type = T.StructType([T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType())])
 
     def plan(stream):
-        rows = jobs.ticket_rows(stream)
-        updated = custom_state.keyed_state(rows, ["fare_class"], "amount", fn, state_type, (0.0, 0))
+        updated = custom_state.keyed_state(jobs.ticket_rows(stream), ["fare_class"], "amount", fn)
         return [runner.rows_writer(updated, f"{run}/updates", f"{run}/checkpoint", output_mode="update")]
 
     run_replay(spark, records, offset_chunks(CHUNKS), CHUNKS, run, plan)
-    schema = T.StructType([T.StructField("fare_class", T.StringType()), *state_type.fields])
+    schema = T.StructType([T.StructField("fare_class", T.StringType()), *fn.state_type.fields])
     return read_snapshots(spark, f"{run}/updates", schema)
 
 

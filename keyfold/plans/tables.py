@@ -12,6 +12,9 @@ PICKUP_FEED = "pickup_feed"
 LANDING_LINES = "landing_lines"
 FARE_SEED = "fare_seed"
 
+# The topic that the ticket table holds records of.
+TICKET_TOPIC = "fare_tickets"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

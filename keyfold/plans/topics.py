@@ -76,23 +76,17 @@ LANDED_KINDS = ("tickets", "pickups", "notes")
 def publish_file_lines(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = LANDED_KINDS) -> DataFrame:
     """Landed lines as keyless UTF-8 messages, trailing white space removed, one topic per kind.
 
-    Lines under ``landing/<kind>/`` go to topic ``landed_<kind>``. Without a
-    broker each kind's messages are appended, in line order, to a stored
-    topic table in the work area (the layout the stream jobs read), and the
-    number sent per kind is reported beside them. Returns every published
-    key and value.
+    Lines under ``landing/<kind>/`` go to topic ``landed_<kind>``. The messages are
+    written in one pass to a table in the work area, as rows that the Kafka sink
+    takes too, and the number sent per topic is reported beside them. Returns
+    every published key and value.
     """
-    table = landing_table(spark, data_dir)
     run = new_run_dir(spark, "publish_file_lines")
-    report, published = [], None
-    for kind in kinds:
-        lines = landing.under_folder(table, landing.kind_folder(kind))
-        messages = landing.payloads(lines).select("path", "line_no", F.lit(None).cast("binary").alias("key"),
-                                                  "value")
-        name = f"landed_{kind}"
-        sent = topic.append_to_topic_table(messages, f"{run}/{name}", name, ["path", "line_no"])
-        report.append((kind, name, sent))
-        out = topic.read_topic_table(spark, f"{run}/{name}").select("key", "value")
-        published = out if published is None else published.unionByName(out)
-    spark.createDataFrame(report, "kind string, topic string, sent bigint").write.parquet(f"{run}/report")
-    return published
+    names = [f"landed_{kind}" for kind in kinds]
+    lines = landing.payloads(landing_table(spark, data_dir))
+    topic_of = F.coalesce(*[
+        F.when(F.startswith("path", F.lit(landing.kind_folder(kind))), name) for kind, name in zip(kinds, names)])
+    messages = lines.select(F.lit(None).cast("binary").alias("key"), "value", topic_of.alias("topic")).where("topic is not null")
+    sent = topic.store_messages(messages, f"{run}/messages", names)
+    spark.createDataFrame(list(sent.items()), "topic string, sent bigint").write.parquet(f"{run}/report")
+    return spark.read.schema(messages.schema).parquet(f"{run}/messages").select("key", "value")

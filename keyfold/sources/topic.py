@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,32 +95,15 @@ def write_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
     )
 
 
-def append_to_topic_table(messages: DataFrame, path: str, topic: str, order: list[str]) -> int:
-    """Append ``key``/``value`` messages to a stored single-partition topic table.
+def store_messages(messages: DataFrame, path: str, topics: Sequence[str]) -> dict[str, int]:
+    """Write rows with ``key``, ``value`` and ``topic`` to a new table; returns how many each topic got.
 
-    Messages get consecutive offsets after the table's last one, in ``order``
-    (the publishing order), the topic name, partition 0 and the append time
-    as a log-append timestamp, as a broker would assign them. Returns the
-    number of messages appended, observed while writing.
+    The numbers are observed while writing, so the messages are read once.
     """
-    from pyspark.sql import Observation
-
-    from keyfold.operators.ranking import numbered
-
-    spark = messages.sparkSession
-    start = 0
-    if paths.exists(spark, path):
-        last = read_topic_table(spark, path).agg(F.max("offset")).first()[0]
-        start = 0 if last is None else last + 1
-    ranked = numbered(messages, [F.col(c).asc() for c in order], "_pos")
-    records = ranked.select(
-        F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition"), (F.col("_pos") - 1 + F.lit(start)).alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"),
-    )
-    seen = Observation("appended")
-    records.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
-    return int(seen.get["n"])
+    sent = Observation("sent")
+    counts = [F.count_if(F.col("topic") == t).alias(t) for t in topics]
+    messages.select("key", "value", "topic").observe(sent, *counts).write.parquet(path)
+    return {t: int(sent.get[t]) for t in topics}
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
@@ -143,6 +126,11 @@ def read_topic_table_stream(spark: SparkSession, path: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def subscribe(records: DataFrame, topic: str) -> DataFrame:
+    """Records of one topic, by name, of a table that may hold several."""
+    return records.where(F.col("topic") == topic)
+
+
 def from_offsets(records: DataFrame, start: StartingOffsets) -> DataFrame:
     """Records at or after a starting position, as a Kafka reader would return them.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.operators import aggregates
-from keyfold.streaming.snapshots import SnapshotWriter
+from keyfold.streaming.snapshots import SnapshotWriter, last_complete_attempt
 
 
 class AlternatingState:
@@ -37,7 +37,8 @@ class AlternatingState:
         # Batch ids are consecutive, so the state is in the folder just before.
         if batch_id == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.writer.folder(batch_id - 1))
+        return self.spark.read.schema(self.schema).parquet(
+            last_complete_attempt(self.spark, self.writer.folder(batch_id - 1)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         d = aggregates.ordered_difference(batch, self.keys, self.value, self.order)

@@ -1,69 +1,33 @@
 """Running frequent items with bounded state.
 
-The state is a Misra-Gries summary of at most ``counters`` (item, count)
-pairs plus the number of rows seen. Each micro-batch is summarised per task
-(``operators.sketches.frequent_items``), the summaries are added to the
-previous state, and the sum is cut back to ``counters`` entries by
-subtracting the (counters+1)-th largest count from every entry. Every cut
-removes at least counters+1 times its amount from the total, so an item's
-count is never over-estimated and is under-estimated by at most
-rows/(counters+1), however many micro-batches have run.
-
-The previous micro-batch's summary is read from its snapshot folder, so the
-state survives restarts and a retried micro-batch recomputes from the same
-input.
+The state is one frequency sketch, however many different items the stream has
+brought. Each micro-batch's own sketch is merged with the one stored by the batch
+before it, so the state survives restarts, and a retried micro-batch starts from the
+same input.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyfold.operators import sketches
-from keyfold.operators.aggregates import with_single_row
-from keyfold.streaming.snapshots import SnapshotWriter, complete_folders
+from keyfold.streaming.snapshots import SnapshotWriter, last_complete_attempt
 
 
 class RunningFrequentItems:
-    """A ``foreachBatch`` function keeping a bounded summary of ``item`` and the items above ``phi``."""
+    """A ``foreachBatch`` function storing the items whose share of all rows so far reaches ``share``."""
 
-    def __init__(self, spark: SparkSession, root: str, item: str, counters: int, phi: float):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.item = item
-        self.counters = counters
-        self.phi = phi
-        self.state_schema = T.StructType([
-            T.StructField(item, T.StringType()), T.StructField("n_est", T.LongType()),
-            T.StructField("total", T.LongType())])
-        self.state_writer = SnapshotWriter(f"{self.root}/state", partitions=1)
-        self.report_writer = SnapshotWriter(f"{self.root}/frequent", partitions=1)
+    def __init__(self, spark: SparkSession, root: str, item: str, share: float, error: float):
+        self.spark, self.item, self.share, self.error = spark, item, share, error
+        self.state_writer = SnapshotWriter(f"{root}/state")
+        self.report_writer = SnapshotWriter(f"{root}/frequent")
 
-    def previous(self, batch_id: int) -> DataFrame:
-        earlier = [f for b, f in complete_folders(self.spark, f"{self.root}/state") if b < batch_id]
-        if not earlier:
-            return self.spark.createDataFrame([], self.state_schema)
-        return self.spark.read.schema(self.state_schema).parquet(earlier[-1])
+    def state(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(last_complete_attempt(self.spark, self.state_writer.folder(batch_id)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        item = self.item
-        prev = self.previous(batch_id)
-        fresh = sketches.frequent_items(batch, item, self.counters)
-        totals = (prev.select("total").limit(1).unionByName(fresh.select("total").limit(1))
-                  .agg(F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total")))
-        summed = (prev.select(item, "n_est").unionByName(fresh.select(item, "n_est"))
-                  .groupBy(item).agg(F.sum("n_est").alias("n_est")))
-        # The (counters+1)-th largest count (0 with at most ``counters`` entries),
-        # from a per-task top-(counters+1) rather than a sort of everything.
-        top = summed.orderBy(F.col("n_est").desc(), F.col(item)).limit(self.counters + 1)
-        cut = top.agg(F.when(F.count(F.lit(1)) > self.counters, F.min("n_est")).otherwise(F.lit(0)).alias("_cut"))
-        state = with_single_row(summed, cut)
-        state = state.select(item, (F.col("n_est") - F.col("_cut")).alias("n_est")).where(F.col("n_est") > 0)
-        state = with_single_row(state, totals).persist()
-        try:
-            self.state_writer(state, batch_id)
-            threshold = F.lit(self.phi) * F.col("total") - F.col("total") / F.lit(self.counters + 1)
-            self.report_writer(state.where(F.col("n_est") >= threshold).select(item, "n_est"), batch_id)
-        finally:
-            state.unpersist()
+        state = sketches.frequency_sketch(batch, self.item, self.error)
+        if batch_id:
+            state = sketches.merge_sketches(state.unionByName(self.state(batch_id - 1)), self.error)
+        self.state_writer(state, batch_id)
+        self.report_writer(sketches.frequent_items(self.state(batch_id), self.item, self.share, self.error), batch_id)

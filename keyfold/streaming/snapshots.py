@@ -1,10 +1,10 @@
 """Per-micro-batch output folders that are safe under retries.
 
 ``foreachBatch`` runs at least once per batch id: a batch that fails after
-writing part of its output runs again with the same id. Writing each batch to
-its own folder ``batch_no=<id>`` in overwrite mode makes the retry replace the
-partial copy, and the job commit writes ``_SUCCESS`` last, so readers that take
-only folders holding ``_SUCCESS`` never see a partial snapshot.
+writing part of its output runs again with the same id. Each attempt writes to a new
+folder ``batch_no=<id>/attempt=<number>``, and the job commit writes ``_SUCCESS``
+last. Readers take the last attempt that has it, so they never see a partial
+snapshot or two copies, and nothing already stored is ever deleted.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ BATCH_COLUMN = "batch_no"
 
 
 class SnapshotWriter:
-    """A ``foreachBatch`` function writing ``transform(batch)`` to ``root/batch_no=<id>``."""
+    """A ``foreachBatch`` function writing ``transform(batch)`` under ``root/batch_no=<id>``."""
 
     def __init__(self, root: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  partitions: int | None = None):
@@ -36,16 +36,26 @@ class SnapshotWriter:
         out = self.transform(batch) if self.transform else batch
         if self.partitions:
             out = out.coalesce(self.partitions)
-        out.write.mode("overwrite").parquet(self.folder(batch_id))
+        folder = self.folder(batch_id)
+        attempt = len(paths.list_dirs(batch.sparkSession, folder))
+        out.write.parquet(f"{folder}/attempt={attempt:06d}")
+
+
+def last_complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The folder with a micro-batch's rows; None if no attempt was completed."""
+    for attempt in reversed(paths.list_dirs(spark, folder)):
+        if paths.exists(spark, attempt + "/_SUCCESS"):
+            return attempt
+    return None
 
 
 def complete_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of every snapshot folder whose write completed, by batch id."""
+    """(batch id, folder) of every snapshot whose write completed, by batch id."""
     out = []
     for d in paths.list_dirs(spark, root):
         name = d.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith(BATCH_COLUMN + "=") and paths.exists(spark, d + "/_SUCCESS"):
-            out.append((int(name.split("=", 1)[1]), d))
+        if name.startswith(BATCH_COLUMN + "=") and (attempt := last_complete_attempt(spark, d)):
+            out.append((int(name.split("=", 1)[1]), attempt))
     return sorted(out)
 
 

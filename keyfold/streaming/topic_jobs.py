@@ -7,7 +7,11 @@ stored copy of one. ``main`` is the command-line entry point for live topics:
     python -m keyfold.streaming.topic_jobs word-count-per-batch \\
         --brokers host:9092 --topic chat_lines --out /shared/out --checkpoint /shared/ck
 
-It needs Spark's Kafka connector on the classpath (``--packages
+``publish`` sends the lines of text files to a topic instead:
+
+    python -m keyfold.streaming.topic_jobs publish --brokers host:9092 --topic chat_lines --files /shared/notes
+
+Both need Spark's Kafka connector on the classpath (``--packages
 org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version>``).
 """
 
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyfold.plans import jobs
+from keyfold.sources import landing
 from keyfold.sources import seed as seeds
 from keyfold.sources import topic as topics
 from keyfold.streaming import runner
@@ -69,6 +74,11 @@ def follow(writers: Sequence[DataStreamWriter], interval: str = TRIGGER_INTERVAL
                 q.stop()
 
 
+def file_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files in a folder as a keyless message, trailing white space removed."""
+    return landing.payloads(landing.scan_text_files(spark, folder)).select(F.lit(None).cast("binary").alias("key"), "value")
+
+
 def publish(messages: DataFrame, brokers: str, topic: str) -> int:
     """Send rows with ``key`` and ``value`` to a topic and return how many were sent.
 
@@ -85,16 +95,23 @@ def publish(messages: DataFrame, brokers: str, topic: str) -> int:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=["word-count-per-batch", "seeded-fare-mean", "busiest-pickup-location",
-                                        "copy-topic"])
+                                        "copy-topic", "publish"])
     parser.add_argument("--brokers", required=True, help="comma-separated bootstrap servers")
     parser.add_argument("--topic", required=True)
-    parser.add_argument("--out", required=True, help="output folder (snapshots, quarantine or table)")
-    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--out", help="output folder (snapshots, quarantine or table)")
+    parser.add_argument("--checkpoint")
+    parser.add_argument("--files", help="folder of text files whose lines publish sends")
     parser.add_argument("--seed", help="seed table (Parquet) for seeded-fare-mean")
     parser.add_argument("--starting-offsets", default=None, help="earliest or latest")
     args = parser.parse_args(argv)
+    needed = ("files",) if args.job == "publish" else ("out", "checkpoint")
+    if missing := [f"--{name}" for name in needed if not getattr(args, name)]:
+        parser.error(f"{args.job} needs {' and '.join(missing)}")
 
     spark = SparkSession.builder.appName(f"keyfold-{args.job}").getOrCreate()
+    if args.job == "publish":
+        print(publish(file_messages(spark, args.files), args.brokers, args.topic), "messages sent")
+        return
     default_start = "earliest" if args.job in ("word-count-per-batch", "copy-topic") else "latest"
     records = topics.read_kafka(spark, args.brokers, args.topic, args.starting_offsets or default_start)
     if args.job == "word-count-per-batch":

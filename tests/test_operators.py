@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 import oracle
 from keyfold.operators import sketches, user_functions
 from keyfold.plans import batch, sql
+from keyfold.plans.tables import TICKET_FEED, topic_table
 from keyfold.sources import landing
 from keyfold.streaming.alternating import AlternatingState
 from keyfold.streaming.snapshots import SnapshotWriter, complete_folders, read_snapshots
@@ -66,13 +67,24 @@ def test_approx_busiest_location_within_error(spark, folder):
         assert abs(r.n_est - exact[(r.pickup_hour, r.loc)]) <= 0.01 * per_hour[r.pickup_hour]
 
 
-def test_misra_gries_summary_undercounts_within_bound(spark):
-    rows = [("hot",)] * 400 + [(f"w{i}",) for i in range(600)] + [("warm",)] * 100
+def test_sketches_merge_within_their_error(spark):
+    rows = [("hot",)] * 400 + [(f"w{i}",) for i in range(600)] + [("warm",)] * 100 + [(None,)] * 50
     df = spark.createDataFrame(rows, "word string").repartition(5)
-    est = {r.word: (r.n_est, r.max_error) for r in sketches.frequent_items(df, "word", 20).collect()}
-    for word, true in (("hot", 400), ("warm", 100)):
-        n_est, err = est[word]
-        assert true - err <= n_est <= true
+    one = sketches.frequency_sketch(df, "word", 0.02)
+    for times, sketch in ((1, one), (2, sketches.merge_sketches(one.union(one), 0.02))):
+        est = {r.word: r.n_est for r in sketches.frequent_items(sketch, "word", 0.05, 0.02).collect()}
+        assert set(est) == {"hot", "warm"}
+        assert 0 <= est["hot"] - 400 * times <= 22 * times and 0 <= est["warm"] - 100 * times <= 22 * times
+    with pytest.raises(ValueError):
+        sketches.frequent_items(one, "word", 0.01, 0.02)
+
+
+def test_flat_groups_still_have_a_most_frequent_item(spark):
+    df = spark.range(40_000).selectExpr("id % 2 as h", "concat('w', id) as loc").union(
+        spark.range(30_000).selectExpr("2 as h", "if(id % 5 = 0, 'top', concat('w', id)) as loc"))
+    got = {r.h: (r.loc, r.n_est) for r in sketches.most_frequent_by(df, "h", "loc", 0.005).collect()}
+    assert set(got) == {0, 1, 2} and got[0][1] <= 100 and got[1][1] <= 100
+    assert got[2][0] == "top" and 6_000 <= got[2][1] <= 6_150
 
 
 def test_random_split_law(spark, folder):
@@ -108,6 +120,44 @@ def test_row_function_rejects_failures(spark):
     assert sorted((r.id, r.reason.split(":")[0]) for r in bad.collect()) == [(2, "ValueError"), (3, "no result")]
 
 
+def test_user_function_runs_once_per_row_and_rejects_are_stored(spark, folder):
+    calls = spark.sparkContext.accumulator(0)
+
+    def fussy(line):
+        calls.add(1)
+        if "Business" in line:
+            raise ValueError("no business")
+        return batch.parse_ticket_line(line)
+
+    root = tempfile.mkdtemp(prefix="rejects-")
+    ok = batch.udf_map(spark, folder, fussy, f"{root}/quarantine")
+    bad = spark.read.parquet(f"{root}/quarantine")
+    total = batch.ticket_extract(spark, folder)
+    assert ok.count() == total.where("fare_class not like '%Business%'").count()
+    raised = bad.where("reason like 'ValueError%'")
+    assert raised.count() > 0 == raised.where("line not like '%Business%' or line is null").count()
+    lines = topic_table(spark, folder, TICKET_FEED)
+    assert calls.value == lines.where("value is not null").count() and ok.count() + bad.count() == lines.count()
+
+
+@pytest.mark.parametrize("job,rejects,keys", [
+    (batch.keyed_mean, batch.ticket_quarantine, ["topic", "partition", "offset"]),
+    (batch.busiest_location_per_hour, batch.pickup_quarantine, ["topic", "partition", "offset"]),
+    (batch.landed_fare_mean, None, ["path", "line_no"]),
+    (batch.landed_busiest_location_per_hour, None, ["path", "line_no"]),
+])
+def test_rejected_records_are_in_the_quarantine_table(spark, folder, job, rejects, keys):
+    root = tempfile.mkdtemp(prefix="quarantine-")
+    job(spark, folder, f"{root}/job")
+    stored = spark.read.parquet(f"{root}/job")
+    assert stored.columns == [*keys, "line", "reason"] and stored.where("reason is null").count() == 0
+    assert stored.count() == stored.select(*keys).distinct().count() > 0
+    if rejects:
+        rejects(spark, folder, f"{root}/own")
+        own = spark.read.parquet(f"{root}/own")
+        assert own.count() == stored.count() and own.exceptAll(stored).count() == 0
+
+
 def test_snapshot_retry_leaves_one_copy(spark):
     root = tempfile.mkdtemp(prefix="snap-")
     writer = SnapshotWriter(root)

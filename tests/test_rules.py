@@ -10,7 +10,7 @@ from keyfold.functions import records
 from keyfold.functions.text import decode_utf8, encode_utf8, rstrip_whitespace
 from keyfold.operators import aggregates, extract, ranking
 from keyfold.plans import jobs
-from keyfold.sources import topic
+from keyfold.sources import landing, topic
 
 
 def lines_df(spark, lines):
@@ -161,15 +161,34 @@ def test_batch_kafka_read_from_latest_is_empty(spark):
     assert df.count() == 0 and df.schema == topic.TOPIC_SCHEMA
 
 
-def test_append_to_topic_table_continues_offsets(spark):
+def test_stored_messages_are_counted_per_topic(spark):
     import tempfile
 
     path = tempfile.mkdtemp(prefix="topic-") + "/t"
-    msgs = spark.createDataFrame([(2, None, b"b"), (1, None, b"a")], "line_no int, key binary, value binary")
-    assert topic.append_to_topic_table(msgs, path, "t", ["line_no"]) == 2
-    assert topic.append_to_topic_table(msgs.limit(1), path, "t", ["line_no"]) == 1
-    got = sorted((r.offset, bytes(r.value)) for r in topic.read_topic_table(spark, path).collect())
-    assert [o for o, _ in got] == [0, 1, 2] and got[0][1] == b"a" and got[1][1] == b"b"
+    rows = [(None, b"b", "x"), (None, b"a", "x"), (None, b"a", "y")]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string")
+    assert topic.store_messages(messages, path, ["x", "y", "z"]) == {"x": 2, "y": 1, "z": 0}
+    stored = spark.read.parquet(path)
+    assert sorted(bytes(r.value) for r in topic.subscribe(stored, "x").collect()) == [b"a", b"b"]
+
+
+def test_publishing_needs_a_folder_of_files(capsys):
+    from keyfold.streaming import topic_jobs
+
+    with pytest.raises(SystemExit):
+        topic_jobs.main(["publish", "--brokers", "unused:9092", "--topic", "t"])
+    assert "publish needs --files" in capsys.readouterr().err
+
+
+def test_lines_of_files_become_messages_and_word_counts(spark, tmp_path):
+    from keyfold.plans.jobs import WORD_COUNT
+    from keyfold.streaming.topic_jobs import file_messages
+
+    # Lines made up for the test.
+    (tmp_path / "a.txt").write_text("one two \none\n")
+    counts = WORD_COUNT.run(landing.scan_text_files(spark, str(tmp_path)))
+    assert {r.word: r.n for r in counts.collect()} == {"one": 2, "two": 1, "": 1}
+    assert sorted(bytes(r.value) for r in file_messages(spark, str(tmp_path)).collect()) == [b"one", b"one two"]
 
 
 def test_topic_job_command_line_lists_the_jobs(capsys):

@@ -111,3 +111,23 @@ def test_stateless_job_runs_per_micro_batch(spark):
                lambda s: [runner.snapshot_writer(job, s, f"{run}/snap", f"{run}/ck")])
     got = sorted((r.batch_no, r.fare_class) for r in read_snapshots(spark, f"{run}/snap", job.run(lines).schema).collect())
     assert got == [(0, "A"), (0, "B")]
+
+
+def test_state_function_sees_all_new_values_in_one_call(spark):
+    from keyfold.streaming.custom_state import RUNNING_TOTAL, StateFunction, keyed_state
+
+    def subtract(new_values, state):
+        """The new values' own sum less what was there before."""
+        total = n = 0
+        for v in new_values:
+            total, n = total + v, n + 1
+        return total - state[0], n - state[1]
+
+    lines = spark.range(25_003).select(F.lit("A").alias("k"), F.lit(1.0).alias("amount"), F.col("id").alias("offset"))
+    once = StateFunction(subtract, RUNNING_TOTAL.state_type, (0.0, 0))
+    for fn, last in ((once, (24_997.0, 24_997)), (RUNNING_TOTAL, (25_003.0, 25_003))):
+        run = tempfile.mkdtemp(prefix="state-")
+        run_replay(spark, lines, (F.col("offset") >= 3).cast("int"), 2, run, lambda s: [runner.rows_writer(
+            keyed_state(s, ["k"], "amount", fn), f"{run}/out", f"{run}/ck", output_mode="update")])
+        got = read_snapshots(spark, f"{run}/out", spark.createDataFrame([], "k string, total double, n long").schema)
+        assert [(r.total, r.n) for r in got.orderBy("batch_no").collect()] == [(3.0, 3), last]
