@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,12 @@ class TokenIds:
         return self._encode(first) + b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TokenIds:
+    """One encoder per Python worker; later tasks find it with the strings it remembers."""
+    return TokenIds(definition)
+
+
 class _Piece:
     """Part of an example: its ids from ``start`` on. The first ``prompt`` ids of the example bear no loss."""
 
@@ -161,7 +168,7 @@ class Packer:
 
 def _packer(definition, limits: Limits):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = TokenIds(definition.value), Packer(limits)
+        encode, packer = _encoder(definition.value), Packer(limits)
         first_sequence = TaskContext.get().partitionId() << 33
         kind = None
 
