@@ -78,6 +78,15 @@ def test_one_row_of_each_text_stays(docs):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_large_and_small_groups_of_copies(spark):
+    from keyfold.llm.exact_duplicates import exact_duplicates
+
+    rows = spark.range(4_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'same', concat('pair ', id div 2)) as text")
+    sizes = collections.Counter(r["text"] for r in rows.collect())
+    found = {r["doc_id"]: r["group_size"] for r in exact_duplicates(rows).collect()}
+    assert found == {r["doc_id"]: sizes[r["text"]] for r in rows.collect()}
+
+
 def test_benchmark_passages(spark, docs):
     from keyfold.llm.decontamination import contamination
 
