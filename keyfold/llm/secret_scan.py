@@ -33,11 +33,12 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_ESCAPED = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|\\u\{|&#)\S*")
+_RUN = re.compile(r"\S+")
 _ESCAPE = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|\\u\{(?P<braces>[0-9A-Fa-f]{1,6})\}|\\u(?P<u>[0-9A-Fa-f]{4})|\\x(?P<x>[0-9A-Fa-f]{2})"
     r"|&#[xX](?P<hex>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}|(?=[A-Za-z0-9]*[_-])[A-Za-z0-9_-]{16,}={0,2}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}")
+_BASE64_URL = re.compile(r"[A-Za-z0-9_-]{16,}={0,2}")
 _UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 # Compressed layers are read in pieces of this many bytes, which overlap by so many characters.
@@ -141,14 +142,21 @@ def _inflated(data: bytes) -> Iterator[str]:
         return
 
 
+def _base64_runs(text: str) -> Iterator[re.Match]:
+    """Runs in either base64 alphabet; those that are the same in both come once."""
+    yield from _BASE64.finditer(text)
+    if "-" in text or "_" in text:
+        yield from (m for m in _BASE64_URL.finditer(text) if "-" in m[0] or "_" in m[0])
+
+
 def _decoded(layer: _Layer) -> Iterator[_Layer]:
     """Layers one step inside this one."""
     text = layer.text
     if "%" in text or "\\" in text or "&#" in text:
-        for m in _ESCAPED.finditer(text):
+        for m in _RUN.finditer(text):
             if _ESCAPE.search(m[0]):
                 yield _unescape(layer, m.start(), m[0])
-    for m in _BASE64.finditer(text):
+    for m in _base64_runs(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         body = body[:len(body) - (len(body) % 4 == 1)]
         try:

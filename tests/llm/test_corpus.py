@@ -5,6 +5,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 import urllib.parse
 import zlib
 
@@ -161,12 +162,21 @@ def test_hidden_secrets():
         lambda s: "".join(f"\\u{ord(c):04x}" for c in s),
         lambda s: base64.b64encode(s.encode()).decode(),
         lambda s: base64.b64encode(zlib.compress(base64.b64encode(s.encode()))).decode(),
+        lambda s: base64.urlsafe_b64encode(b"some words first ~~>~?>~~ " + s.encode()).decode(),
     ):
         text = "see " + hide(f"token={key}") + " end"
         finds = [f for f in scan(text) if f[1] == 0]
         assert finds and all(4 <= s < e <= len(text) - 4 and n for s, _, e, n in finds)
 
 
+def test_secret_scan_takes_long_texts_without_spaces():
+    from keyfold.llm.secret_scan import scan
+
+    begin = time.monotonic()
+    assert scan("100% " + "ab.cd" * 100_000 + " %zz") == []
+    assert time.monotonic() - begin < 20
+
+
 def test_conversations_read_back(spark):
     from keyfold.llm.chat_format import format_conversations, loss_text, read_turns
 
