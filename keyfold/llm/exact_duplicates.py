@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.bloom import flag
+from keyfold.llm.groups import join_groups
 from keyfold.sources.paths import ensure_checkpoint_dir
 
-# A group is large if it holds more than this fraction (one in so many) of all rows.
-LARGE_GROUPS = 1000
-
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Say for every row which row with the same text stays.
@@ -33,14 +31,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ).checkpoint()
     flagged = flag(keyed, "repeated", keyed.select("hash"), repeated=True)
     candidates = flagged.where("repeated")
-    groups = candidates.groupBy("sha").agg(
-        F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))
-    # Fewer than LARGE_GROUPS groups can be large, so these are broadcast and their rows stay where they are.
-    large = F.col("group_size") * LARGE_GROUPS > keyed.count()
-    in_large = candidates.join(F.broadcast(groups.where(large)), "sha")
-    others = candidates.join(F.broadcast(groups.where(large).select("sha")), "sha", "left_anti")
-    grouped = in_large.unionByName(others.join(groups.where(~large), "sha")).select(
-        "id", F.col("keep.id").alias("keep_id"), "group_size", (F.col("keep.row") == F.col("row")).alias("kept"), "sha")
+    groups = candidates.groupBy("sha").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("size"))
+    grouped = join_groups(candidates, groups, "sha", keyed.count()).select(
+        "id", F.col("keep.id").alias("keep_id"), F.col("size").alias("group_size"),
+        (F.col("keep.row") == F.col("row")).alias("kept"), "sha")
     unique = flagged.where("not repeated").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "sha")
     return unique.unionByName(grouped).select(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.bloom import flag
 from keyfold.llm.components import connected_components
+from keyfold.llm.groups import join_groups
 from keyfold.llm.words import mix, ngram_hashes, word_hashes
 from keyfold.session import ship_package
 from keyfold.sources.paths import ensure_checkpoint_dir
@@ -276,9 +277,14 @@ def near_duplicates(
         .join(components.withColumnRenamed("node", "class"), "class", "left")
         .withColumn("component", F.coalesce("component", "class"))
     )
-    least = groups.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    named = groups.join(least, "component").select(
-        "class", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("id", "class").join(named, "class", "left").select(
-        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.col("class").alias("ngram_class"))
+    components = groups.groupBy("component").agg(F.min("first_id").alias("class_id"), F.count("*").alias("size"))
+    n_rows = signed.count()
+    named = join_groups(groups, components, "component", n_rows).select(
+        "class", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.col("copies").alias("size")).checkpoint()
+    rows = signed.select("id", "class")
+    wordless = rows.where("class is null").select(
+        "id", "class", F.col("id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"))
+    return join_groups(rows, named, "class", n_rows).drop("size").unionByName(wordless).select(
+        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), "n_links",
+        F.col("class").alias("ngram_class"))
