@@ -14,7 +14,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,11 +52,10 @@ class TokenIds:
 
     def __init__(self, definition: str):
         from tiktoken import Encoding
-        from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         spec = json.loads(definition)
-        self.library = Tokenizer.from_str(definition)
+        self.definition = definition
         # The library writes bytes as printable characters: those that are printable
         # as they are, then the others from U+0100 on.
         printable = [b for b in range(256) if chr(b) in ByteLevel.alphabet()]
@@ -68,6 +67,13 @@ class TokenIds:
         self.special = special
         self.words: dict[str, bytes] = {}
 
+    @cached_property
+    def library(self):
+        """Loaded when a text needs it; few do."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition)
+
     def _encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -88,7 +94,7 @@ class TokenIds:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TokenIds:
-    """One encoder per Python worker; later tasks find it with the strings it remembers."""
+    """One encoder per Python worker, for all its tasks."""
     return TokenIds(definition)
 
 
@@ -168,6 +174,8 @@ class Packer:
 
 def _packer(definition, limits: Limits):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused: give back what earlier tasks left unused.
+        pa.default_memory_pool().release_unused()
         encode, packer = _encoder(definition.value), Packer(limits)
         first_sequence = TaskContext.get().partitionId() << 33
         kind = None
@@ -191,6 +199,8 @@ def _packer(definition, limits: Limits):
                 packer.add(_Piece(example.as_py(), before + encode(text.as_py() or "") + _END, 0, len(before) // 4))
                 if len(packer.placed) >= 4096:
                     yield flush()
+        # The worker may go on with other work, which needs the memory.
+        encode.words.clear()
         packer.fill()
         if packer.placed:
             yield flush()
