@@ -1,9 +1,8 @@
 """Licences named in texts, by ordered signature rules.
 
-A text without any of a few stems is passed over at once. In the others the
-words present select the rules that can match, and each of those is a regular
-expression over the text's words. Where finds overlap, one that lies inside
-another is dropped; of finds at the same place the first rule's stays.
+The words present in a text select the rules that can match, and each of those
+is a regular expression over the text's words. Where finds overlap, one that lies
+inside another is dropped; of finds at the same place the first rule's stays.
 """
 
 from __future__ import annotations
@@ -118,11 +117,6 @@ FORMS = (
     (0.7, "(?:{name})"),
 )
 
-# A text is worth a closer look if it has one of these anywhere. Shorter abbreviations
-# are parts of common words, so they only count in texts that have one of these too.
-_STEMS = ("licen", "reserved", "domain", "spdx", "gpl", "cc0", "bsd", "cddl", "eupl", "cecill", "wtfpl", "openrail",
-          "creative", "gfdl", "apache")
-_CC = r"(?i)cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOUND = "array<struct<start:bigint,negative_end:bigint,rule:int,label:string,phrase:boolean,certainty:double>>"
@@ -200,8 +194,6 @@ def licences_in(text: Column) -> Column:
     texts have no words and name none.
     """
     text = F.coalesce(text, F.lit(""))
-    stems = F.array(*map(F.lit, _STEMS))
-    worth = _let(F.lower(text), lambda t: F.exists(stems, lambda s: F.contains(t, s))) | text.rlike(_CC)
     upper = "".join(map(chr, range(65, 91)))
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, upper, upper.lower()), _BREAK, " ")), F.lit(" "))
     kind = "array<struct<rule:int,label:string,keyword:string,pattern:string,phrase:boolean,certainty:double>>"
@@ -209,12 +201,11 @@ def licences_in(text: Column) -> Column:
     keywords = F.array(*map(F.lit, sorted({r["keyword"] for r in rules()})))
 
     def find(words: Column) -> Column:
-        present = F.filter(keywords, lambda k: F.contains(words, F.concat(F.lit(" "), k, F.lit(" "))))
+        present = F.array_intersect(keywords, F.split(words, " "))
         possible = _let(present, lambda p: F.filter(table, lambda r: F.array_contains(p, r["keyword"])))
         return F.flatten(F.transform(possible, lambda r: _places(words, r)))
 
-    found = F.when(worth, _let(words, find)).otherwise(F.array().cast(_FOUND))
-    return _let(found, lambda f: F.struct(
+    return _let(_let(words, find), lambda f: F.struct(
         F.regexp_count(text, F.lit(_WORD)).cast("bigint").alias("n_words"),
         _readable(F.array_sort(F.filter(f, lambda p: p["phrase"]))).alias("phrases"),
         _readable(_unless_inside(f)).alias("licences")))

@@ -208,6 +208,19 @@ def test_licences(spark):
     assert [p["start"] for p in found[6]["phrases"]] == [0, 2]
 
 
+def licence_labels(spark, texts):
+    from keyfold.llm.licenses import licences_in
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1)
+    found = rows.select("i", licences_in(F.col("text"))["licences"]["label"].alias("labels")).collect()
+    return [r["labels"] for r in sorted(found)]
+
+
+def test_licences_named_without_the_word_licence(spark):
+    texts = ["Released under MPL 2.0", "under the EPL 2.0", "fonts under the OFL 1.1", "with the Commons Clause"]
+    assert licence_labels(spark, texts) == [["mpl"], ["epl"], ["ofl"], ["commons-clause"]]
+
+
 def test_held_out_languages_and_toxicity(spark, data_root):
     from keyfold.llm.queries import document_languages, toxic_documents
 
