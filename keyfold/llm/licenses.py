@@ -39,7 +39,11 @@ mit           expat       expat licen[sc]e
 x11           x11         x11 licen[sc]e
 bsd-4-clause  bsd         bsd 4 clause|4 clause bsd|original bsd
 bsd-3-clause  bsd         bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd
-bsd-2-clause  bsd         bsd 2 clause|2 clause bsd|simplified bsd|freebsd licen[sc]e
+bsd-2-clause  bsd         bsd 2 clause|2 clause bsd|simplified bsd
+bsd-3-clause  bsd3        bsd3
+bsd-2-clause  bsd2        bsd2
+apache        apachev2    apachev2
+bsd-2-clause  freebsd     freebsd licen[sc]e
 bsd-0-clause  0bsd        0bsd
 bsd           bsd         bsd(?: style)? licen[sc]e
 isc           isc         isc licen[sc]e
@@ -112,22 +116,113 @@ proprietary   reserved    all rights reserved
 FORMS = (
     (1.0, "(?:is |are |be )?(?:licen[sc]ed|released|distributed|available|published) under (?:the |a |an )?(?:terms of the )?"
           "(?:{name})(?: licen[sc]e)?(?:,? (?:version|v) ?[0-9]+(?: [0-9]+)?| v?[0-9]+(?: [0-9]+)?)?"),
-    (1.0, "spdx licen[sc]e identifier (?:{name})(?: [0-9]+)*(?: only| or later)?"),
     (0.9, "(?:{name})(?: licen[sc]e)?(?: (?:version|v) ?[0-9]+(?: [0-9]+)?| v?[0-9]+(?: [0-9]+)?)"),
     (0.7, "(?:{name})"),
 )
 
+#: Label and SPDX identifier, in words, without the version numbers that may follow. First match first.
+IDENTIFIERS = """
+agpl          agpl
+lgpl          lgpl
+lgpl          lgpllr
+gfdl          gfdl
+gpl           gpl
+apache        apache
+mit           mit
+x11           x11
+bsd-4-clause  bsd 4 clause
+bsd-3-clause  bsd 3 clause
+bsd-2-clause  bsd 2 clause
+bsd-0-clause  0bsd
+bsd           bsd
+isc           isc
+mpl           mpl
+epl           epl
+cddl          cddl
+cpl           cpl
+ipl           ipl
+eupl          eupl
+cecill        cecill
+artistic      artistic
+boost         bsl
+zlib          zlib
+libpng        libpng
+python        python
+python        psf
+ruby          ruby
+php           php
+postgresql    postgresql
+openssl       openssl
+vim           vim
+w3c           w3c
+ofl           ofl
+ncsa          ncsa
+unicode       unicode
+icu           icu
+curl          curl
+json          json
+ms-pl         ms pl
+ms-rl         ms rl
+afl           afl
+osl           osl
+odbl          odbl
+odc-by        odc by
+pddl          pddl
+cdla          cdla
+sspl          sspl
+busl          busl
+elastic       elastic
+wtfpl         wtfpl
+unlicense     unlicense
+cc0           cc0
+cc-by-nc-sa   cc by nc sa
+cc-by-nc-nd   cc by nc nd
+cc-by-nc      cc by nc
+cc-by-nd      cc by nd
+cc-by-sa      cc by sa
+cc-by         cc by
+public-domain cc pddc
+"""
+
+# An identifier stands after the tag, or further on in an expression such as "MIT OR (Apache-2.0 AND ISC)".
+_TAG = "spdx licen[sc]e identifier "
+_VERSION = "(?: [0-9]{1,4})?(?: [0-9]{1,4})?(?: only| or later)?"
+_TERM = ("(?:" + "|".join(line.split(None, 1)[1] for line in IDENTIFIERS.strip().splitlines())
+         + f"){_VERSION}(?: with [0-9a-z ]{{1,40}})? (?:or|and) ")
+# Written out, as what is looked for backwards may not repeat: up to three identifiers before this one.
+_EARLIER = f"{_TAG}{_TERM}(?:{_TERM})?(?:{_TERM})?"
+#: How sure a rule is, word that must be present (None: the identifier's first), and what introduces an identifier.
+INTRODUCED = (
+    (1.0, "spdx", f"(?:{_TAG}{{name}}|{{name}}(?<={_EARLIER}{{name}})){_VERSION}"),
+    (0.9, None, f"(?:is |are |be )?(?:licen[sc]ed|released) under (?:the )?{{name}}{_VERSION}"),
+)
+
+#: Abbreviations that are written together with the version, as in "GPLv3", and their main versions.
+JOINED = {
+    "agpl": "13", "lgpl": "23", "gfdl": "1", "gpl": "123", "mpl": "12", "epl": "12", "cddl": "1", "eupl": "1",
+    "cecill": "12", "ofl": "1", "afl": "123", "osl": "123", "sspl": "1",
+}
+
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOUND = "array<struct<start:bigint,negative_end:bigint,rule:int,label:string,phrase:boolean,certainty:double>>"
 
 
 def rules() -> list[dict]:
-    """All rules in order: the fixed phrases, then each licence name in each form."""
+    """All rules in order: the fixed phrases, SPDX identifiers, joined versions, then each licence name in each form."""
     out = [
         {"label": label, "keyword": phrase.split()[0], "pattern": phrase, "phrase": True, "certainty": 0.7}
         for phrase, label in PHRASES.items()
     ]
+    for certainty, word, form in INTRODUCED:
+        for line in IDENTIFIERS.strip().splitlines():
+            label, name = line.split(None, 1)
+            out.append({"label": label, "keyword": word or name.split()[0],
+                        "pattern": form.replace("{name}", name), "phrase": False, "certainty": certainty})
+    for label, versions in JOINED.items():
+        for word in (f"{label}{v}{n}" for n in versions for v in ("v", "")):
+            out.append({"label": label, "keyword": word, "pattern": f"(?:gnu )?{word}(?: [0-9]+)?", "phrase": False,
+                        "certainty": 0.9})
     for certainty, form in FORMS:
         for line in NAMES.strip().splitlines():
             label, keyword, name = line.split(None, 2)

@@ -221,6 +221,61 @@ def test_licences_named_without_the_word_licence(spark):
     assert licence_labels(spark, texts) == [["mpl"], ["epl"], ["ofl"], ["commons-clause"]]
 
 
+IDENTIFIERS = """
+agpl AGPL-3.0-only|lgpl LGPL-2.1-or-later|lgpl LGPLLR|gfdl GFDL-1.3-only|gpl GPL-2.0+|apache Apache-2.0|mit MIT|mit MIT-0|x11 X11
+bsd-4-clause BSD-4-Clause|bsd-3-clause BSD-3-Clause|bsd-2-clause BSD-2-Clause|bsd-0-clause 0BSD|bsd BSD|isc ISC|mpl MPL-2.0
+epl EPL-2.0|cddl CDDL-1.0|cpl CPL-1.0|ipl IPL-1.0|eupl EUPL-1.2|cecill CECILL-2.1|artistic Artistic-2.0|boost BSL-1.0|zlib Zlib
+libpng libpng-2.0|python Python-2.0|python PSF-2.0|ruby Ruby|php PHP-3.01|postgresql PostgreSQL|openssl OpenSSL|vim Vim|w3c W3C
+ofl OFL-1.1|ncsa NCSA|unicode Unicode-3.0|icu ICU|curl curl|json JSON|ms-pl MS-PL|ms-rl MS-RL|afl AFL-3.0|osl OSL-3.0|odbl ODbL-1.0
+odc-by ODC-By-1.0|pddl PDDL-1.0|cdla CDLA-Permissive-2.0|sspl SSPL-1.0|busl BUSL-1.1|elastic Elastic-2.0|wtfpl WTFPL
+unlicense Unlicense|cc0 CC0-1.0|cc-by-nc-sa CC-BY-NC-SA-4.0|cc-by-nc-nd CC-BY-NC-ND-4.0|cc-by-nc CC-BY-NC-4.0
+cc-by-nd CC-BY-ND-4.0|cc-by-sa CC-BY-SA-4.0|cc-by CC-BY-4.0|public-domain CC-PDDC"""
+NAMES = """
+agpl GNU Affero General Public License|agpl AGPL|lgpl GNU Lesser General Public License|lgpl GNU Library General Public License
+lgpl LGPL|gfdl GNU Free Documentation License|gfdl GFDL|gpl General Public Licence|gpl GNU GPL|apache Apache Software License
+apache Apache 2.0|mit MIT License|mit Expat License|x11 X11 License|bsd-4-clause original BSD|bsd-3-clause 3-clause BSD
+bsd-2-clause Simplified BSD|bsd-3-clause BSD3|bsd-2-clause BSD2|apache Apachev2|bsd-2-clause FreeBSD License|bsd-0-clause 0BSD
+bsd BSD-style license|isc ISC License|mpl Mozilla Public License|mpl MPL|epl Eclipse Public License|epl EPL 2.0
+edl Eclipse Distribution License|cddl Common Development and Distribution License|cddl CDDL|cpl Common Public License
+ipl IBM Public License|eupl European Union Public Licence|eupl EUPL|cecill CeCILL|artistic Artistic License
+boost Boost Software License|zlib zlib/libpng License|libpng libpng License|python Python Software Foundation License
+ruby Ruby License|php PHP License|postgresql PostgreSQL Licence|openssl OpenSSL License|vim Vim License|w3c W3C Software License
+ofl SIL Open Font License|ofl OFL 1.1|ncsa University of Illinois/NCSA Open Source License|unicode Unicode License|icu ICU License
+curl curl license|json JSON License|ms-pl Microsoft Public License|ms-rl Microsoft Reciprocal License|afl Academic Free License
+osl Open Software License|odbl Open Database License|odc-by Open Data Commons Attribution License
+pddl Public Domain Dedication and License|cdla Community Data License Agreement|sspl Server Side Public License
+busl Business Source License|elastic Elastic License|commons-clause Commons Clause|openrail CreativeML OpenRAIL-M
+llama Llama 3.1 Community License|wtfpl WTFPL|unlicense The Unlicense|cc0 CC0|cc0 Creative Commons Zero|cc-by-nc-sa CC BY-NC-SA
+cc-by-nc-nd CC BY-NC-ND|cc-by-nc CC BY-NC|cc-by-nd CC BY-ND|cc-by-sa CC BY-SA|cc-by CC BY
+cc-by-nc-sa Creative Commons Attribution-NonCommercial-ShareAlike|cc-by-nc-nd Creative Commons Attribution-NonCommercial-NoDerivs
+cc-by-nc Creative Commons Attribution-NonCommercial|cc-by-nd Creative Commons Attribution-NoDerivatives
+cc-by-sa Creative Commons Attribution-ShareAlike|cc-by Creative Commons Attribution|creative-commons Creative Commons licenses
+public-domain in the public domain|proprietary All rights reserved"""
+
+
+def test_every_licence_rule_has_an_example(spark):
+    from keyfold.llm import licenses
+
+    def examples(table):
+        return [e.split(" ", 1) for e in table.strip().replace("\n", "|").split("|")]
+
+    cases = [(label, f"{before} {name}.") for before in ("// SPDX-License-Identifier:", "It is licensed under")
+             for label, name in examples(IDENTIFIERS)]
+    cases += [(label, f"see {word}, please") for label, versions in licenses.JOINED.items() for n in versions
+              for word in (f"{label.upper()}v{n}", f"{label}{n}.0")]
+    cases += [(label, f"{name}, please") for label, name in examples(NAMES)]
+    assert len(examples(IDENTIFIERS)) > len(licenses.IDENTIFIERS.split("\n")) - 2
+    assert [label for label, _ in examples(NAMES)] == [line.split()[0] for line in licenses.NAMES.strip().splitlines()]
+    found = licence_labels(spark, [text for _, text in cases])
+    assert [(c, f) for c, f in zip(cases, found) if f != [c[0]]] == []
+
+
+def test_licence_expressions(spark):
+    texts = ["SPDX-License-Identifier: MIT OR (Apache-2.0 AND ISC)", "SPDX-License-Identifier: MIT\nsome prose and python or ruby",
+             "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR Zlib"]
+    assert licence_labels(spark, texts) == [["mit", "apache", "isc"], ["mit"], ["gpl", "zlib"]]
+
+
 def test_held_out_languages_and_toxicity(spark, data_root):
     from keyfold.llm.queries import document_languages, toxic_documents
 
