@@ -14,6 +14,7 @@ import binascii
 import hashlib
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +34,6 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_RUN = re.compile(r"\S+")
 _ESCAPE = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|\\u\{(?P<braces>[0-9A-Fa-f]{1,6})\}|\\u(?P<u>[0-9A-Fa-f]{4})|\\x(?P<x>[0-9A-Fa-f]{2})"
     r"|&#[xX](?P<hex>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});")
@@ -59,6 +59,10 @@ class _Layer:
             return start, end
         return int(self.starts[start]), int(self.ends[end - 1])
 
+    def inner(self, text: str, starts: np.ndarray, ends: np.ndarray) -> _Layer:
+        """A layer whose characters come from these places of this one."""
+        return _Layer(text, starts, ends) if self.starts is None else _Layer(text, self.starts[starts], self.ends[ends - 1])
+
 
 def _finds(text: str) -> Iterator[tuple[int, int, int]]:
     """Secrets in a text: start, place of the kind in KINDS, end."""
@@ -74,17 +78,19 @@ def _finds(text: str) -> Iterator[tuple[int, int, int]]:
         yield m.start(), 2, m.end()
 
 
-def _unescape(layer: _Layer, begin: int, part: str) -> _Layer:
+def _unescape(layer: _Layer) -> _Layer:
     """Decode URL and Unicode escapes, keeping for each character the place it came from."""
+    text = layer.text
     chars: list[str] = []
-    places: list[tuple[int, int]] = []
+    starts, ends = array("q"), array("q")
     at = 0
 
     def plain(upto: int) -> None:
-        chars.extend(part[at:upto])
-        places.extend((i, i + 1) for i in range(at, upto))
+        chars.append(text[at:upto])
+        starts.extend(range(at, upto))
+        ends.extend(range(at + 1, upto + 1))
 
-    for m in _ESCAPE.finditer(part):
+    for m in _ESCAPE.finditer(text):
         plain(m.start())
         at = m.end()
         if m["url"]:
@@ -97,15 +103,16 @@ def _unescape(layer: _Layer, begin: int, part: str) -> _Layer:
             for c in decoded:
                 end = start + 3 * (len(c.encode()) if raw else 1)
                 chars.append(c)
-                places.append((start, end))
+                starts.append(start)
+                ends.append(end)
                 start = end
         else:
             code = int(m["decimal"]) if m["decimal"] else int(m["braces"] or m["u"] or m["x"] or m["hex"], 16)
             chars.append(chr(code) if code < 0x110000 else "�")
-            places.append((m.start(), m.end()))
-    plain(len(part))
-    spans = [layer.span(begin + s, begin + e) for s, e in places]
-    return _Layer("".join(chars), np.array([s for s, _ in spans]), np.array([e for _, e in spans]))
+            starts.append(m.start())
+            ends.append(m.end())
+    plain(len(text))
+    return layer.inner("".join(chars), np.frombuffer(starts, np.int64), np.frombuffer(ends, np.int64))
 
 
 def _readable(text: str) -> bool:
@@ -153,9 +160,8 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
     """Layers one step inside this one."""
     text = layer.text
     if "%" in text or "\\" in text or "&#" in text:
-        for m in _RUN.finditer(text):
-            if _ESCAPE.search(m[0]):
-                yield _unescape(layer, m.start(), m[0])
+        if _ESCAPE.search(text):
+            yield _unescape(layer)
     for m in _base64_runs(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         body = body[:len(body) - (len(body) % 4 == 1)]

@@ -169,6 +169,16 @@ def test_hidden_secrets():
         assert finds and all(4 <= s < e <= len(text) - 4 and n for s, _, e, n in finds)
 
 
+def test_secrets_escaped_on_both_sides_of_a_space():
+    from keyfold.llm.secret_scan import scan
+
+    # Made up for the test.
+    for text in (r"é {\u0022password\u0022: \u0022hunter22x\u0022}", "é {&#34;password&#34;: &#34;hunter22x&#34;}"):
+        assert scan(text) == [(text.index("password"), 0, text.index("22x") + 3, 1)]
+    twice = urllib.parse.quote(r"{\u0022password\u0022: \u0022hunter22x\u0022}", safe=" ")
+    assert scan(twice) == [(twice.index("password"), 0, twice.index("22x") + 3, 2)]
+
+
 def test_secret_scan_takes_long_texts_without_spaces():
     from keyfold.llm.secret_scan import scan
 
