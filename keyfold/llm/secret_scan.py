@@ -13,6 +13,7 @@ import base64
 import binascii
 import hashlib
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -39,11 +40,17 @@ _ESCAPE = re.compile(
     r"|&#[xX](?P<hex>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}")
 _BASE64_URL = re.compile(r"[A-Za-z0-9_-]{16,}={0,2}")
+_ALPHABET = string.ascii_letters + string.digits + "+/"
+_ALPHABET_URL = string.ascii_letters + string.digits + "-_"
+# Fewer characters hold no secret that has a name.
+_PRINTABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
 _UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 # Compressed layers are read in pieces of this many bytes, which overlap by so many characters.
 _PIECE = 1 << 22
 _OVERLAP = 1 << 13
+# Compressed bytes given to zlib at once; it copies what follows the end of a stream.
+_FEED = 1 << 16
 
 
 @dataclass
@@ -119,7 +126,7 @@ def _readable(text: str) -> bool:
     return len(_UNPRINTABLE.findall(text)) * 20 <= len(text)
 
 
-def _inflated(data: bytes) -> Iterator[str]:
+def _inflated(data: bytes | memoryview) -> Iterator[str]:
     """Text of gzip, zlib or Zstandard data in overlapping pieces; nothing if it is none of these."""
     if data[:4] == b"\x28\xb5\x2f\xfd":
         import io
@@ -129,11 +136,17 @@ def _inflated(data: bytes) -> Iterator[str]:
         source = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data))
         read, broken = source.read, zstandard.ZstdError
     elif data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and not (data[0] * 256 + data[1]) % 31:
-        inflater, rest = zlib.decompressobj(47), [data]
+        inflater, at = zlib.decompressobj(47), 0
 
         def read(n: int) -> bytes:
-            out = inflater.decompress(rest[0], n)
-            rest[0] = inflater.unconsumed_tail
+            nonlocal at
+            out, more = b"", True
+            while more and not out and not inflater.eof:
+                piece = inflater.unconsumed_tail
+                if not piece:
+                    piece, at = data[at:at + _FEED], at + _FEED
+                more = len(piece) > 0
+                out = inflater.decompress(piece, n)
             return out
 
         broken = zlib.error
@@ -156,6 +169,55 @@ def _base64_runs(text: str) -> Iterator[re.Match]:
         yield from (m for m in _BASE64_URL.finditer(text) if "-" in m[0] or "_" in m[0])
 
 
+def _wrapped_runs(text: str, alphabet: str) -> Iterator[tuple[int, int]]:
+    """Start and end of runs in a base64 alphabet that go on over line breaks and indentation."""
+    at, start, end, lines = 0, 0, 0, 0
+    for line in text.split("\n"):
+        body = line.rstrip(" \t\r")
+        inside = body.lstrip(" \t")
+        rest = len(inside.lstrip(alphabet))
+        if lines and rest < len(inside):
+            end, lines = at + len(body) - rest, lines + 1
+        if not lines or rest or not inside:
+            if lines > 1:
+                yield start, end
+            start, end = at + len(body.rstrip(alphabet)), at + len(body)
+            lines = int(start < end)
+        at += len(line) + 1
+    if lines > 1:
+        yield start, end
+
+
+def _unwrapped(layer: _Layer, start: int, end: int) -> Iterator[_Layer]:
+    """Text in a base64 run of several lines.
+
+    Words before and after the encoded lines can be part of the run, so it is read
+    from every line on: once for all lines that begin at the same one of four places
+    in a group of characters. Text is taken wherever it is printable.
+    """
+    part = layer.text[start:end]
+    places = np.flatnonzero(np.frombuffer(part.encode(), np.uint8) > 32) + start
+    if len(places) < 16:
+        return
+    body = "".join(part.split()).replace("-", "+").replace("_", "/")
+    lines = np.flatnonzero(np.diff(places, prepend=-2) > 1)
+    for turn in range(4):
+        begins = lines[lines % 4 == turn].tolist()
+        if not begins:
+            continue
+        first = begins[0]
+        size = len(body) - first
+        size -= size % 4 == 1
+        data = base64.b64decode(body[first:first + size] + "=" * (-size % 4))
+        for begin in begins:
+            for inner in _inflated(memoryview(data)[(begin - first) // 4 * 3:]):
+                yield layer.inner(inner, np.full(len(inner), places[begin]), np.full(len(inner), places[-1] + 1))
+        for m in _PRINTABLE.finditer(data):
+            byte = np.arange(m.start(), m.end())
+            last = np.minimum(-(-(byte + 1) * 4 // 3), size) - 1
+            yield layer.inner(m[0].decode(), places[first + byte * 4 // 3], places[first + last] + 1)
+
+
 def _decoded(layer: _Layer) -> Iterator[_Layer]:
     """Layers one step inside this one."""
     text = layer.text
@@ -182,6 +244,13 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
             spans = [layer.span(m.start() + b * 4 // 3, m.start() + min(-(-e * 4 // 3), len(m[0])))
                      for b, e in zip(begins.tolist(), ends.tolist())]
             yield _Layer(inner, np.array([s for s, _ in spans]), np.array([e for _, e in spans]))
+    if "\n" in text:
+        for start, end in _wrapped_runs(text, _ALPHABET):
+            yield from _unwrapped(layer, start, end)
+        if "-" in text or "_" in text:
+            for start, end in _wrapped_runs(text, _ALPHABET_URL):
+                if "-" in text[start:end] or "_" in text[start:end]:
+                    yield from _unwrapped(layer, start, end)
 
 
 def scan(text: str) -> list[tuple[int, int, int, int]]:

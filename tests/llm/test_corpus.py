@@ -179,6 +179,27 @@ def test_secrets_escaped_on_both_sides_of_a_space():
     assert scan(twice) == [(twice.index("password"), 0, twice.index("22x") + 3, 2)]
 
 
+def test_secrets_in_wrapped_base64():
+    from keyfold.llm.secret_scan import scan
+
+    # Made up for the test.
+    filler = " ".join(hashlib.sha256(bytes([i])).hexdigest()[:9] for i in range(60))
+    secret = "password=hunter22xyz"
+    for before in range(40, 60):
+        plain = f"{filler[:before]} {secret} {filler[:50]}".encode()
+        for encode in (base64.b64encode, base64.urlsafe_b64encode):
+            lines = re.findall(".{1,76}", encode(plain).decode())
+            for start, between, end in (("", "\n", ""), ("key:\n  ", "\r\n  ", "\n-----END"), ("see below\n", "\n", "\nthanks to all")):
+                text = start + between.join(lines) + end
+                at = [len(start) + c + c // 76 * (len(between) - 1) for c in ((before + 1) * 4 // 3, (before + 20) * 4 // 3)]
+                finds = [(s, e) for s, kind, e, n in scan(text) if kind == 0 and n == 1]
+                assert any(s <= at[0] + 1 and at[1] <= e <= at[1] + 6 for s, e in finds)
+    packed = base64.encodebytes(zlib.compress(f"{filler} {secret}".encode())).decode()
+    assert packed.count("\n") > 4
+    for start in ("", "see below\n"):
+        assert (len(start), 0, len(start + packed) - 1 - packed.count("="), 1) in scan(start + packed)
+
+
 def test_secret_scan_takes_long_texts_without_spaces():
     from keyfold.llm.secret_scan import scan
 
