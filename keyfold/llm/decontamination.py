@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,23 +107,44 @@ _FOUND = pa.struct([
 ])
 
 
-def _searcher(items: list[tuple[str, bytes]], window: int):
+def _block_tables(block: Broadcast, window: int) -> list[RunsOfLength]:
+    """Tables of one block of items, read from its file; ``value`` would keep every block in memory."""
+    path = getattr(block, "_path", None)
+    return _tables(block.load_from_path(path) if path else block.value, window)
+
+
+def _merged(found: list[dict], more: list[dict]) -> list[dict]:
+    return [
+        {"n_words": a["n_words"], "ranges": a["ranges"] + b["ranges"], "items": sorted({*a["items"], *b["items"]})}
+        for a, b in zip(found, more)
+    ]
+
+
+def _search_batch(batch: pa.Array, tables: list[RunsOfLength]) -> list[dict]:
+    out: list[dict] = []
+    chunk: list[bytes] = []
+    size = 0
+    for text in batch:
+        chunk.append(text.as_py() or b"")
+        size += len(chunk[-1])
+        if size >= _CHUNK:
+            out += _search_chunk(chunk, tables)
+            chunk, size = [], 0
+    return out + _search_chunk(chunk, tables) if chunk else out
+
+
+def _searcher(blocks: list[Broadcast], window: int):
     @F.arrow_udf("n_words bigint, ranges array<struct<start:bigint,end:bigint>>, items array<string>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = _tables(items, window)
+        tables = _block_tables(blocks[0], window) if len(blocks) == 1 else None
         for batch in batches:
-            out: list[dict] = []
-            chunk: list[bytes] = []
-            size = 0
-            for text in batch:
-                chunk.append(text.as_py() or b"")
-                size += len(chunk[-1])
-                if size >= _CHUNK:
-                    out += _search_chunk(chunk, tables)
-                    chunk, size = [], 0
-            if chunk:
-                out += _search_chunk(chunk, tables)
-            yield pa.array(out, _FOUND)
+            if tables is not None:
+                found = _search_batch(batch, tables)
+            else:
+                found = _search_batch(batch, _block_tables(blocks[0], window))
+                for block in blocks[1:]:
+                    found = _merged(found, _search_batch(batch, _block_tables(block, window)))
+            yield pa.array(found, _FOUND)
 
     return search
 
@@ -148,8 +170,9 @@ def contamination(
     found. A null text has no words. A null item id reads as an empty string.
     A column of that name in ``docs`` is replaced.
 
-    Items go to the tasks in blocks of about ``block_chars`` characters. More
-    items mean more blocks, each searched for in turn, not more memory.
+    Items go to the tasks in blocks of about ``block_chars`` characters, each a
+    broadcast that Spark can keep on disk. The driver collects one block at a time
+    and tasks search for one at a time, so more items do not take more memory.
     """
     ship_package(docs.sparkSession)
     texts = items.select(
@@ -157,19 +180,15 @@ def contamination(
         F.encode(F.coalesce(item_text_col, F.lit("")), "UTF-8").alias("text"))
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = total // block_chars + 1
-    found = []
+    blocks = []
     for k in range(n_blocks):
-        block = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == k).collect()
-        found.append(_searcher([(r["id"], bytes(r["text"])) for r in block], window)(F.encode(text_col, "UTF-8")))
-    names = [f"contamination block {k}" for k in range(n_blocks)]
-    searched = docs.withColumns(dict(zip(names, found)))
-    ranges = F.concat(*[F.col(f"`{n}`")["ranges"] for n in names])
+        block = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == k)
+        blocks.append(docs.sparkSession.sparkContext.broadcast([(r["id"], bytes(r["text"])) for r in block.collect()]))
+    searched = docs.withColumn("contamination", _searcher(blocks, window)(F.encode(text_col, "UTF-8")))
+    found = F.col("contamination")
     return searched.withColumn("contamination", F.struct(
-        F.col(f"`{names[0]}`")["n_words"].alias("n_words"),
-        _covered(ranges).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.concat(*[F.col(f"`{n}`")["items"] for n in names]))).alias("items"),
-        ranges.alias("ranges"),
-    )).drop(*names)
+        found["n_words"].alias("n_words"), _covered(found["ranges"]).alias("n_hit"), found["items"].alias("items"),
+        found["ranges"].alias("ranges")))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

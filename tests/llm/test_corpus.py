@@ -114,6 +114,24 @@ def test_benchmark_passages(spark, docs):
         assert sorted((str(r["doc_id"]), r["n_words"], r["n_hit"], r["items"]) for r in got) == sorted(expected)
 
 
+def test_benchmark_items_stay_out_of_the_plan(spark, monkeypatch):
+    from pyspark import cloudpickle
+
+    from keyfold.llm.decontamination import contamination
+
+    sizes, arrow_udf = [], F.arrow_udf
+
+    def measured(kind):
+        return lambda function: sizes.append(len(cloudpickle.dumps(function))) or arrow_udf(kind)(function)
+
+    monkeypatch.setattr(F, "arrow_udf", measured)
+    rows = spark.createDataFrame([(sentence(0, 60),)], "text string")
+    items = spark.createDataFrame([(i, sentence(i * 20, 20)) for i in range(400)], "item_id int, text string")
+    found = contamination(rows, items, block_chars=20_000).first()["contamination"]
+    assert found["items"] == ["0", "1", "2"] and found["n_hit"] == 60
+    assert sum(sizes) < 20_000
+
+
 def test_token_counts_of_every_beginning():
     from keyfold.llm.token_counts import PrefixCounts, _definition
 
