@@ -209,11 +209,11 @@ def with_known_language(docs: DataFrame, text_col: str = "text", language_col: s
     """Drop texts that are in no language: null, empty or without letters.
 
     Languages are learnt from the labelled rows of ``docs`` themselves. If there
-    are none, all rows stay. Columns stay as they are.
+    are none, all texts with letters stay. Columns stay as they are.
     """
     model = train(docs, text_col, language_col)
     if not model.languages:
-        return docs
+        return docs.where(F.col(text_col).rlike(r"[\p{L}\p{M}]"))
     rows = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("row"))
     found = rows.withColumn("found", language_of(docs.sparkSession, F.col("text"), model))
     return found.where(F.col("found")["language"] != UNKNOWN).select("row.*")

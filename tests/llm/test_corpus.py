@@ -338,6 +338,16 @@ def test_held_out_languages_and_toxicity(spark, data_root):
     assert rate[0] <= 0.02 and rate[1] >= 0.5
 
 
+def test_texts_without_letters_go_with_and_without_labels(spark):
+    from keyfold.llm.language import with_known_language
+
+    texts = [(1, "some words"), (2, None), (3, ""), (4, "12 ?!"), (5, "日本"), (6, "é")]
+    for label in (None, "en"):
+        rows = spark.createDataFrame([(i, t, label) for i, t in texts], "doc_id int, text string, lang string")
+        kept = with_known_language(rows)
+        assert kept.columns == rows.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 5, 6]
+
+
 def test_pipeline_keeps_columns_and_stands_empty_tables(spark, docs, data_root):
     import corpus_pipeline
 
