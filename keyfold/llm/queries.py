@@ -16,9 +16,13 @@ from keyfold.llm.licenses import licences_in
 from keyfold.llm.near_duplicates import near_duplicates
 from keyfold.llm.packing import pack
 from keyfold.llm.secret_scan import KINDS, secrets_in
+from keyfold.llm.token_alignment import align_tokens
 from keyfold.llm.token_counts import LIMIT, token_counts
+from keyfold.llm.token_files import read_token_files, write_token_files
 from keyfold.llm.toxicity import THRESHOLD, labelled_texts, toxicity
 from keyfold.llm.toxicity import train as toxicity_model
+from keyfold.llm.whitening import whitened_components
+from keyfold.sources.paths import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,3 +138,22 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
         joined(phrases["label"]).alias("base_labels"),
         joined(F.concat(phrases["label"], licences["label"])).alias("labels"),
         F.coalesce(F.array_max(F.concat(phrases["certainty"], licences["certainty"])), F.lit(0.0)).alias("score"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in token files written for all documents, and their checksum."""
+    path = new_run_dir(spark, "token_files")
+    write_token_files(_table(spark, folder, "documents"), path)
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four largest principal components of every embedding, whitened."""
+    return whitened_components(_table(spark, folder, "embeddings"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary lie over each other in every document."""
+    return align_tokens(_table(spark, folder, "documents"), digest=True).withColumnRenamed("groups", "groups_sha256")
