@@ -13,8 +13,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.records import evaluate_once
-from keyfold.operators.aggregates import with_single_row
+
+# Size (log2) of the sketches of distinct items: a relative error of 0.4% (one standard deviation).
+THETA_LG_K = 16
 
 
 def tracked_items(error: float) -> int:
@@ -63,35 +64,18 @@ def most_frequent_by(rows: DataFrame, group: str, item: str, error: float) -> Da
                         F.coalesce(F.col("top")["count"], F.lit(1)).cast("bigint").alias("n_est"))
 
 
-def frequent_candidates(rows: DataFrame, item: str, support: float) -> DataFrame:
-    """Items that may occur in more than ``support`` of all rows (never misses one).
-
-    Spark's ``freqItems`` keeps at most 1/support counters per task and merges
-    them as a partial aggregate in the JVM; it can report false positives,
-    which the caller removes by counting. The result has one column ``item``
-    and at most 1/support rows.
-    """
-    found = rows.select(item).stat.freqItems([item], support)
-    return found.select(F.explode(F.col(f"{item}_freqItems")).alias(item))
-
-
-def counted_candidates(rows: DataFrame, item: str, support: float, at_least: int = 0) -> DataFrame:
-    """Exact counts of the frequent-item candidates, plus the total row count.
+def most_frequent(rows: DataFrame, item: str, k: int, error: float) -> DataFrame:
+    """k items that are nearly the most frequent, as ``item, n_est``; all there are if fewer.
 
-    Every row is matched against the candidates (a broadcast of at most
-    1/support items) and counted under its item if it is a candidate, else
-    under null; the aggregate therefore holds at most 1/support + 1 keys per
-    task. With ``at_least``, that many items (or all there are) are counted
-    whatever their share. Returns ``item, n, total``.
+    Items that don't stand out, none above ``error`` times all rows, may be missing from
+    the sketch. Any of them will do then: those with the smallest hashes fill the list.
     """
-    candidates = frequent_candidates(rows, item, support)
-    if at_least:
-        seen = rows.select(item).where(F.col(item).isNotNull()).distinct().limit(at_least)
-        candidates = candidates.union(seen).distinct()
-    candidates = candidates.withColumn("_candidate", F.lit(True))
-    tagged = rows.select(item).join(F.broadcast(candidates), item, "left")
-    key = F.when(F.col("_candidate"), F.col(item))
-    counts = tagged.groupBy(key.alias(item)).agg(F.count(F.lit(1)).alias("n"))
-    counts = evaluate_once(counts)
-    total = counts.agg(F.sum("n").alias("total"))
-    return with_single_row(counts.where(F.col(item).isNotNull()), total)
+    sketch = frequency_sketch(rows, item, error)
+    top = F.expr(f"approx_top_k_estimate(sketch, {k})")
+    found = [(f["item"], f["count"]) for f in sketch.select(top.alias("top")).first()["top"] or []]
+    schema = f"{item} {rows.schema[item].dataType.simpleString()}, n_est bigint"
+    known = rows.sparkSession.createDataFrame(found, schema)
+    if len(found) >= k:
+        return known
+    others = rows.select(item).where(F.col(item).isNotNull() & ~F.col(item).isin([f[0] for f in found]))
+    return known.unionByName(others.distinct().orderBy(F.xxhash64(item), item).limit(k - len(found)).withColumn("n_est", F.lit(1).cast("bigint")))

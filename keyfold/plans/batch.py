@@ -11,16 +11,19 @@ knobs a user would change.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.functions.text import UNICODE_WHITESPACE, decode_utf8
-from keyfold.operators import aggregates, extract, ranking, sketches, split, user_functions
+from keyfold.functions.times import utc_day
+from keyfold.operators import aggregates, audit, extract, ranking, sketches, split, user_functions
 from keyfold.plans import jobs
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, TICKET_TOPIC, WORD_FEED, landing_table, topic_table
 from keyfold.sources import landing, topic
+from keyfold.sources.loading import LandedTables
 from keyfold.sources.paths import new_run_dir
 
 ID = topic.RECORD_ID
@@ -192,6 +195,59 @@ def landed_lines(spark: SparkSession, data_dir: str, folder: str = "landing/") -
     return landing.under_folder(landing_table(spark, data_dir), folder)
 
 
+def load_landed_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load landed files that ``store`` does not have yet into its typed tables; every loaded file with its numbers of lines.
+
+    Without ``store`` the tables go to a new folder in the work area.
+    """
+    tables = LandedTables(spark, store or new_run_dir(spark, "load_landed_files"))
+    tables.load(landing_table(spark, data_dir))
+    return tables.files()
+
+
+# --- words by day, and topics as a whole --------------------------------------------
+def daily_words(records: DataFrame) -> DataFrame:
+    """The words of a topic with their UTC day."""
+    lines = records.select(utc_day("timestamp").alias("day"), decode_utf8("value").alias("line"))
+    return extract.tokens(lines, ["day"]).select("day", "word")
+
+
+def trending_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For every day the k words used more often than the day before, by how much.
+
+    Days after one without any words are left out.
+    """
+    counts = aggregates.count_by(daily_words(topic_table(spark, data_dir, WORD_FEED)), ["day", "word"])
+    by_day = Window.partitionBy("word").orderBy("day")
+    before = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("n").over(by_day))
+    grown = counts.withColumn("growth", F.col("n") - F.coalesce(before, F.lit(0))).where("growth > 0")
+    after_words = counts.groupBy(F.date_add("day", 1).alias("day")).agg(F.count("*").alias("words_before"))
+    # Each task ranks its own words first and passes on k a day.
+    ranks = Window.partitionBy("day").orderBy(F.desc("growth"), "word")
+    top = grown.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
+    return top.join(after_words, "day", "left_semi").select("day", "rank", "word", "n", "growth")
+
+
+def returning_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day the estimated number of different words, and of those that the day before had too.
+
+    Each day is one theta sketch, built in the tasks and merged; two of them are intersected.
+    """
+    words = daily_words(topic_table(spark, data_dir, WORD_FEED))
+    days = words.groupBy("day").agg(F.theta_sketch_agg("word", sketches.THETA_LG_K).alias("sketch"))
+    neighbours = Window.orderBy("day")  # one row per day
+    both = days.select("day", "sketch", F.lag("day").over(neighbours).alias("last"), F.lag("sketch").over(neighbours).alias("before"))
+    return both.where(F.col("last") == F.date_sub("day", 1)).select(
+        "day", F.theta_sketch_estimate("sketch").alias("words_est"),
+        F.theta_sketch_estimate(F.theta_intersection("sketch", "before")).alias("returning_est"))
+
+
+def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost, resent and unreadable records of every partition of all topics."""
+    feeds = [topic_table(spark, data_dir, name).select(*ID, "value") for name in (TICKET_FEED, PICKUP_FEED, WORD_FEED)]
+    return audit.partition_audit(reduce(DataFrame.unionByName, feeds))
+
+
 # --- user functions ---------------------------------------------------------------
 _DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -257,18 +313,11 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.DISTINCT_WORDS.run(topic_table(spark, data_dir, WORD_FEED))
 
 
-def approx_top_k_words(spark: SparkSession, data_dir: str, k: int = 3, support: float = 0.001) -> DataFrame:
-    """The k most frequent words among the frequent-item candidates of ``support``.
-
-    Candidates come from a bounded-memory summary (at most 1/support items)
-    and are then counted exactly, so every returned count is exact and any
-    word above ``support`` of all words is considered. Where fewer than k words
-    are that frequent, other words of the text fill the list.
-    """
+def approx_top_k_words(spark: SparkSession, data_dir: str, k: int = 3, error: float = 0.0005) -> DataFrame:
+    """The k most frequent words from one sketch; counts within ``error`` of all words."""
     words = jobs.word_rows(topic_table(spark, data_dir, WORD_FEED))
-    counted = sketches.counted_candidates(words, "word", support, at_least=k)
-    top = ranking.top_k(counted, [F.col("n").desc(), F.col("word").asc()], k)
-    return top.select(F.col("rank").cast("int"), "word", F.col("n").alias("n_est"))
+    top = ranking.top_k(sketches.most_frequent(words, "word", k, error), [F.col("n_est").desc(), F.col("word").asc()], k)
+    return top.select(F.col("rank").cast("int"), "word", "n_est")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, phi: float = 0.001, error: float = 0.0002) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from keyfold.functions.text import decode_utf8
+from keyfold.functions.times import hour_start, utc_hour
 from keyfold.operators import aggregates, extract, ranking
 from keyfold.sources.topic import RECORD_ID
 
@@ -35,6 +36,7 @@ MERGE_RULES = {
     "min": lambda a, b: F.least(a, b),
     "max": lambda a, b: F.greatest(a, b),
     "distinct sketch": lambda a, b: F.coalesce(F.hll_union(a, b), a, b),
+    "quantile sketch": lambda a, b: F.coalesce(F.kll_sketch_merge_double(a, b), a, b),
 }
 
 
@@ -234,6 +236,74 @@ DISTINCT_WORDS = KeyedJob(
 )
 
 
+# --- tickets by time and by rank ---------------------------------------------------
+def timed_lines(records: DataFrame) -> DataFrame:
+    return records.select("timestamp", decode_utf8("value").alias("line"))
+
+
+def hourly_ticket_rows(records: DataFrame) -> DataFrame:
+    rows = extract.tickets(timed_lines(records), ["timestamp"])
+    return rows.select(utc_hour("timestamp").alias("hour"), "fare_class", "amount")
+
+
+# Hours that a window of the moving mean covers.
+WINDOW_HOURS = 24
+
+
+def moving_windows(snapshot: DataFrame) -> DataFrame:
+    """Hourly sums to windows that end at each full hour: every hour is part of the next 24."""
+    ends = snapshot.select(
+        F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + WINDOW_HOURS)).alias("end"), "fare_class", "total", "n")
+    sums = ends.groupBy("end", "fare_class").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    return sums.select(hour_start(F.col("end")).alias("window_end"), "fare_class", aggregates.ratio("total", "n").alias("mean"), "n")
+
+
+MOVING_FARE_MEAN = KeyedJob(
+    "moving_fare_mean", hourly_ticket_rows, ("hour", "fare_class"), (sum_measure("amount", "total"), count_measure("n")),
+    finish=moving_windows, description="mean ticket amount per fare class over the 24 hours before every full hour",
+    rejects=ticket_rejects,
+)
+
+# Items that a level of the quantile sketch keeps: ranks err by less than 0.5% of all values.
+QUANTILE_K = 800
+
+
+def fare_quantile_values(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select(
+        "fare_class", "n", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median"),
+        F.kll_sketch_get_quantile_double("sketch", F.lit(0.95)).alias("p95"))
+
+
+FARE_QUANTILES = KeyedJob(
+    "fare_quantiles", ticket_rows, ("fare_class",),
+    (Measure("sketch", lambda: F.kll_sketch_agg_double("amount", QUANTILE_K), "quantile sketch"), count_measure("n")),
+    finish=fare_quantile_values, description="median and 95th percentile of ticket amounts per fare class, from sketches",
+    rejects=ticket_rejects,
+)
+
+
+# --- spells of pickups -------------------------------------------------------------
+# Neighbours join up to this gap; ten minutes are one microsecond more.
+SPELL_GAP = "599999999 microseconds"
+
+
+def pickup_spell_rows(records: DataFrame) -> DataFrame:
+    rows = extract.pickups(timed_lines(records), ["timestamp"])
+    return rows.select("loc", "timestamp", F.session_window("timestamp", SPELL_GAP).alias("spell"))
+
+
+def spell_bounds(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select("loc", "spell_start", "spell_end", "n")
+
+
+BUSY_SPELLS = KeyedJob(
+    "busy_spells", pickup_spell_rows, ("loc", "spell"),
+    (Measure("spell_start", lambda: F.min("timestamp"), "min"), Measure("spell_end", lambda: F.max("timestamp"), "max"),
+     count_measure("n")),
+    finish=spell_bounds, description="per location, runs of pickups less than ten minutes apart", rejects=pickup_rejects,
+)
+
+
 def top_k_words_job(k: int = 3) -> KeyedJob:
     return KeyedJob(
         f"top_{k}_words", word_rows, ("word",), (count_measure("n"),), finish=top_words(k),

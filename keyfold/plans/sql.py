@@ -262,3 +262,85 @@ WHERE EXISTS (SELECT 1 FROM pickups c
 STREAM_QUARANTINE_COUNTS_SQL = f"""WITH {TICKETS_CTE}
 SELECT CAST("offset" % 5 AS INTEGER) AS batch_no, reason, count(*) AS n
 FROM ticket_parsed WHERE reason IS NOT NULL GROUP BY ALL"""
+
+
+# --- tables and reports that a stream keeps ------------------------------------------
+_TIMED_LINES = """SELECT topic, "partition", "offset", "timestamp", decode(value) AS line FROM {table}"""
+
+CURRENT_TICKETS_SQL = f"""
+WITH {tickets_cte(_TIMED_LINES.format(table="ticket_feed"))}
+SELECT split_part(line, ',', 1) AS ticket_no, flight, fare_class, amount, "timestamp" FROM tickets
+QUALIFY row_number() OVER (
+  PARTITION BY ticket_no ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+MOVING_FARE_MEAN_SQL = f"""
+WITH {tickets_cte(_TIMED_LINES.format(table="ticket_feed"))},
+ends AS (
+  SELECT to_timestamp(3600 * (epoch_us("timestamp") // 3600000000 + k)) AS window_end, fare_class, amount
+  FROM tickets, range(1, 25) AS r(k))
+SELECT window_end, fare_class, sum(amount) / count(*) AS mean, count(*) AS n FROM ends GROUP BY ALL
+"""
+
+BUSY_SPELLS_SQL = f"""
+WITH {pickups_cte(_TIMED_LINES.format(table="pickup_feed"))},
+marked AS (
+  SELECT loc, "timestamp", coalesce("timestamp" - lag("timestamp") OVER w >= INTERVAL 10 MINUTES, true)::INT AS first
+  FROM pickups WINDOW w AS (PARTITION BY loc ORDER BY "timestamp")),
+spells AS (
+  SELECT *, sum(first) OVER (PARTITION BY loc ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS spell FROM marked)
+SELECT loc, min("timestamp") AS spell_start, max("timestamp") AS spell_end, count(*) AS n FROM spells GROUP BY loc, spell
+"""
+
+BACKFILLED_BUSIEST_LOCATION_SQL = f"""
+WITH {pickups_cte("SELECT decode(value) AS line FROM pickup_feed UNION ALL SELECT value FROM landing_lines WHERE starts_with(path, 'landing/pickups/')")},
+counts AS (SELECT pickup_hour, loc, count(*) AS n FROM pickups GROUP BY ALL)
+SELECT pickup_hour, n, loc FROM counts
+QUALIFY row_number() OVER (PARTITION BY pickup_hour ORDER BY n DESC, loc DESC) = 1 ORDER BY pickup_hour
+"""
+
+LOAD_LANDED_FILES_SQL = f"""
+WITH {tickets_cte(LANDED_LINES.format(kind="tickets"))},
+{pickups_cte(LANDED_LINES.format(kind="pickups"))},
+judged AS (
+  SELECT path, reason FROM ticket_parsed UNION ALL SELECT path, reason FROM pickup_parsed
+  UNION ALL SELECT path, NULL FROM landing_lines WHERE starts_with(path, 'landing/notes/'))
+SELECT path, split_part(path, '/', 2) AS kind, count(*) AS lines, count(*) - count(reason) AS loaded, count(reason) AS rejected
+FROM judged GROUP BY path
+"""
+
+_RECORDS = " UNION ALL ".join(f"SELECT * FROM {t}" for t in ("ticket_feed", "pickup_feed", "word_feed"))
+TOPIC_AUDIT_SQL = f"""
+WITH records AS ({_RECORDS}),
+marked AS (
+  SELECT r.*, r.value = before.value AND octet_length(r.value) > 0 AS again FROM records r LEFT JOIN records before
+  ON r.topic = before.topic AND r."partition" = before."partition" AND r."offset" = before."offset" + 1)
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing, count(*) FILTER (value IS NULL) AS null_values,
+       count(*) FILTER (octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (value IS NOT NULL AND try(decode(value)) IS NULL) AS not_utf8, count(*) FILTER (again) AS resent
+FROM marked GROUP BY ALL
+"""
+
+_DAILY_WORDS = """
+words AS (
+  SELECT (DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER)) AS day,
+         unnest(string_split(decode(value), ' ')) AS word FROM word_feed),
+counts AS (SELECT day, word, count(*) AS n FROM words GROUP BY ALL)
+"""
+TRENDING_WORDS_SQL = f"""
+WITH {_DAILY_WORDS},
+grown AS (
+  SELECT c.day, c.word, c.n, c.n - coalesce(b.n, 0) AS growth FROM counts c LEFT JOIN counts b ON b.word = c.word AND b.day = c.day - 1
+  WHERE c.day - 1 IN (SELECT day FROM counts))
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY growth DESC, word) AS rank, word, n, growth FROM grown
+WHERE growth > 0 QUALIFY rank <= 3
+"""
+# The exact numbers that the estimates of returning words are held against.
+RETURNING_WORDS_EXACT_SQL = f"""
+WITH {_DAILY_WORDS}
+SELECT c.day, count(*) AS words, count(b.word) AS returning,
+       count(*) - count(b.word) + (SELECT count(*) FROM counts o WHERE o.day = c.day - 1) AS together
+FROM counts c LEFT JOIN counts b ON b.word = c.word AND b.day = c.day - 1
+WHERE c.day - 1 IN (SELECT day FROM counts) GROUP BY c.day ORDER BY c.day
+"""

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.functions.text import decode_utf8
 from keyfold.operators import extract
 from keyfold.plans import jobs
-from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, fare_seed, topic_stream, topic_table
+from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, fare_seed, landing_table, topic_stream, topic_table
+from keyfold.sources import landing
 from keyfold.sources.paths import new_run_dir
 from keyfold.streaming import custom_state, runner
 from keyfold.streaming.alternating import AlternatingState
+from keyfold.streaming.current import CurrentTable
 from keyfold.streaming.frequent import RunningFrequentItems
 from keyfold.streaming.replay import offset_chunks, run_available, run_replay
 from keyfold.streaming.snapshots import read_last_snapshot, read_snapshots
@@ -138,6 +141,95 @@ def stream_seeded_mean(spark: SparkSession, data_dir: str) -> DataFrame:
                         seed=fare_seed(spark, data_dir), quarantine=True)
 
 
+def moving_fare_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per class over the 24 hours before every full hour; the last snapshot.
+
+    The running state holds one sum per hour and class. Windows are put together from
+    these sums in every snapshot, so a late record corrects all windows it belongs to.
+    """
+    return stream_final(spark, topic_stream(spark, data_dir, TICKET_FEED), topic_table(spark, data_dir, TICKET_FEED),
+                        jobs.MOVING_FARE_MEAN, "moving_fare_mean", quarantine=True)
+
+
+def fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th-percentile fare per class from one running sketch per class; the last snapshot."""
+    return stream_final(spark, topic_stream(spark, data_dir, TICKET_FEED), topic_table(spark, data_dir, TICKET_FEED),
+                        jobs.FARE_QUANTILES, "fare_quantiles", quarantine=True)
+
+
+def busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's spells of pickups less than ten minutes apart; a late pickup may join two of them."""
+    return stream_final(spark, topic_stream(spark, data_dir, PICKUP_FEED), topic_table(spark, data_dir, PICKUP_FEED),
+                        jobs.BUSY_SPELLS, "busy_spells", quarantine=True)
+
+
+def landed_pickup_counts(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
+    """Pickups per hour and location of landed files, stored under ``run`` to start a stream from.
+
+    ``lines`` has path, line_no and line. Rejected lines go to a quarantine table beside the counts.
+    """
+    counts = extract.aggregate_with_quarantine(
+        extract.parse_pickups(lines), ["pickup_hour", "loc"], {"n": F.count(F.lit(1))}, ["path", "line_no"],
+        f"{run}/landed-quarantine")
+    counts.write.parquet(f"{run}/landed-counts")
+    return spark.read.schema(counts.schema).parquet(f"{run}/landed-counts")
+
+
+def backfilled_busiest_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest location per hour over landed history and the pickup topic after it; the last snapshot.
+
+    History is counted once, before the stream starts. Its counts are added to every
+    snapshot and never enter the stream's own state, so no restart counts them again.
+    """
+    run = new_run_dir(spark, "backfilled_busiest_location")
+    history = landing.under_folder(landing_table(spark, data_dir), landing.kind_folder("pickups"))
+    start = landed_pickup_counts(spark, history.withColumnRenamed("value", "line"), run)
+    out = stream_final(spark, topic_stream(spark, data_dir, PICKUP_FEED), topic_table(spark, data_dir, PICKUP_FEED),
+                       jobs.BUSIEST_LOCATION, "backfilled_busiest_location", seed=start, quarantine=True, run_dir=run)
+    return out.orderBy("pickup_hour")
+
+
+# --- tables kept by a stream -------------------------------------------------------
+TICKET_VERSION = ["timestamp", "topic", "partition", "offset"]
+
+
+def ticket_versions(records: DataFrame) -> DataFrame:
+    """Accepted tickets with their number and what orders the records of one ticket."""
+    lines = records.select(*TICKET_VERSION, decode_utf8("value").alias("line"))
+    numbered = lines.withColumn("ticket_no", F.substring_index("line", ",", 1))
+    return extract.accepted(extract.parse_tickets(numbered), ["ticket_no", "flight", "fare_class", "amount", *TICKET_VERSION])
+
+
+def current_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of the newest record of every ticket number, updated with each micro-batch of the ticket topic."""
+    run = new_run_dir(spark, "current_tickets")
+    stream = topic_stream(spark, data_dir, TICKET_FEED)
+    rows = ticket_versions(stream)
+    table = CurrentTable(f"{run}/tickets", rows.schema, ["ticket_no"], TICKET_VERSION)
+    keep = rows.writeStream.foreachBatch(table).option("checkpointLocation", f"{run}/checkpoint")
+    rejects = runner.quarantine_writer(jobs.ticket_rejects(stream), f"{run}/quarantine", f"{run}/checkpoint-quarantine")
+    run_available(spark, [keep, rejects])
+    return table.read(spark).select("ticket_no", "flight", "fare_class", "amount", "timestamp")
+
+
+def first_of_each_line(records: DataFrame) -> DataFrame:
+    """A topic's records without those whose value an earlier one had; null values are left out.
+
+    On a stream the state keeps a digest of every value, as a line may be sent again
+    however late.
+    """
+    kept = records.where("value is not null").withColumn("_digest", F.unhex(F.sha2("value", 256)))
+    return kept.dropDuplicates(["_digest"]).drop("_digest")
+
+
+def tickets_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket topic with every line once, appended to a table that other jobs can follow."""
+    run = new_run_dir(spark, "tickets_without_resends")
+    once = first_of_each_line(topic_stream(spark, data_dir, TICKET_FEED))
+    run_available(spark, [runner.table_writer(once, f"{run}/table", f"{run}/checkpoint")])
+    return spark.read.schema(once.schema).parquet(f"{run}/table")
+
+
 # --- replays: five chunks, chunk = offset mod 5 ------------------------------------
 def stream_word_count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts after each of five replayed micro-batches."""

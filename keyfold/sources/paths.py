@@ -73,7 +73,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a folder written by this library into place (atomic on HDFS and local disks)."""
+    """Move a file or folder written by this library into place (atomic on HDFS and local disks)."""
     s, fs = _fs(spark, src)
     d, _ = _fs(spark, dst)
     fs.mkdirs(d.getParent())
@@ -81,6 +81,32 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote since it started; never one that it was given or found."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears at ``path`` only when it is complete."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    p, fs = _fs(spark, unfinished)
+    out = fs.create(p)
+    out.write(bytearray(text.encode()))
+    out.close()
+    rename(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    p, fs = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 def work_area(spark: SparkSession) -> str:
     """The shared folder for checkpoints, replay input and snapshots.
 

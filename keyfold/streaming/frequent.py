@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.operators import sketches
-from keyfold.streaming.snapshots import SnapshotWriter, last_complete_attempt
+from keyfold.streaming.snapshots import SnapshotWriter
 
 
 class RunningFrequentItems:
@@ -23,7 +23,7 @@ class RunningFrequentItems:
         self.report_writer = SnapshotWriter(f"{root}/frequent")
 
     def state(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(last_complete_attempt(self.spark, self.state_writer.folder(batch_id)))
+        return self.spark.read.parquet(self.state_writer.folder(batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         state = sketches.frequency_sketch(batch, self.item, self.error)

@@ -1,14 +1,16 @@
 """Per-micro-batch output folders that are safe under retries.
 
 ``foreachBatch`` runs at least once per batch id: a batch that fails after
-writing part of its output runs again with the same id. Each attempt writes to a new
-folder ``batch_no=<id>/attempt=<number>``, and the job commit writes ``_SUCCESS``
-last. Readers take the last attempt that has it, so they never see a partial
-snapshot or two copies, and nothing already stored is ever deleted.
+writing part of its output runs again with the same id. Each attempt is written
+aside and moved to ``batch_no=<id>`` when it is complete, so that folder holds one
+whole snapshot or does not exist, for any reader. A batch that runs again after that
+replaces what this writer wrote. After a restart it finds the folder of the process
+before; its rows are the same, and it is left as it is.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,42 +23,48 @@ BATCH_COLUMN = "batch_no"
 
 
 class SnapshotWriter:
-    """A ``foreachBatch`` function writing ``transform(batch)`` under ``root/batch_no=<id>``."""
+    """A ``foreachBatch`` function writing ``transform(batch)`` to ``root/batch_no=<id>``.
+
+    ``root`` belongs to one checkpoint: a stream that starts anew needs a new folder.
+    """
 
     def __init__(self, root: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  partitions: int | None = None):
         self.root = root.rstrip("/")
         self.transform = transform
         self.partitions = partitions
+        self.made: set[str] = set()
 
     def folder(self, batch_id: int) -> str:
         return f"{self.root}/{BATCH_COLUMN}={int(batch_id)}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, self.folder(batch_id)
+        if folder not in self.made and paths.exists(spark, folder):
+            # Only the last micro-batch can run again.
+            if paths.exists(spark, self.folder(batch_id + 1)) or not _complete(spark, folder):
+                raise FileExistsError(f"{folder} was not written by this stream; give a new stream a new folder")
+            return
         out = self.transform(batch) if self.transform else batch
         if self.partitions:
             out = out.coalesce(self.partitions)
-        folder = self.folder(batch_id)
-        attempt = len(paths.list_dirs(batch.sparkSession, folder))
-        out.write.parquet(f"{folder}/attempt={attempt:06d}")
+        attempt = f"{self.root}/_attempts/{int(batch_id)}-{uuid.uuid4().hex}"
+        out.write.parquet(attempt)
+        if folder in self.made:
+            paths.remove_own(spark, folder)
+        paths.rename(spark, attempt, folder)
+        self.made.add(folder)
 
 
-def last_complete_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The folder with a micro-batch's rows; None if no attempt was completed."""
-    for attempt in reversed(paths.list_dirs(spark, folder)):
-        if paths.exists(spark, attempt + "/_SUCCESS"):
-            return attempt
-    return None
+def _complete(spark: SparkSession, folder: str) -> bool:
+    return paths.exists(spark, f"{folder}/_SUCCESS")
 
 
 def complete_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of every snapshot whose write completed, by batch id."""
-    out = []
-    for d in paths.list_dirs(spark, root):
-        name = d.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith(BATCH_COLUMN + "=") and (attempt := last_complete_attempt(spark, d)):
-            out.append((int(name.split("=", 1)[1]), attempt))
-    return sorted(out)
+    """(batch id, folder) of every snapshot, by batch id."""
+    named = [(d.rstrip("/").rsplit("/", 1)[-1], d) for d in paths.list_dirs(spark, root)]
+    return sorted((int(name.split("=", 1)[1]), d) for name, d in named
+                  if name.startswith(BATCH_COLUMN + "=") and _complete(spark, d))
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -164,10 +164,15 @@ def test_snapshot_retry_leaves_one_copy(spark):
     first = spark.createDataFrame([("a", 1)], "k string, n int")
     writer(first, 0)
     writer(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int"), 0)
+    # Any reader finds one copy, also after a restart.
+    SnapshotWriter(root)(first, 0)
+    assert spark.read.parquet(f"{root}/batch_no=0").count() == 2
     os.makedirs(os.path.join(root, "batch_no=1"))
     assert [b for b, _ in complete_folders(spark, "file://" + root)] == [0]
     got = read_snapshots(spark, root, first.schema).collect()
     assert sorted((r.batch_no, r.k, r.n) for r in got) == [(0, "a", 1), (0, "b", 2)]
+    with pytest.raises(FileExistsError):
+        SnapshotWriter(root)(first, 1)
 
 
 def test_alternating_state_flips_idle_keys(spark):
