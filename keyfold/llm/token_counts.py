@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -31,6 +32,8 @@ _REMEMBERED = 400_000
 _LONG = 48
 # Characters that no normalisation changes but for their case, one by one.
 _PLAIN = re.compile("[!-~¡-¬®-įı-ňŊ-ž]+")
+# A character with all that may join it: marks, and vowels and final consonants of Korean syllables.
+_JOINED = regex.compile("(?s).[\\p{M}\u1160-\u11ff]*")
 
 
 class PrefixCounts:
@@ -62,6 +65,7 @@ class PrefixCounts:
         self.pieces: dict[str, int] = {}
         self.begins: dict[str, tuple[str, int]] = {}
         self.fits = lru_cache(maxsize=500_000)(self._fits)
+        self.normal_length = lru_cache(maxsize=100_000)(lambda c: len(self.library.normalizer.normalize_str(c)))
 
     def _fits(self, left: str, right: str) -> bool:
         """Whether two tokens stay apart when their text is encoded together."""
@@ -84,11 +88,11 @@ class PrefixCounts:
                 return token
         raise ValueError(f"no token of the vocabulary ends {word[:upto]!r}")
 
-    def word(self, word: str, every: bool = False) -> list[int]:
-        """Counts of the beginnings of a word given in the vocabulary's symbols; by default only the whole."""
-        last, counts, closed = [""], [0], []
+    def word(self, word: str, ends: Iterable[int] = ()) -> list[int]:
+        """Counts of the beginnings of a word, given in the vocabulary's symbols, that end at ``ends``; else of the whole."""
+        last, counts, closed, ends = [""], [0], [], set(ends) or {len(word)}
         for upto in range(1, len(word) + 1):
-            if every or upto == len(word):
+            if upto in ends:
                 token = self._last(word, upto, self.end, last)
                 closed.append(counts[upto + len(self.end) - len(token)] + 1)
             if upto < len(word):
@@ -165,15 +169,75 @@ class PrefixCounts:
 
     def _within(self, chunk: str) -> list[int]:
         """Tokens of each beginning of a string without spaces, from one character on."""
-        if _PLAIN.fullmatch(chunk) and "'" not in chunk and "<|" not in chunk:
-            out, before = [], 0
-            for word in self.words.findall(chunk.lower()):
-                counts = self.word("".join(map(self.symbols.__getitem__, word)), every=True)
-                ends = accumulate(len(self.symbols[c]) for c in word)
-                out += [before + counts[e - 1] for e in ends]
-                before = out[-1]
-            return out
-        return [self.chunk(chunk[:i]) for i in range(1, len(chunk) + 1)]
+        out: list[int] = []
+        done = at = 0
+        for special in self.special.finditer(chunk):
+            # Until its last character is there, a special token is ordinary text.
+            counts = self._ordinary(chunk[at:special.end() - 1])
+            out += [done + n for n in counts]
+            done += 1 + (counts[special.start() - at - 1] if special.start() > at else 0)
+            out.append(done)
+            at = special.end()
+        return out + [done + n for n in self._ordinary(chunk[at:])]
+
+    def _ordinary(self, text: str) -> list[int]:
+        """Tokens of each beginning of a text without special tokens.
+
+        Beginnings of a normalised text are normalised, so one pass over its words
+        counts them all. Only those that end inside characters that normalisation
+        joins are encoded on their own, from the start of their word.
+        """
+        normalize = self.library.normalizer.normalize_str
+        units = [text] if unicodedata.is_normalized("NFC", text) else _JOINED.findall(text)
+        # Where each beginning ends in the normal text; None inside joined characters.
+        ends: list[int | None] = []
+        size = 0
+        for unit in units:
+            if unicodedata.is_normalized("NFC", unit):
+                for char in unit:
+                    size += self.normal_length(char)
+                    ends.append(size)
+            else:
+                ends += [None] * (len(unit) - 1)
+                size += len(normalize(unit))
+                ends.append(size)
+        normal = normalize(text)
+        if size != len(normal):
+            return [self.chunk(text[:i]) for i in range(1, len(text) + 1)]
+        counts, starts = self._normal_counts(normal)
+        out = []
+        for i, end in enumerate(ends, 1):
+            if end is None:
+                whole = i - 1
+                while whole and ends[whole - 1] is None:
+                    whole -= 1
+                # The word may go on from before the joined characters.
+                known = ends[whole - 1] if whole else 0
+                start = starts[known]
+                if start and normal[start - 1] == "'":
+                    start = starts[start]  # both may be one contraction
+                out.append(counts[start] + self.chunk(normal[start:known] + text[whole:i]))
+            else:
+                out.append(counts[end])
+        return out
+
+    def _normal_counts(self, normal: str) -> tuple[list[int], list[int]]:
+        """Tokens of each beginning of a normalised text, from none on, and where the last word of each starts."""
+        counts, starts = [0], [0]
+        for symbols, (begin, end) in self.library.pre_tokenizer.pre_tokenize_str(normal):
+            counts += [counts[-1]] * (begin + 1 - len(counts))
+            starts += range(len(starts), begin + 1)
+            word, before = normal[begin:end], counts[-1]
+            if len(word) > 1 and word[0] == "'" and word[1:].isalpha():
+                # A contraction is one word only when it is complete.
+                inside = [self.chunk(word[:i]) for i in range(1, len(word) + 1)]
+            else:
+                inside = self.word(symbols, accumulate(len(c.encode()) for c in word))
+            counts += [before + n for n in inside]
+            starts += [begin] * len(word)
+        counts += [counts[-1]] * (len(normal) + 1 - len(counts))
+        starts += range(len(starts), len(normal) + 1)
+        return counts, starts
 
     def fitting(self, text: str, limit: int) -> tuple[int, int]:
         """Tokens of the text, and the length of its longest beginning of at most ``limit`` tokens."""
