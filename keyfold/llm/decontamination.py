@@ -10,46 +10,61 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.words import fold, mix, word_hashes
 from keyfold.session import ship_package
+from keyfold.sources.paths import list_dirs, new_run_dir
 
 WINDOW = 10
 # Characters of test items whose tables are held in memory at once.
 BLOCK_CHARS = 4_000_000
-# Bytes of documents searched at once.
+# Bytes of documents searched at once, and bytes that wait together for all blocks if there are several.
 _CHUNK = 1 << 20
+_HELD = 256 << 20
 _LANE = 64
 _FIRST = np.uint64(0x9E3779B97F4A7C15)
 
 
 class RunsOfLength:
-    """Shift table and suffix buckets for word runs of one length."""
+    """Shift table and suffix buckets for the word runs of one length in a block of items.
 
-    def __init__(self, length: int, runs: dict[bytes, set[str]]):
-        self.length = length
-        self.block = min(2, length)
-        words = np.array([word_hashes(r)[2] for r in runs], np.uint64).reshape(len(runs), length)
+    Runs are given by their words' hashes, the bytes where they start and end in
+    ``text``, and the number of their item.
+    """
+
+    def __init__(self, words: np.ndarray, text: bytes, starts: np.ndarray, ends: np.ndarray, items: np.ndarray):
+        self.length = words.shape[1]
+        self.block = min(2, self.length)
         self.mask = np.uint64((1 << max(12, (8 * words.size).bit_length())) - 1)
-        self.shift = np.full(int(self.mask) + 1, min(length - self.block + 1, 255), np.uint8)
-        for end in range(self.block - 1, length):
-            np.minimum.at(self.shift, self._blocks(words, end) & self.mask, min(length - 1 - end, 255))
-        self.buckets: dict[int, dict[bytes, set[str]]] = defaultdict(dict)
-        for suffix, (run, items) in zip(self._blocks(words, length - 1).tolist(), runs.items()):
-            self.buckets[suffix][run] = items
+        self.shift = np.full(int(self.mask) + 1, min(self.length - self.block + 1, 255), np.uint8)
+        for end in range(self.block - 1, self.length):
+            np.minimum.at(self.shift, self._blocks(words, end) & self.mask, min(self.length - 1 - end, 255))
+        suffix, run = self._blocks(words, self.length - 1), self._run(words.T)
+        order = np.lexsort((run, suffix))
+        self.suffix, self.run, self.text = suffix[order], run[order], text
+        self.starts, self.ends, self.items = starts[order], ends[order], items[order]
 
     def _blocks(self, words: np.ndarray, end) -> np.ndarray:
         last = words[..., end]
         return mix(words[..., end - 1] * _FIRST + last) if self.block == 2 else last
 
-    def search(self, words: np.ndarray) -> Iterator[tuple[int, dict[bytes, set[str]]]]:
-        """Last word of each possible occurrence, and the runs that can end there.
+    def _run(self, words: np.ndarray) -> np.ndarray:
+        """A hash of whole runs; row k holds the k-th word of each."""
+        total = np.zeros(words.shape[1], np.uint64)
+        for word in words:
+            total = mix(total * _FIRST + word)
+        return total
+
+    def search(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Last word of each possible occurrence, and the first run it may be, in the order of the buckets.
 
         The words are cut into lanes that move on together, each by its own shifts.
         """
@@ -58,26 +73,56 @@ class RunsOfLength:
         while len(at):
             blocks = self._blocks(words, at)
             shift = self.shift[blocks & self.mask]
-            for i in np.flatnonzero(shift == 0):
-                if runs := self.buckets.get(int(blocks[i])):
-                    yield int(at[i]), runs
+            if (stop := shift == 0).any():
+                yield from self._in_buckets(words, at[stop], blocks[stop])
             at = at + np.maximum(shift, 1)
             live = at < end
             at, end = at[live], end[live]
 
-
-def _tables(items: list[tuple[str, bytes]], window: int) -> list[RunsOfLength]:
-    runs: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        words = fold(text).split(b" ") if text else []
-        words = [w for w in words if w]
-        length = min(window, len(words))
-        for i in range(len(words) - length + 1 if words else 0):
-            runs[length][b" ".join(words[i:i + length])].add(item)
-    return [RunsOfLength(n, dict(r)) for n, r in sorted(runs.items())]
-
-
-def _search_chunk(texts: list[bytes], tables: list[RunsOfLength]) -> list[dict]:
+    def _in_buckets(self, words: np.ndarray, at: np.ndarray, suffix: np.ndarray) -> Iterator[tuple[int, int]]:
+        low, high = (np.searchsorted(self.suffix, suffix, side) for side in ("left", "right"))
+        some = low < high
+        at, low, high = at[some], low[some], high[some]
+        if not len(at):
+            return
+        run, last = self._run(words[at - np.arange(self.length - 1, -1, -1)[:, None]]), high
+        while (open_ := low < high).any():
+            middle = (low + high) // 2
+            less = open_ & (self.run[np.minimum(middle, len(self.run) - 1)] < run)
+            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        for i in np.flatnonzero((low < last) & (self.run[np.minimum(low, len(self.run) - 1)] == run)):
+            yield int(at[i]), int(low[i])
+
+    def items_of(self, first: int, said: bytes) -> set[int]:
+        """Items that hold the run ``said``; runs of its hash start at ``first``."""
+        found, i = set(), first
+        while i < len(self.run) and self.run[i] == self.run[first] and self.suffix[i] == self.suffix[first]:
+            if self.text[self.starts[i]:self.ends[i]] == said:
+                found.add(int(self.items[i]))
+            i += 1
+        return found
+
+
+def _tables(texts: list[bytes], window: int) -> list[RunsOfLength]:
+    """Tables of all runs of ``window`` words; an item of fewer words is one run."""
+    folded = [fold(t) for t in texts]
+    text = b"\n".join(folded)
+    starts, ends, words = word_hashes(text)
+    first = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in folded]))
+    n_words = np.diff(first)
+    tables = []
+    for length in np.unique(np.minimum(n_words, window)).tolist():
+        if not length:
+            continue
+        own = np.flatnonzero(np.minimum(n_words, window) == length)
+        n_runs = n_words[own] - length + 1
+        begin = np.repeat(first[own] - np.cumsum(n_runs) + n_runs, n_runs) + np.arange(n_runs.sum())
+        tables.append(RunsOfLength(
+            words[begin[:, None] + np.arange(length)], text, starts[begin], ends[begin + length - 1], np.repeat(own, n_runs)))
+    return tables
+
+
+def _search_chunk(texts: list[bytes], names: list[str], tables: list[RunsOfLength]) -> list[dict]:
     """Number of words, covered word ranges and items found, for each text."""
     data = b"\n".join(texts)
     starts, ends, words = word_hashes(data)
@@ -86,13 +131,13 @@ def _search_chunk(texts: list[bytes], tables: list[RunsOfLength]) -> list[dict]:
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     found: dict[int, tuple[list, set]] = defaultdict(lambda: ([], set()))
     for table in tables:
-        for last, runs in table.search(words):
+        for last, run in table.search(words):
             start = last - table.length + 1
-            if owner[start] == owner[last] and (items := runs.get(fold(data[starts[start]:ends[last]]))):
+            if owner[start] == owner[last] and (items := table.items_of(run, fold(data[starts[start]:ends[last]]))):
                 ranges, seen = found[int(owner[last])]
                 begin = start - int(first[owner[last]])
                 ranges.append({"start": begin, "end": begin + table.length})
-                seen.update(items)
+                seen.update(names[i] for i in items)
     return [
         {"n_words": int(first[i + 1] - first[i]), "ranges": found[i][0] if i in found else [],
          "items": sorted(found[i][1]) if i in found else []}
@@ -107,10 +152,12 @@ _FOUND = pa.struct([
 ])
 
 
-def _block_tables(block: Broadcast, window: int) -> list[RunsOfLength]:
-    """Tables of one block of items, read from its file; ``value`` would keep every block in memory."""
-    path = getattr(block, "_path", None)
-    return _tables(block.load_from_path(path) if path else block.value, window)
+@lru_cache(maxsize=1)
+def _block(folder: str, block: int, window: int) -> tuple[list[str], list[RunsOfLength]]:
+    """Names and tables of one block of items; the last one read stays with the Python worker."""
+    store, path = fs.FileSystem.from_uri(f"{folder}/block={block}")
+    rows = pq.read_table(path, filesystem=store, columns=["id", "text"], partitioning=None)
+    return rows["id"].to_pylist(), _tables(rows["text"].to_pylist(), window)
 
 
 def _merged(found: list[dict], more: list[dict]) -> list[dict]:
@@ -120,7 +167,7 @@ def _merged(found: list[dict], more: list[dict]) -> list[dict]:
     ]
 
 
-def _search_batch(batch: pa.Array, tables: list[RunsOfLength]) -> list[dict]:
+def _search_batch(batch: pa.Array, names: list[str], tables: list[RunsOfLength]) -> list[dict]:
     out: list[dict] = []
     chunk: list[bytes] = []
     size = 0
@@ -128,23 +175,36 @@ def _search_batch(batch: pa.Array, tables: list[RunsOfLength]) -> list[dict]:
         chunk.append(text.as_py() or b"")
         size += len(chunk[-1])
         if size >= _CHUNK:
-            out += _search_chunk(chunk, tables)
+            out += _search_chunk(chunk, names, tables)
             chunk, size = [], 0
-    return out + _search_chunk(chunk, tables) if chunk else out
+    return out + _search_chunk(chunk, names, tables) if chunk else out
+
+
+def _groups(batches: Iterator[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    """Consecutive batches of at least ``size`` bytes together."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
 
 
-def _searcher(blocks: list[Broadcast], window: int):
+def _searcher(folder: str, blocks: list[int], window: int):
     @F.arrow_udf("n_words bigint, ranges array<struct<start:bigint,end:bigint>>, items array<string>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = _block_tables(blocks[0], window) if len(blocks) == 1 else None
-        for batch in batches:
-            if tables is not None:
-                found = _search_batch(batch, tables)
-            else:
-                found = _search_batch(batch, _block_tables(blocks[0], window))
-                for block in blocks[1:]:
-                    found = _merged(found, _search_batch(batch, _block_tables(block, window)))
-            yield pa.array(found, _FOUND)
+        # With several blocks texts wait, so that a task builds the tables of each block once.
+        for group in _groups(batches, _HELD if len(blocks) > 1 else 0):
+            found = [_search_batch(batch, [], []) for batch in group] if not blocks else None
+            for block in blocks:
+                names, tables = _block(folder, block, window)
+                now = [_search_batch(batch, names, tables) for batch in group]
+                found = [_merged(a, b) for a, b in zip(found, now)] if found else now
+            for rows in found:
+                yield pa.array(rows, _FOUND)
 
     return search
 
@@ -170,21 +230,19 @@ def contamination(
     found. A null text has no words. A null item id reads as an empty string.
     A column of that name in ``docs`` is replaced.
 
-    Items go to the tasks in blocks of about ``block_chars`` characters, each a
-    broadcast that Spark can keep on disk. The driver collects one block at a time
-    and tasks search for one at a time, so more items do not take more memory.
+    Spark writes the items to the session's checkpoint folder in blocks of about
+    ``block_chars`` characters. Tasks read and search one block at a time, so more
+    items do not take more memory, and none pass through the driver.
     """
     ship_package(docs.sparkSession)
     texts = items.select(
         F.coalesce(F.col(item_id_col).cast("string"), F.lit("")).alias("id"),
         F.encode(F.coalesce(item_text_col, F.lit("")), "UTF-8").alias("text"))
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = total // block_chars + 1
-    blocks = []
-    for k in range(n_blocks):
-        block = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == k)
-        blocks.append(docs.sparkSession.sparkContext.broadcast([(r["id"], bytes(r["text"])) for r in block.collect()]))
-    searched = docs.withColumn("contamination", _searcher(blocks, window)(F.encode(text_col, "UTF-8")))
+    n_blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    folder = new_run_dir(docs.sparkSession, "test_items")
+    texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))).write.partitionBy("block").parquet(folder)
+    blocks = sorted(int(d.rstrip("/").rsplit("=", 1)[1]) for d in list_dirs(docs.sparkSession, folder))
+    searched = docs.withColumn("contamination", _searcher(folder, blocks, window)(F.encode(text_col, "UTF-8")))
     found = F.col("contamination")
     return searched.withColumn("contamination", F.struct(
         found["n_words"].alias("n_words"), _covered(found["ranges"]).alias("n_hit"), found["items"].alias("items"),
