@@ -22,12 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.llm.vocabularies import byte_ranks
 from keyfold.session import ship_package
 
 # Pieces that wait for a place at a time.
 _WINDOW = 256
-# Strings between spaces whose ids a task remembers.
-_REMEMBERED = 400_000
 _END = np.zeros(1, "<u4").tobytes()
 
 
@@ -52,20 +51,11 @@ class TokenIds:
 
     def __init__(self, definition: str):
         from tiktoken import Encoding
-        from tokenizers.pre_tokenizers import ByteLevel
 
         spec = json.loads(definition)
         self.definition = definition
-        # The library writes bytes as printable characters: those that are printable
-        # as they are, then the others from U+0100 on.
-        printable = [b for b in range(256) if chr(b) in ByteLevel.alphabet()]
-        others = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        special = [t["content"] for t in spec["added_tokens"]]
-        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        self.fast = Encoding("vocabulary", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.special = special
-        self.words: dict[str, bytes] = {}
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.fast = Encoding("vocabulary", pat_str=self.PATTERN, mergeable_ranks=byte_ranks(spec), special_tokens={})
 
     @cached_property
     def library(self):
@@ -74,22 +64,10 @@ class TokenIds:
 
         return Tokenizer.from_str(self.definition)
 
-    def _encode(self, text: str) -> bytes:
+    def __call__(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return np.array(self.fast.encode_ordinary(text), "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        # A single space always starts a token, so what follows it has ids of its own.
-        first, *words = text.split(" ")
-        if "" in words:
-            return self._encode(text)
-        known = self.words
-        if len(known) > _REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._encode(" " + word)
-        return self._encode(first) + b"".join([known[w] for w in words])
+        return self.fast.encode_to_numpy(text).astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -123,6 +101,7 @@ class Packer:
             raise ValueError("every limit must be at least 1")
         self.limits, self.placed, self.sequence = limits, [], 0
         self.waiting: list[_Piece] = []
+        self.waiting_tokens = 0
         self.scale = np.array([1 / limits.tokens, 1 / limits.segments, 1 / limits.loss_tokens])
 
     def add(self, piece: _Piece) -> None:
@@ -133,13 +112,14 @@ class Packer:
             piece = _Piece(piece.example, piece.ids, piece.start + full, piece.prompt)
         if piece.demand()[0]:
             self.waiting.append(piece)
-            if len(self.waiting) >= 2 * _WINDOW:
+            self.waiting_tokens += piece.demand()[0]
+            if len(self.waiting) >= 2 * _WINDOW and self.waiting_tokens >= 2 * full:
                 self.fill(_WINDOW)
 
     def fill(self, leave: int = 0) -> None:
-        """Fill sequences until no more than ``leave`` pieces wait."""
+        """Fill sequences until no more than ``leave`` pieces wait; if some may, none is left short of tokens."""
         demands = np.array([p.demand() for p in self.waiting], float).reshape(-1, 3)
-        while len(self.waiting) > leave:
+        while len(self.waiting) > leave and (not leave or self.waiting_tokens >= self.limits.tokens):
             room = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], float)
             while room[0] and room[1] and len(self.waiting):
                 fits = (demands <= room).all(1)
@@ -159,6 +139,7 @@ class Packer:
                     if not length:
                         break
                 self.placed.append((piece, length, self.sequence, self.limits.tokens - int(room[0])))
+                self.waiting_tokens -= length
                 rest = _Piece(piece.example, piece.ids, piece.start + length, piece.prompt)
                 loss = demands[i, 2] - rest.demand()[2]
                 room -= (length, 1, loss)
@@ -199,8 +180,6 @@ def _packer(definition, limits: Limits):
                 packer.add(_Piece(example.as_py(), before + encode(text.as_py() or "") + _END, 0, len(before) // 4))
                 if len(packer.placed) >= 4096:
                     yield flush()
-        # The worker may go on with other work, which needs the memory.
-        encode.words.clear()
         packer.fill()
         if packer.placed:
             yield flush()

@@ -5,6 +5,8 @@ Each function takes the session and the folder of the tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from keyfold.llm.exact_duplicates import exact_duplicates
 from keyfold.llm.language import language_of, train
 from keyfold.llm.licenses import licences_in
 from keyfold.llm.near_duplicates import near_duplicates
-from keyfold.llm.packing import pack
+from keyfold.llm.packing import Limits, pack
 from keyfold.llm.secret_scan import KINDS, secrets_in
 from keyfold.llm.token_alignment import align_tokens
 from keyfold.llm.token_counts import LIMIT, token_counts
@@ -68,8 +70,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents; ids are given by their checksum."""
-    return pack(docs).select(
+    """Pack documents; ids are given by their checksum.
+
+    Any number of documents may share a sequence, so short ones leave no padding.
+    """
+    limits = Limits()
+    return pack(docs, limits=replace(limits, segments=limits.tokens)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
         F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
