@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ EXCERPT_CHARS = 400
 # Letters with a symbol of their own; rarer ones share one.
 _LETTERS = 120
 _SPACE = 1
+_LETTER = regex.compile(r"\p{L}")
 # Long texts are parsed in parts of this many characters, side by side.
 _PART = 256
 _CHUNK = 1 << 19
@@ -192,7 +194,9 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
             chunk: list[np.ndarray] = []
             size = 0
             for text in batch:
-                chunk.append(_as_symbols(text.as_py() or "", model.symbols))
+                said = text.as_py() or ""
+                # Marks and digits alone are in no language.
+                chunk.append(_as_symbols(said if _LETTER.search(said) else "", model.symbols))
                 size += len(chunk[-1])
                 if size >= _CHUNK:
                     out += results(chunk)
@@ -213,7 +217,7 @@ def with_known_language(docs: DataFrame, text_col: str = "text", language_col: s
     """
     model = train(docs, text_col, language_col)
     if not model.languages:
-        return docs.where(F.col(text_col).rlike(r"[\p{L}\p{M}]"))
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     rows = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("row"))
     found = rows.withColumn("found", language_of(docs.sparkSession, F.col("text"), model))
     return found.where(F.col("found")["language"] != UNKNOWN).select("row.*")

@@ -132,6 +132,45 @@ def test_benchmark_items_stay_out_of_the_plan(spark, monkeypatch):
     assert sum(sizes) < 20_000
 
 
+def test_each_block_of_items_is_built_once_per_task(spark, monkeypatch):
+    import pyarrow as pa
+
+    from keyfold.llm import decontamination as search
+
+    functions, built, arrow_udf, tables = [], [], F.arrow_udf, search._tables
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: functions.append(function) or arrow_udf(kind)(function))
+    monkeypatch.setattr(search, "_tables", lambda texts, window: built.append(len(texts)) or tables(texts, window))
+    items = spark.createDataFrame([(i, sentence(i * 20, 20)) for i in range(50)], "item_id int, text string")
+    batches = [pa.array([sentence(k, 300).encode(), None]) for k in range(0, 600, 100)]
+    results = []
+    for chars in (1_000_000, 1500):
+        search.contamination(items.select("text"), items, block_chars=chars)
+        results.append([r for found in functions[-1](iter(batches)) for r in found.to_pylist()])
+        for r in results[-1]:
+            r["ranges"].sort(key=lambda x: x["start"])
+    assert results[0] == results[1] and len(results[0]) == 12
+    assert built[0] == 50 and len(built) > 4 and sum(built[1:]) == 50
+
+
+def test_beginnings_of_long_texts_without_spaces():
+    import random
+
+    from keyfold.llm.token_counts import PrefixCounts, _definition
+
+    counts, pick = PrefixCounts(_definition(None)), random.Random(1)
+    exact = lambda text: len(counts.library.encode(text, add_special_tokens=False).ids)
+    # Ideographs, joined and marked letters, contractions, special tokens.
+    parts = ["日本語の文章", "'s", "'re", "e\u0301", "\u1112\u1161\u11ab", "กุ่ขี้", "हिन्दी", "<|endoftext|>", "<|", "İΣς", "\u3000", "x", "'", "1½"]
+    for _ in range(300):
+        text = "".join(pick.choice(parts) for _ in range(pick.randint(1, 7)))
+        assert counts.prefixes(text) == [exact(text[:i]) for i in range(len(text) + 1)]
+    long = "".join(chr(pick.randint(0x4E00, 0x9FA5)) for _ in range(30_000))
+    begun = time.thread_time()
+    total, fitting = counts.fitting(long, 2048)
+    assert time.thread_time() - begun < 60
+    assert total == exact(long) and exact(long[:fitting]) <= 2048 < exact(long[:fitting + 1])
+
+
 def test_token_counts_of_every_beginning():
     from keyfold.llm.token_counts import PrefixCounts, _definition
 
@@ -168,6 +207,25 @@ def test_packing_keeps_every_token_and_all_limits(docs):
         assert sum(p["length"] for p in s) <= 64 and len(s) <= 5 and loss <= 50
 
 
+@pytest.mark.parametrize("text", ["", "one", "some eight words are in this short text"])
+def test_short_documents_leave_no_padding(spark, text):
+    from keyfold.llm.queries import packed_pieces
+
+    rows = spark.range(0, 6000, 1, 2).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    sizes = packed_pieces(rows).groupBy("sequence_id").agg(F.sum("length").alias("tokens")).collect()
+    assert sum(r["tokens"] < 1024 for r in sizes) <= 2
+
+
+def test_marks_and_digits_are_in_no_language(spark):
+    from keyfold.llm.language import build_model, language_of
+
+    model = build_model({"en": ["some english words here"], "hi": ["हिन्दी में लिखा"]})
+    texts = ["❤️ 12", "1️⃣", "\u0301", "हिन्दी", "words", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    assert [r[0] for r in rows.select(language_of(spark, F.col("text"), model)["language"]).collect()] == [
+        "und", "und", "und", "hi", "en", "und"]
+
+
 def test_hidden_secrets():
     from keyfold.llm.secret_scan import scan
 
