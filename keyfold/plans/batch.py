@@ -217,11 +217,12 @@ def trending_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
     Days after one without any words are left out.
     """
-    counts = aggregates.count_by(daily_words(topic_table(spark, data_dir, WORD_FEED)), ["day", "word"])
+    records = topic_table(spark, data_dir, WORD_FEED)
+    counts = aggregates.count_by(daily_words(records), ["day", "word"])
     by_day = Window.partitionBy("word").orderBy("day")
     before = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("n").over(by_day))
     grown = counts.withColumn("growth", F.col("n") - F.coalesce(before, F.lit(0))).where("growth > 0")
-    after_words = counts.groupBy(F.date_add("day", 1).alias("day")).agg(F.count("*").alias("words_before"))
+    after_words = records.where("value is not null").select(F.date_add(utc_day("timestamp"), 1).alias("day")).distinct()
     # Each task ranks its own words first and passes on k a day.
     ranks = Window.partitionBy("day").orderBy(F.desc("growth"), "word")
     top = grown.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
