@@ -7,6 +7,8 @@ records are grouped into micro-batches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from keyfold.plans import batch as batch_queries
 from keyfold.plans import jobs, streams
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, WORD_FEED, landing_table, topic_table
 from keyfold.sources import landing
-from keyfold.sources.paths import new_run_dir
+from keyfold.sources.paths import ensure_checkpoint_dir, new_run_dir
 from keyfold.streaming import runner
 from keyfold.streaming.replay import offset_chunks, run_replay
 from keyfold.streaming.snapshots import read_last_snapshot
@@ -116,11 +118,13 @@ def one_definition_table_or_stream(spark: SparkSession, data_dir: str) -> DataFr
     for job, table, keys, measures, floats in cases:
         records = topic_table(spark, data_dir, table)
         snapshots = streams.replay_snapshots(spark, records, job, f"one_definition_{job.name}")
-        chunk = offset_chunks(CHUNKS)
-        table_results = None
-        for b in range(CHUNKS):
-            seen = job.run(records.where(chunk <= b)).withColumn("batch_no", F.lit(b))
-            table_results = seen if table_results is None else table_results.unionByName(seen)
+        # Every record is parsed and aggregated once, within its chunk; prefixes are put together from that.
+        parts = [job.state(records.where(offset_chunks(CHUNKS) == b)).withColumn("_chunk", F.lit(b)) for b in range(CHUNKS)]
+        ensure_checkpoint_dir(spark)
+        states = reduce(DataFrame.unionByName, parts).checkpoint()
+        table_results = reduce(DataFrame.unionByName, [
+            job.finalize(job.merge_states(states.where(F.col("_chunk") <= b))).withColumn("batch_no", F.lit(b))
+            for b in range(CHUNKS)])
         both = reconcile.side_by_side(table_results, snapshots, ["batch_no", *keys], measures,
                                       ("table_", "stream_"))
         rows = both.select(

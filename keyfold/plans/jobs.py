@@ -39,6 +39,11 @@ MERGE_RULES = {
     "quantile sketch": lambda a, b: F.coalesce(F.kll_sketch_merge_double(a, b), a, b),
 }
 
+# The same rules over any number of partial results.
+MERGE_AGGREGATES = {
+    "sum": F.sum, "min": F.min, "max": F.max, "distinct sketch": F.hll_union_agg, "quantile sketch": F.kll_merge_agg_double,
+}
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -95,6 +100,10 @@ class KeyedJob:
             return prepared
         return prepared.groupBy(*self.keys).agg(*[m.expr().alias(m.name) for m in self.measures])
 
+    def merge_states(self, states: DataFrame) -> DataFrame:
+        """One state from those of parts of the input, which may repeat keys."""
+        return states.groupBy(*self.keys).agg(*[MERGE_AGGREGATES[m.merge](m.name).alias(m.name) for m in self.measures])
+
     def merge_seed(self, snapshot: DataFrame, seed: DataFrame | None) -> DataFrame:
         """Add a seed's measures to a snapshot; seed-only keys appear with the seed values."""
         if seed is None:

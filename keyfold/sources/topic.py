@@ -62,6 +62,27 @@ def kafka_options(
     return opts
 
 
+def end_offsets(spark: SparkSession, brokers: str, topic: str) -> dict[int, int]:
+    """The offset that the next record of each partition will get.
+
+    Queries that follow a topic from now on take this map, so that all of them start
+    at the same record; ``latest`` would be looked up by each at its own start.
+    """
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    settings.put("bootstrap.servers", brokers)
+    for side in ("key", "value"):
+        settings.put(f"{side}.deserializer", "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+    consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+    try:
+        partitions = jvm.java.util.ArrayList()
+        for info in consumer.partitionsFor(topic):
+            partitions.add(jvm.org.apache.kafka.common.TopicPartition(topic, info.partition()))
+        return {p.partition(): int(offset) for p, offset in dict(consumer.endOffsets(partitions)).items()}
+    finally:
+        consumer.close()
+
+
 def read_kafka(
     spark: SparkSession,
     brokers: str,

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keyfold.sources import paths
+from keyfold.sources import paths, topic
 
 CHUNK = "_chunk"
 # How often a running replay stream looks for the next chunk.
@@ -124,6 +124,16 @@ def run_replay(
         stop_all(queries)
 
 
+def replay_files(spark: SparkSession, table: str, chunks: int, plan: PlanBuilder, n_partitions: int | None = None) -> None:
+    """Replay a stored topic table by its own files, about as many per micro-batch, without copying it.
+
+    For tables of many files, where it does not matter which records share a micro-batch.
+    """
+    files = len(topic.read_topic_table(spark, table).inputFiles())
+    stream = topic.read_topic_table_stream(spark, table, max(1, -(-files // chunks)))
+    run_available(spark, plan(stream), n_partitions=n_partitions)
+
+
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
     for q in queries:
         if q.isActive:

@@ -113,7 +113,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(publish(file_messages(spark, args.files), args.brokers, args.topic), "messages sent")
         return
     default_start = "earliest" if args.job in ("word-count-per-batch", "copy-topic") else "latest"
-    records = topics.read_kafka(spark, args.brokers, args.topic, args.starting_offsets or default_start)
+    start = args.starting_offsets or default_start
+    if start == "latest":
+        # A job's main and quarantine queries must not miss each other's records.
+        start = topics.end_offsets(spark, args.brokers, args.topic)
+    records = topics.read_kafka(spark, args.brokers, args.topic, start)
     if args.job == "word-count-per-batch":
         writers = word_count_per_batch(records, args.out, args.checkpoint)
     elif args.job == "seeded-fare-mean":

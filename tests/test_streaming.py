@@ -2,8 +2,10 @@
 
 # Ticket, pickup and word lines built in this file are made up for the tests.
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyfold.plans.jobs import FARE_RANGE
@@ -131,3 +133,33 @@ def test_state_function_sees_all_new_values_in_one_call(spark):
             keyed_state(s, ["k"], "amount", fn), f"{run}/out", f"{run}/ck", output_mode="update")])
         got = read_snapshots(spark, f"{run}/out", spark.createDataFrame([], "k string, total double, n long").schema)
         assert [(r.total, r.n) for r in got.orderBy("batch_no").collect()] == [(3.0, 3), last]
+
+
+def test_replay_by_files_copies_nothing(spark, data_root):
+    from keyfold.plans.tables import WORD_FEED, topic_table
+    from keyfold.plans.jobs import WORD_COUNT
+    from keyfold.streaming.replay import replay_files
+
+    run = tempfile.mkdtemp(prefix="by-files-")
+    records = topic_table(spark, os.path.join(data_root, "sf0.001"), WORD_FEED)
+    records.repartition(6).write.parquet(f"{run}/table")
+    replay_files(spark, f"{run}/table", 3, lambda s: [runner.per_batch_writer(WORD_COUNT, s, f"{run}/out", f"{run}/ck")])
+    got = read_snapshots(spark, f"{run}/out", WORD_COUNT.run(records).schema)
+    assert sorted(r[0] for r in got.select("batch_no").distinct().collect()) == [0, 1, 2]
+    assert got.groupBy("word").sum("n").exceptAll(WORD_COUNT.run(records)).isEmpty()
+    assert sorted(os.listdir(run)) == ["ck", "out", "table"]
+
+
+@pytest.mark.parametrize("job,queries", [("seeded-fare-mean", 2), ("busiest-pickup-location", 2)])
+def test_queries_of_a_live_job_start_at_the_same_offsets(spark, data_root, monkeypatch, job, queries):
+    from keyfold.plans.tables import TICKET_FEED, topic_stream
+    from keyfold.sources import topic
+    from keyfold.streaming import topic_jobs
+
+    starts, followed, looked_up = [], [], iter([{0: 17, 1: 4}, {0: 99, 1: 99}])
+    stream = topic_stream(spark, os.path.join(data_root, "sf0.001"), TICKET_FEED)
+    monkeypatch.setattr(topic, "end_offsets", lambda *a: next(looked_up))
+    monkeypatch.setattr(topic, "read_kafka", lambda s, brokers, name, start: starts.append(start) or stream)
+    monkeypatch.setattr(topic_jobs, "follow", lambda writers: followed.extend(writers))
+    topic_jobs.main([job, "--brokers", "unused:9092", "--topic", "t", "--out", "/unused", "--checkpoint", "/unused"])
+    assert starts == [{0: 17, 1: 4}] and len(followed) == queries
