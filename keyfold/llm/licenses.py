@@ -37,9 +37,9 @@ apache        apache      apache(?= 2 0 )
 mit           mit         mit(?: x11)? licen[sc]e
 mit           expat       expat licen[sc]e
 x11           x11         x11 licen[sc]e
-bsd-4-clause  bsd         bsd 4 clause|4 clause bsd|original bsd
-bsd-3-clause  bsd         bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd
-bsd-2-clause  bsd         bsd 2 clause|2 clause bsd|simplified bsd
+bsd-4-clause  bsd         (?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?
+bsd-3-clause  bsd         (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?
+bsd-2-clause  bsd         (?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[sc]e)?
 bsd-3-clause  bsd3        bsd3
 bsd-2-clause  bsd2        bsd2
 apache        apachev2    apachev2
@@ -203,13 +203,58 @@ JOINED = {
     "cecill": "12", "ofl": "1", "afl": "123", "osl": "123", "sspl": "1",
 }
 
+#: Label, word that must be present, and wording of the licences themselves, in words. First match first.
+SIGNATURES = """
+mit           obtaining    permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software
+ncsa          obtaining    permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software
+boost         organization permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+json          evil         the software shall be used for good not evil
+bsd-4-clause  advertising  redistribution and use in source and binary forms with or without modification are permitted(?= (?:[^ ]+ ){0,160}all advertising materials mentioning features)
+bsd-3-clause  endorse      redistribution and use in source and binary forms with or without modification are permitted(?= (?:[^ ]+ ){0,160}may (?:not )?be used to endorse or promote)
+bsd-2-clause  redistribution redistribution and use in source and binary forms with or without modification are permitted
+isc           fee          permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted(?= provided)
+bsd-0-clause  fee          permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted
+postgresql    agreement    permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+zlib          alter        permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely
+apache        compliance   you may not use this file except in compliance with the license
+apache        contributor  each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+gpl           freedom      the licenses for most software (?:and other practical works )?are designed to take away your freedom to share and change (?:it|the works)(?= by contrast the gnu general public license is )
+gpl           redistribute you can redistribute it and or modify it under the terms of (?:version [23] of )?the gnu general public license
+lgpl          redistribute you can redistribute it and or modify it under the terms of (?:version [23] of )?the gnu (?:lesser|library) general public license
+agpl          network      remote network interaction use with the gnu general public license
+mpl           mpl          if a copy of the mpl was not distributed with this file
+mpl           contents     the contents of this file are subject to the mozilla public license
+cddl          contents     the contents of this file are subject to the terms of the common development and distribution license
+epl           accompanying this program and the accompanying materials are made available under the terms of the eclipse public license
+artistic      package      the intent of this document is to state the conditions under which a package may be copied
+python        psf          this license agreement is between the python software foundation psf and the individual or organization
+openssl       openssl      this product includes software developed by the openssl project
+unlicense     unencumbered this is free and unencumbered software released into the public domain
+wtfpl         fuck         (?:you )?just do what the fuck you want to
+cc0           waived       waived all copyright and related or neighbou?ring rights
+cc0           creativecommons creativecommons org publicdomain zero
+public-domain creativecommons creativecommons org (?:publicdomain mark|licenses publicdomain)
+cc-by-nc-sa   creativecommons creativecommons org licenses by nc sa
+cc-by-nc-nd   creativecommons creativecommons org licenses by nc nd
+cc-by-nc      creativecommons creativecommons org licenses by nc
+cc-by-nd      creativecommons creativecommons org licenses by nd
+cc-by-sa      creativecommons creativecommons org licenses by sa
+cc-by         creativecommons creativecommons org licenses by
+mit           mit          licen[sc]e mit
+isc           isc          licen[sc]e isc
+apache        apache       licen[sc]e apache(?: 2(?: 0)?)?
+gpl           gpl          licen[sc]e gpl(?: [0-9](?: 0)?)?(?: only| or later)?
+bsd-3-clause  bsd          licen[sc]e bsd 3 clause
+bsd-2-clause  bsd          licen[sc]e bsd 2 clause
+"""
+
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOUND = "array<struct<start:bigint,negative_end:bigint,rule:int,label:string,phrase:boolean,certainty:double>>"
 
 
 def rules() -> list[dict]:
-    """All rules in order: the fixed phrases, SPDX identifiers, joined versions, then each licence name in each form."""
+    """All rules in order: fixed phrases, SPDX identifiers, joined versions, licences' own wording, then each name in each form."""
     out = [
         {"label": label, "keyword": phrase.split()[0], "pattern": phrase, "phrase": True, "certainty": 0.7}
         for phrase, label in PHRASES.items()
@@ -223,6 +268,9 @@ def rules() -> list[dict]:
         for word in (f"{label}{v}{n}" for n in versions for v in ("v", "")):
             out.append({"label": label, "keyword": word, "pattern": f"(?:gnu )?{word}(?: [0-9]+)?", "phrase": False,
                         "certainty": 0.9})
+    for line in SIGNATURES.strip().splitlines():
+        label, keyword, wording = line.split(None, 2)
+        out.append({"label": label, "keyword": keyword, "pattern": wording, "phrase": False, "certainty": 1.0})
     for certainty, form in FORMS:
         for line in NAMES.strip().splitlines():
             label, keyword, name = line.split(None, 2)

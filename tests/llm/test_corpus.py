@@ -315,6 +315,35 @@ def test_licences(spark):
     assert [p["start"] for p in found[6]["phrases"]] == [0, 2]
 
 
+def test_licences_by_their_own_wording(spark):
+    grant = "Permission is hereby granted, free of charge, to any person "
+    files = "obtaining a copy of this software and associated documentation files (the \"Software\"), to deal "
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice. ")
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        grant + files + "in the Software without restriction": "mit",
+        grant + files + "with the Software without restriction": "ncsa",
+        grant + "or organization obtaining a copy of the software and accompanying documentation covered by this license": "boost",
+        bsd: "bsd-2-clause",
+        bsd + "Neither the name of X nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+        bsd + "All advertising materials mentioning features or use of this software must display": "bsd-4-clause",
+        fee + ", provided that the above copyright notice appears": "isc",
+        fee + ". THE SOFTWARE IS PROVIDED": "bsd-0-clause",
+        "you may not use this file except in compliance with the License.": "apache",
+        "The licenses for most software are designed to take away your freedom to share and change it. "
+        "By contrast, the GNU General Public License is intended": "gpl",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at": "mpl",
+        "see https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa",
+        'license = "MIT"': "mit", "New BSD license": "bsd-3-clause",
+    }
+    assert [set(labels) for labels in licence_labels(spark, list(texts))] == [{label} for label in texts.values()]
+    from keyfold.llm.licenses import rules
+
+    for rule in rules():
+        assert rule["keyword"] in rule["pattern"]
+
+
 def licence_labels(spark, texts):
     from keyfold.llm.licenses import licences_in
 
