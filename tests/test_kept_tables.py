@@ -99,13 +99,19 @@ def test_late_tickets_correct_windows_and_each_counts_in_24(spark, data_root):
     assert sum(r[3] for r in rows) == 24 * jobs.ticket_rows(feed).count()
 
 
-def test_a_late_pickup_joins_two_spells(spark):
+@pytest.mark.parametrize("merged_in_tasks", ["false", "true"])
+def test_a_late_pickup_joins_two_spells(spark, merged_in_tasks):
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", merged_in_tasks)
+
     def pickup(offset, minutes):
         return offset, minutes, '3/4/2024,1:00:00 AM," 1 Main St, B1",,,'
 
     # Offsets 0, 2, 3 come first, 4 much later: gaps of 10 minutes part spells, shorter ones don't.
     feed = records(spark, [pickup(0, 0), pickup(2, 10), pickup(3, 25), pickup(4, 17.5)])
-    snapshots = streams.replay_snapshots(spark, feed, jobs.BUSY_SPELLS, "spells").collect()
+    try:
+        snapshots = streams.replay_snapshots(spark, feed, jobs.BUSY_SPELLS, "spells").collect()
+    finally:
+        spark.conf.unset("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition")
     spells = {b: sorted((r.spell_start, r.spell_end, r.n) for r in snapshots if r.batch_no == b) for b in (3, 4)}
     assert spells[3] == [(at(0), at(0), 1), (at(10), at(10), 1), (at(25), at(25), 1)]
     assert spells[4] == [(at(0), at(0), 1), (at(10), at(25), 3)]
