@@ -1,7 +1,7 @@
 """Secrets in texts, also those hidden in encoded parts.
 
-Every text is searched as it stands. Parts that look URL-encoded, Unicode-escaped
-or base64-encoded (compressed or not) are decoded and put on a worklist; each
+Every text is searched as it stands. Parts that look URL-encoded, escaped (as in
+JSON, HTML or source code) or base64-encoded (compressed or not) are decoded and put on a worklist; each
 decoded layer is searched and unwrapped in turn, until nothing new appears.
 Layers seen before are skipped, so encodings that lead back to themselves end.
 Finds are reported at the place in the original text that they were decoded from.
@@ -37,13 +37,18 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _ESCAPE = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|\\u\{(?P<braces>[0-9A-Fa-f]{1,6})\}|\\u(?P<u>[0-9A-Fa-f]{4})|\\x(?P<x>[0-9A-Fa-f]{2})"
-    r"|&#[xX](?P<hex>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});")
+    r"|&#[xX](?P<hex>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});|(?P<named>&(?:quot|apos|amp|lt|gt);|\\[nrt\"'/\\])")
+_NAMED = {"&quot;": '"', "&apos;": "'", "&amp;": "&", "&lt;": "<", "&gt;": ">", "\\n": "\n", "\\r": "\r", "\\t": "\t"}
 _BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}")
 _BASE64_URL = re.compile(r"[A-Za-z0-9_-]{16,}={0,2}")
 _ALPHABET = string.ascii_letters + string.digits + "+/"
 _ALPHABET_URL = string.ascii_letters + string.digits + "-_"
 # Fewer characters hold no secret that has a name.
 _PRINTABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
+# The same in UTF-16 of either byte order.
+_PRINTABLE_WIDE = re.compile(rb"(?:[\t\n\r\x20-\x7e]\0){11,}[\t\n\r\x20-\x7e]?")
+# How gzip and Zstandard data begin.
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x28\xb5\x2f\xfd")
 _UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 # Compressed layers are read in pieces of this many bytes, which overlap by so many characters.
@@ -86,7 +91,7 @@ def _finds(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def _unescape(layer: _Layer) -> _Layer:
-    """Decode URL and Unicode escapes, keeping for each character the place it came from."""
+    """Decode URL, Unicode, HTML and backslash escapes, keeping for each character the place it came from."""
     text = layer.text
     chars: list[str] = []
     starts, ends = array("q"), array("q")
@@ -113,6 +118,10 @@ def _unescape(layer: _Layer) -> _Layer:
                 starts.append(start)
                 ends.append(end)
                 start = end
+        elif m["named"]:
+            chars.append(_NAMED.get(m["named"], m["named"][-1]))
+            starts.append(m.start())
+            ends.append(m.end())
         else:
             code = int(m["decimal"]) if m["decimal"] else int(m["braces"] or m["u"] or m["x"] or m["hex"], 16)
             chars.append(chr(code) if code < 0x110000 else "�")
@@ -188,6 +197,34 @@ def _wrapped_runs(text: str, alphabet: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _printable(data: bytes) -> Iterator[tuple[str, np.ndarray, int]]:
+    """Printable text among other bytes: the text, where each character starts, and its width in bytes."""
+    for m in _PRINTABLE.finditer(data):
+        yield m[0].decode(), np.arange(m.start(), m.end()), 1
+    for m in _PRINTABLE_WIDE.finditer(data):
+        yield m[0][::2].decode(), np.arange(m.start(), m.end(), 2), 2
+
+
+def _shifted(layer: _Layer, start: int, body: str) -> Iterator[_Layer]:
+    """Text in a base64 run on one line that is not text as a whole.
+
+    Other characters of the alphabet can stand right before the encoded part, such
+    as a path, so it is read from all four places in a group of characters. Text is
+    taken wherever it is printable, and compressed data wherever it begins.
+    """
+    for turn in range(4):
+        size = len(body) - turn
+        size -= size % 4 == 1
+        data = base64.b64decode(body[turn:turn + size] + "=" * (-size % 4))
+        first = start + turn
+        begins = {m.start() for m in _COMPRESSED.finditer(data)} | {0}
+        for begin in sorted(begins - {0} if not turn else begins):
+            for inner in _inflated(memoryview(data)[begin:]):
+                yield layer.inner(inner, np.full(len(inner), first + begin * 4 // 3), np.full(len(inner), first + size))
+        for inner, byte, width in _printable(data):
+            yield layer.inner(inner, first + byte * 4 // 3, first + np.minimum(-(-(byte + width) * 4 // 3), size))
+
+
 def _unwrapped(layer: _Layer, start: int, end: int) -> Iterator[_Layer]:
     """Text in a base64 run of several lines.
 
@@ -212,16 +249,15 @@ def _unwrapped(layer: _Layer, start: int, end: int) -> Iterator[_Layer]:
         for begin in begins:
             for inner in _inflated(memoryview(data)[(begin - first) // 4 * 3:]):
                 yield layer.inner(inner, np.full(len(inner), places[begin]), np.full(len(inner), places[-1] + 1))
-        for m in _PRINTABLE.finditer(data):
-            byte = np.arange(m.start(), m.end())
-            last = np.minimum(-(-(byte + 1) * 4 // 3), size) - 1
-            yield layer.inner(m[0].decode(), places[first + byte * 4 // 3], places[first + last] + 1)
+        for inner, byte, width in _printable(data):
+            last = np.minimum(-(-(byte + width) * 4 // 3), size) - 1
+            yield layer.inner(inner, places[first + byte * 4 // 3], places[first + last] + 1)
 
 
 def _decoded(layer: _Layer) -> Iterator[_Layer]:
     """Layers one step inside this one."""
     text = layer.text
-    if "%" in text or "\\" in text or "&#" in text:
+    if "%" in text or "\\" in text or "&" in text:
         if _ESCAPE.search(text):
             yield _unescape(layer)
     for m in _base64_runs(text):
@@ -237,13 +273,13 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
         try:
             inner = data.decode()
         except UnicodeDecodeError:
-            continue
-        if _readable(inner):
+            inner = ""
+        if inner and _readable(inner):
             ends = np.cumsum([len(c.encode()) for c in inner])
             begins = np.append(0, ends[:-1])
-            spans = [layer.span(m.start() + b * 4 // 3, m.start() + min(-(-e * 4 // 3), len(m[0])))
-                     for b, e in zip(begins.tolist(), ends.tolist())]
-            yield _Layer(inner, np.array([s for s, _ in spans]), np.array([e for _, e in spans]))
+            yield layer.inner(inner, m.start() + begins * 4 // 3, m.start() + np.minimum(-(-ends * 4 // 3), len(m[0])))
+        else:
+            yield from _shifted(layer, m.start(), m[0].rstrip("=").replace("-", "+").replace("_", "/"))
     if "\n" in text:
         for start, end in _wrapped_runs(text, _ALPHABET):
             yield from _unwrapped(layer, start, end)
