@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS_PER_HASH = 16
-# The filter is broadcast, so its size is bounded: 64 MB. Beyond some 30 million
-# hashes it fills up, and more rows are flagged than need be, but none fewer.
-MAX_BITS = 1 << 29
+# The filter is broadcast, so its size is bounded: 512 MB, reached at some 200 million
+# hashes. Beyond that more rows are flagged than need be, but none fewer: with a
+# billion hashes one in seven that occur once, with four billion three in four.
+MAX_BITS = 1 << 32
 _BUCKET_BITS = 1 << 15
 
 
