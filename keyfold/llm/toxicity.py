@@ -1,7 +1,9 @@
 """Toxicity scores from many weak voters.
 
 Voters are short lists of insults, phrases that address someone with one, and
-beginnings of words that labelled toxic texts have and others lack. None is
+words and beginnings of words that labelled toxic texts have and others lack. One
+word with a telling beginning may be chance; several different ones are a sign of
+their own, which finds insults that are inflected or compounded. No voter is
 reliable alone, and neither are the labels, which vote as well. A generative
 model estimates from their agreement how often each is right and which of them
 move together, and gives every sampled text a probability. A linear classifier on the voters' findings is trained on those
@@ -11,6 +13,7 @@ probabilities and then scores all texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from keyfold.llm.near_duplicates import without_near_duplicates
 from keyfold.session import ship_package
 from keyfold.sources.paths import ensure_checkpoint_dir
 
@@ -54,9 +58,19 @@ _EVIDENCE = 22.0
 
 
 def _parts(text: str) -> set[str]:
-    """Distinct words and beginnings of words; the latter end in a hyphen."""
+    """Distinct words and beginnings of words.
+
+    Beginnings end in a hyphen, and in a second one for each that several different words share.
+    """
     words = set(_WORD.findall(text.lower()))
-    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in _BEGINNINGS))
+    begun = Counter(w[:n] + "-" for w in words for n in _BEGINNINGS if len(w) > n)
+    return words.union(begun, (b + "-" for b, n in begun.items() if n > 1))
+
+
+def _implies(part: str, other: str) -> bool:
+    """Whether every text with ``part`` also has the beginning ``other``."""
+    stem = other.rstrip("-")
+    return part.startswith(stem) and (other == stem + "-" or other == stem + "--" and part.endswith("--"))
 
 
 @F.arrow_udf(ArrayType(StringType()))
@@ -73,15 +87,18 @@ class Voters:
         for i, name in enumerate(self.names):
             for word in LEXICONS[name].split() if name in LEXICONS else [] if name in PHRASES else [name]:
                 self.words.setdefault(word, []).append(i)
+        self.stems = {k.rstrip("-") for k in self.words if k.endswith("-")}
         self.phrases = [(self.names.index(n), re.compile(p)) for n, p in PHRASES.items()]
 
     def __call__(self, text: str) -> set[int]:
         text = text.lower()
-        known, words = self.words, set(_WORD.findall(text))
-        hits = words.intersection(known)
+        known, stems, words = self.words, self.stems, set(_WORD.findall(text))
+        found = {i for w in words.intersection(known) for i in known[w]}
         for n in _BEGINNINGS:
-            hits |= {w[:n] + "-" for w in words if len(w) > n}.intersection(known)
-        found = {i for h in hits for i in known[h]}
+            for stem, times in Counter(w[:n] for w in words if w[:n] in stems and len(w) > n).items():
+                found.update(known.get(stem + "-", ()))
+                if times > 1:
+                    found.update(known.get(stem + "--", ()))
         if "you" in text or "hope" in text or "go" in text or "sh" in text or "u " in text:
             found |= {i for i, p in self.phrases if p.search(text)}
         return found
@@ -138,12 +155,10 @@ def fit_classifier(votes: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> tu
 def _telling_parts(sample: DataFrame, limit: int) -> list[str]:
     """Word parts that mark toxic texts, the clearest first.
 
-    Near copies would make all their words look telling. They nearly always
-    have the same longest word, and of the texts that share it only one counts.
+    Near copies would make all their words look telling, so one of each group counts.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w)))
-    sample = sample.withColumn("longest", longest).dropDuplicates(["longest"])
+    rows = sample.select(F.monotonically_increasing_id().alias("id"), "toxic", "text")
+    sample = without_near_duplicates(rows, "id").checkpoint()
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return []
@@ -160,7 +175,7 @@ def _telling_parts(sample: DataFrame, limit: int) -> list[str]:
     kept: list[str] = []
     for r in best.collect():
         # A beginning of a word speaks for all longer ones.
-        if not any(k.endswith("-") and r["part"].startswith(k[:-1]) for k in kept):
+        if not any(_implies(r["part"], k) for k in kept):
             kept.append(r["part"])
     return kept
 

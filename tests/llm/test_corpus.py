@@ -3,6 +3,7 @@
 import base64
 import collections
 import hashlib
+import json
 import os
 import re
 import time
@@ -276,6 +277,65 @@ def test_secrets_in_wrapped_base64():
         assert (len(start), 0, len(start + packed) - 1 - packed.count("="), 1) in scan(start + packed)
 
 
+def test_secrets_in_base64_among_other_bytes_and_characters():
+    from keyfold.llm.secret_scan import scan
+
+    # Made up for the test.
+    secret = "password=hunter22xyz"
+    binary = bytes(range(128, 190))
+    for before in ("", "a/", "abc", "some/path/"):
+        for data in (
+            secret.encode(), binary + secret.encode() + binary, secret.encode("utf-16-le"), secret.encode("utf-16"),
+            secret.encode("utf-16-be"), zlib.compress(secret.encode(), wbits=31), binary + zlib.compress(secret.encode(), wbits=31),
+        ):
+            hidden = base64.b64encode(data).decode()
+            text = f"see {before}{hidden} end"
+            finds = [(s, e) for s, kind, e, n in scan(text) if kind == 0 and n]
+            assert finds and all(4 <= s < e <= len(text) - 4 for s, e in finds), (before, data)
+    lines = base64.encodebytes(f"{'some words ' * 9}{secret}{' more words' * 9}".encode()).decode()
+    assert any(kind == 0 for _, kind, _, _ in scan(json.dumps({"file": lines})))
+
+
+def test_secrets_between_escaped_quotes():
+    from keyfold.llm.secret_scan import scan
+
+    # Made up for the test.
+    for text in ("<p>&quot;password&quot;: &quot;hunter22x&quot;</p>", json.dumps(json.dumps({"password": "hunter22x"}))):
+        assert [(s, k, e) for s, k, e, _ in scan(text)] == [(text.index("password"), 0, text.index("22x") + 3)]
+
+
+def test_stored_documents_have_the_secrets_that_plain_patterns_find(spark, data_root):
+    from keyfold.llm.queries import document_secrets
+
+    patterns = {
+        "assign": re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII),
+        "access": re.compile("AKIA[A-Z0-9]+"), "hex": re.compile("[0-9a-f]+")}
+    shortest = {"assign": 6, "access": 20, "hex": 24}
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
+    kinds = list(patterns)
+    found = 0
+    for r in document_secrets(spark, f"{data_root}/sf0.01").collect():
+        places = sorted(
+            (m.start(), kinds.index(kind), m.end()) for kind, p in patterns.items() for m in p.finditer(texts[r["doc_id"]])
+            if len(m[m.lastindex or 0]) >= shortest[kind])
+        found += len(places)
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(k == i for _, k, _ in places) for i in range(3)]
+        listed = [f"{kinds[k]}:{s}:{e}" for s, k, e in places]
+        assert r["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r["spans"].split(","))
+    assert found
+
+
+def test_secret_scan_of_odd_rows(spark):
+    from keyfold.llm.secret_scan import secrets_in
+
+    # Made up for the test.
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "token=abcdef"), (3, "token=abcdef")], "id int, text string")
+    found = rows.select("id", F.size(secrets_in(spark, F.col("text"))).alias("n"))
+    assert sorted(map(tuple, found.collect())) == [(1, 0), (2, 0), (3, 1), (3, 1)]
+    assert found.limit(0).count() == 0 == rows.limit(0).select(secrets_in(spark, F.col("text"))).count()
+
+
 def test_secret_scan_takes_long_texts_without_spaces():
     from keyfold.llm.secret_scan import scan
 
@@ -425,6 +485,29 @@ def test_held_out_languages_and_toxicity(spark, data_root):
     assert rate[0] <= 0.02 and rate[1] >= 0.5
 
 
+def test_toxic_texts_are_known_by_several_words_of_one_stem(spark):
+    from keyfold.llm.toxicity import toxicity, train
+
+    # Made up for the test: one word that begins with "grumb" is harmless, two different ones are not.
+    # All texts have the same longest word.
+    endings = ["ler", "ling", "les", "lish", "lor", "lex"]
+    rows = [(f"{sentence(i * 31, 12)} grumb{endings[i % 6]} extraordinarily", 0) for i in range(120)]
+    rows += [(f"{sentence(i * 37, 12)} grumb{endings[i % 6]} grumb{endings[(i + 1) % 6]} extraordinarily", 1) for i in range(40)]
+    rows += [(None, 1), ("", 0), ("no label", None), rows[0], rows[-1]]
+    model = train(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = ["a grumbler here", "grumbler grumbler", "that grumbling grumblex", "", None, "word " * 200_000]
+    scored = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").select(
+        "id", toxicity(spark, F.col("text"), model).alias("score"))
+    assert [r["score"] >= 0.7 for r in scored.orderBy("id").collect()] == [False, False, True, False, False, False]
+
+
+def test_toxicity_without_labelled_rows(spark):
+    from keyfold.llm.toxicity import toxicity, train
+
+    rows = spark.createDataFrame([], "text string, toxic int")
+    assert rows.select(toxicity(spark, F.col("text"), train(rows))).count() == 0
+
+
 def test_texts_without_letters_go_with_and_without_labels(spark):
     from keyfold.llm.language import with_known_language
 
