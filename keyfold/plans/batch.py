@@ -249,6 +249,12 @@ def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.partition_audit(reduce(DataFrame.unionByName, feeds))
 
 
+def late_record_losses(spark: SparkSession, data_dir: str, limits=(1, 10, 60, 360, 1440, 2880)) -> DataFrame:
+    """How many records of each topic a stream would lose that gives up on late ones after so many minutes."""
+    feeds = [topic_table(spark, data_dir, name).select(*ID, "timestamp") for name in (TICKET_FEED, PICKUP_FEED, WORD_FEED)]
+    return audit.late_records(reduce(DataFrame.unionByName, feeds), limits)
+
+
 # --- user functions ---------------------------------------------------------------
 _DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 

@@ -274,6 +274,17 @@ QUALIFY row_number() OVER (
   PARTITION BY ticket_no ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) = 1
 """
 
+TICKET_HISTORY_SQL = f"""
+WITH {tickets_cte(_TIMED_LINES.format(table="ticket_feed"))},
+numbered AS (SELECT split_part(line, ',', 1) AS ticket_no, * FROM tickets),
+marked AS (
+  SELECT *, lag((flight, fare_class, amount)) OVER w IS DISTINCT FROM (flight, fare_class, amount) AS new FROM numbered
+  WINDOW w AS (PARTITION BY ticket_no ORDER BY "timestamp", topic, "partition", "offset"))
+SELECT ticket_no, row_number() OVER w AS version, flight, fare_class, amount, "timestamp" AS valid_from,
+       lead("timestamp") OVER w AS valid_to
+FROM marked WHERE new WINDOW w AS (PARTITION BY ticket_no ORDER BY "timestamp", topic, "partition", "offset")
+"""
+
 MOVING_FARE_MEAN_SQL = f"""
 WITH {tickets_cte(_TIMED_LINES.format(table="ticket_feed"))},
 ends AS (
@@ -322,6 +333,19 @@ SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, m
 FROM marked GROUP BY ALL
 """
 
+LATE_RECORD_LOSSES_SQL = """
+WITH records AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM ticket_feed
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM pickup_feed
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM word_feed),
+delays AS (
+  SELECT topic, max("timestamp") OVER (
+    PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - "timestamp" AS delay
+  FROM records)
+SELECT topic, m AS limit_minutes, count(*) AS records, count(*) FILTER (delay > to_minutes(m)) AS late
+FROM delays, (SELECT unnest([1, 10, 60, 360, 1440, 2880]) AS m) GROUP BY ALL
+"""
+
 _DAILY_WORDS = """
 words AS (
   SELECT (DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER)) AS day,

@@ -24,7 +24,7 @@ from keyfold.sources import landing
 from keyfold.sources.paths import new_run_dir
 from keyfold.streaming import custom_state, runner
 from keyfold.streaming.alternating import AlternatingState
-from keyfold.streaming.current import CurrentTable
+from keyfold.streaming.current import CurrentTable, HistoryTable
 from keyfold.streaming.frequent import RunningFrequentItems
 from keyfold.streaming.replay import offset_chunks, run_available, run_replay
 from keyfold.streaming.snapshots import read_last_snapshot, read_snapshots
@@ -202,14 +202,27 @@ def ticket_versions(records: DataFrame) -> DataFrame:
 
 def current_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the newest record of every ticket number, updated with each micro-batch of the ticket topic."""
-    run = new_run_dir(spark, "current_tickets")
+    table = _kept_tickets(spark, data_dir, "current_tickets", CurrentTable)
+    return table.read(spark).select("ticket_no", "flight", "fare_class", "amount", "timestamp")
+
+
+def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every ticket with its time of validity, updated with each micro-batch of the ticket topic."""
+    table = _kept_tickets(spark, data_dir, "ticket_history", HistoryTable)
+    return table.read(spark).select(
+        "ticket_no", "version", "flight", "fare_class", "amount", F.col("timestamp").alias("valid_from"), "valid_to")
+
+
+def _kept_tickets(spark: SparkSession, data_dir: str, name: str, kind: type[CurrentTable]) -> CurrentTable:
+    """A stored table of tickets after the whole ticket topic; rejected records go to quarantine."""
+    run = new_run_dir(spark, name)
     stream = topic_stream(spark, data_dir, TICKET_FEED)
     rows = ticket_versions(stream)
-    table = CurrentTable(f"{run}/tickets", rows.schema, ["ticket_no"], TICKET_VERSION)
+    table = kind(f"{run}/tickets", rows.schema, ["ticket_no"], TICKET_VERSION)
     keep = rows.writeStream.foreachBatch(table).option("checkpointLocation", f"{run}/checkpoint")
     rejects = runner.quarantine_writer(jobs.ticket_rejects(stream), f"{run}/quarantine", f"{run}/checkpoint-quarantine")
     run_available(spark, [keep, rejects])
-    return table.read(spark).select("ticket_no", "flight", "fare_class", "amount", "timestamp")
+    return table
 
 
 def first_of_each_line(records: DataFrame) -> DataFrame:

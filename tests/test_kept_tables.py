@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from keyfold.operators.audit import partition_audit
+from keyfold.operators.audit import late_records, partition_audit
 from keyfold.plans import batch, jobs, sql, streams
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, landing_table, topic_table
 from keyfold.sources.loading import LandedTables
 from keyfold.sources.topic import TOPIC_SCHEMA
-from keyfold.streaming.current import CurrentTable
+from keyfold.streaming.current import CurrentTable, HistoryTable
 from keyfold.streaming.replay import run_replay
 
 CASES = [
     (streams.current_tickets, sql.CURRENT_TICKETS_SQL, False),
+    (streams.ticket_history, sql.TICKET_HISTORY_SQL, False),
+    (batch.late_record_losses, sql.LATE_RECORD_LOSSES_SQL, False),
     (streams.moving_fare_mean, sql.MOVING_FARE_MEAN_SQL, False),
     (streams.busy_spells, sql.BUSY_SPELLS_SQL, False),
     (streams.backfilled_busiest_location, sql.BACKFILLED_BUSIEST_LOCATION_SQL, True),
@@ -85,6 +87,21 @@ def test_only_buckets_with_new_rows_are_written_and_a_retry_changes_nothing(spar
     assert {r["k"]: r["text"] for r in table.read(spark).collect()} == {k: "new 3" if k == 3 else f"old {k}" for k in range(40)}
 
 
+def test_late_rows_part_versions_and_any_arrival_gives_the_same_history(spark):
+    rows = [(1, 10, "a"), (1, 20, "a"), (1, 15, "b"), (1, 30, "b"), (2, 5, None), (2, 6, None), (2, 7, "c"), (1, 40, "a")]
+    schema = "k int, time int, text string"
+    expected = [
+        (1, 1, "a", 10, 15), (1, 2, "b", 15, 20), (1, 3, "a", 20, 30), (1, 4, "b", 30, 40), (1, 5, "a", 40, None),
+        (2, 1, None, 5, 7), (2, 2, "c", 7, None)]
+    for batches in ([rows], [rows[:2], rows[2:5], [], rows[5:]], [rows[5:], rows[:5]]):
+        table = HistoryTable(new_folder(), spark.createDataFrame([], schema).schema, ["k"], ["time"], buckets=4)
+        for i, batch_rows in enumerate(batches):
+            table(spark.createDataFrame(batch_rows, schema), i)
+            table(spark.createDataFrame(batch_rows, schema), i)  # a retry
+        got = table.read(spark).select("k", "version", "text", "time", "valid_to").orderBy("k", "version")
+        assert [tuple(r) for r in got.collect()] == expected
+
+
 # --- windows, spells, quantiles ------------------------------------------------------
 def last_snapshot(spark, feed, job, **options):
     return streams.replay_snapshots(spark, feed, job, "kept", read=streams.read_last_snapshot, **options)
@@ -210,3 +227,14 @@ def test_returning_words_are_within_two_percent(spark, data_root):
     assert [r.day for r in got] == [e[0] for e in exact] and exact
     for r, (_, words, returning, together) in zip(got, exact):
         assert abs(r.words_est - words) <= 0.02 * words and abs(r.returning_est - returning) <= 0.02 * together
+
+
+def test_late_records_are_found_over_the_borders_of_offset_ranges(spark):
+    minutes = [50, 10, 49, 60, 0, 60, 59, 30, 61, 1]
+    rows = records(spark, [(3 * i, m, "") for i, m in enumerate(minutes)])
+    delays = [max([0, *(m - at_ for m in minutes[:i])]) for i, at_ in enumerate(minutes)]
+    limits = (0, 1, 30, 59, 60, 500)
+    for offsets in (1, 4, 7, 1000):
+        got = {r["limit_minutes"]: (r["records"], r["late"]) for r in late_records(rows, limits, offsets).collect()}
+        assert got == {m: (10, sum(d > m for d in delays)) for m in limits}
+    assert late_records(rows.limit(0), limits).count() == 0
