@@ -145,6 +145,20 @@ def with_pickup_fields(lines: DataFrame, line_col: str = "line", quote_aware: bo
     return evaluate_once(timed.select(*carried, "clock", "pickup_hour", "loc", reason.alias("reason")))
 
 
+def with_unmarked_hours(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The pickup rule for clock texts of the 24-hour clock, which have no marker.
+
+    Adds pickup_hour, loc and readable: true for a line of three or more fields with no
+    space in field 1 and an integer from 0 to 23 before its first colon.
+    """
+    parts = split_literal(line_col, ",")
+    clock = field(parts, 1)
+    hour = parse_integer(clock_hour_text(clock))
+    readable = (F.size(parts) >= PICKUP_MIN_FIELDS) & (F.instr(clock, " ") == 0) & hour.between(0, 23)
+    return lines.withColumns({
+        "pickup_hour": hour, "loc": F.substr(field(parts, 2), F.lit(3)), "readable": F.coalesce(readable, F.lit(False))})
+
+
 def evaluate_once(df: DataFrame) -> DataFrame:
     """Pass rows through a one-element generator so later filters stay above the parse.
 

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.functions.records import with_unmarked_hours
 from keyfold.functions.text import UNICODE_WHITESPACE, decode_utf8
 from keyfold.functions.times import utc_day
 from keyfold.operators import aggregates, audit, extract, ranking, sketches, split, user_functions
+from keyfold.operators.recount import StoredCounts
 from keyfold.plans import jobs
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, TICKET_TOPIC, WORD_FEED, landing_table, topic_table
 from keyfold.sources import landing, topic
@@ -249,6 +251,14 @@ def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.partition_audit(reduce(DataFrame.unionByName, feeds))
 
 
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pickups per (hour, location) after quarantined records with a 24-hour clock were counted too."""
+    table = StoredCounts(new_run_dir(spark, "reprocess_quarantine"), ["pickup_hour", "loc"])
+    table.start(extract.parse_pickups(_lines(spark, data_dir, PICKUP_FEED)), ID)
+    table.repair(spark, with_unmarked_hours)
+    return table.counts(spark).select("pickup_hour", "loc", "n", "repaired")
+
+
 def late_record_losses(spark: SparkSession, data_dir: str, limits=(1, 10, 60, 360, 1440, 2880)) -> DataFrame:
     """How many records of each topic a stream would lose that gives up on late ones after so many minutes."""
     feeds = [topic_table(spark, data_dir, name).select(*ID, "timestamp") for name in (TICKET_FEED, PICKUP_FEED, WORD_FEED)]

@@ -125,6 +125,13 @@ PICKUP_QUARANTINE_SQL = f"""WITH {PICKUPS_CTE}
 SELECT topic, "partition", "offset", line, reason FROM pickup_parsed WHERE reason IS NOT NULL"""
 COUNT_BY_COMPOSITE_KEY_SQL = f"""WITH {PICKUPS_CTE}
 SELECT pickup_hour, loc, count(*) AS n FROM pickups GROUP BY pickup_hour, loc"""
+REPROCESS_QUARANTINE_SQL = f"""WITH {PICKUPS_CTE},
+readable AS (
+  SELECT pickup_hour, loc, 0 AS repaired FROM pickups
+  UNION ALL
+  SELECT h, substr(f[3], 3), 1 FROM pickup_hours
+  WHERE len(f) >= 3 AND strpos(clock, ' ') = 0 AND h BETWEEN 0 AND 23)
+SELECT pickup_hour, loc, count(*) AS n, sum(repaired)::BIGINT AS repaired FROM readable GROUP BY ALL"""
 BUSIEST_LOCATION_PER_HOUR_SQL = f"""WITH {PICKUPS_CTE},
 per_loc AS (SELECT pickup_hour, loc, count(*) AS n FROM pickups GROUP BY pickup_hour, loc)
 SELECT pickup_hour, n, loc FROM (

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 import oracle
 from keyfold.operators.audit import late_records, partition_audit
+from keyfold.functions.records import with_unmarked_hours
+from keyfold.operators.extract import parse_pickups
+from keyfold.operators.recount import StoredCounts
 from keyfold.plans import batch, jobs, sql, streams
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, landing_table, topic_table
 from keyfold.sources.loading import LandedTables
@@ -19,6 +22,7 @@ from keyfold.streaming.replay import run_replay
 CASES = [
     (streams.current_tickets, sql.CURRENT_TICKETS_SQL, False),
     (streams.ticket_history, sql.TICKET_HISTORY_SQL, False),
+    (batch.reprocess_quarantine, sql.REPROCESS_QUARANTINE_SQL, False),
     (batch.late_record_losses, sql.LATE_RECORD_LOSSES_SQL, False),
     (streams.moving_fare_mean, sql.MOVING_FARE_MEAN_SQL, False),
     (streams.busy_spells, sql.BUSY_SPELLS_SQL, False),
@@ -238,3 +242,14 @@ def test_late_records_are_found_over_the_borders_of_offset_ranges(spark):
         got = {r["limit_minutes"]: (r["records"], r["late"]) for r in late_records(rows, limits, offsets).collect()}
         assert got == {m: (10, sum(d > m for d in delays)) for m in limits}
     assert late_records(rows.limit(0), limits).count() == 0
+
+
+def test_repaired_records_count_once_and_the_rest_stays_in_quarantine(spark):
+    lines = ['d,1:05:00 PM," 1 A St"', 'd,13:05:00," 1 A St"', 'd,13:09:00," 1 A St"', 'd,24:00:00," 1 A St"', 'd,x:00," 1 A St"', "d,7:00", None]
+    feed = spark.createDataFrame(list(enumerate(lines)), "offset int, line string")
+    table = StoredCounts(new_folder(), ["pickup_hour", "loc"])
+    table.start(parse_pickups(feed), ["offset"])
+    assert table.quarantine(spark).count() == 6
+    assert [table.repair(spark, with_unmarked_hours) for _ in range(3)] == [2, 0, 0]
+    assert [tuple(r) for r in table.counts(spark).collect()] == [(13, '1 A St"', 3, 2)]
+    assert sorted(r["offset"] for r in table.quarantine(spark).collect()) == [3, 4, 5, 6]
