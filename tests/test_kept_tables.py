@@ -14,6 +14,8 @@ from keyfold.operators.extract import parse_pickups
 from keyfold.operators.recount import StoredCounts
 from keyfold.plans import batch, jobs, sql, streams
 from keyfold.plans.tables import PICKUP_FEED, TICKET_FEED, landing_table, topic_table
+from keyfold.sources import paths
+from keyfold.sources.compaction import CompactTable
 from keyfold.sources.loading import LandedTables
 from keyfold.sources.topic import TOPIC_SCHEMA
 from keyfold.streaming.current import CurrentTable, HistoryTable
@@ -253,3 +255,35 @@ def test_repaired_records_count_once_and_the_rest_stays_in_quarantine(spark):
     assert [table.repair(spark, with_unmarked_hours) for _ in range(3)] == [2, 0, 0]
     assert [tuple(r) for r in table.counts(spark).collect()] == [(13, '1 A St"', 3, 2)]
     assert sorted(r["offset"] for r in table.quarantine(spark).collect()) == [3, 4, 5, 6]
+
+
+def test_compaction_keeps_every_record_once_also_when_it_stops_half_way(spark, monkeypatch):
+    root, day = new_folder(), 24 * 60
+    lines = [(i, i * 60, "the same line") for i in range(60)]
+
+    def append(rows):
+        records(spark, rows).repartition(5).write.mode("append").parquet(f"{root}/appended")
+
+    def offsets(table):
+        return sorted(r["offset"] for r in table.read(spark).collect())
+
+    append(lines)
+    table = CompactTable(f"{root}/appended", f"{root}/compact", TOPIC_SCHEMA)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(paths, "write_text", stop)
+        with pytest.raises(OSError):
+            table.compact(spark)
+    assert offsets(table) == list(range(60))
+    assert table.compact(spark) == ["2024-03-04", "2024-03-05", "2024-03-06"] and table.compact(spark) == []
+    assert sorted((str(r["day"]), r["records"], r["files"]) for r in table.report(spark).collect()) == [
+        ("2024-03-04", 24, 1), ("2024-03-05", 24, 1), ("2024-03-06", 12, 1)]
+    append([(60, 2 * day, "late")])
+    assert offsets(table) == list(range(61))
+    assert table.compact(spark) == ["2024-03-06"] and offsets(table) == list(range(61))
+    small = CompactTable(f"{root}/appended", f"{root}/small", TOPIC_SCHEMA, file_bytes=2000)
+    small.compact(spark)
+    assert offsets(small) == list(range(61)) and max(r["files"] for r in small.report(spark).collect()) > 1
