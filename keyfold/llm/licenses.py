License scan: split each text into words once

Symptom: The license scan (licensed_documents) spent most of its time on texts that name no licence.
Evidence: 351 CPU seconds per GB of documents; a profile shows about half of them in a regular expression that only counts words, and more in translating every letter and in breaking the same text up a second time.
Fix: Split the text into words once, and take the count, the keywords and the searched text from those words. ASCII texts get their small letters from lower(), and rules are looked up by keyword instead of testing all of them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 658 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5274 -> 1394 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 119 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 318 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -248,8 +248,8 @@ bsd-3-clause  bsd          licen[sc]e bsd 3 clause
 bsd-2-clause  bsd          licen[sc]e bsd 2 clause
 """
 
-_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What stands between words: ASCII characters other than letters and digits.
+_BREAK = r"[\p{ASCII}&&\P{Alnum}]+"
 _FOUND = "array<struct<start:bigint,negative_end:bigint,rule:int,label:string,phrase:boolean,certainty:double>>"
 
 
@@ -286,6 +286,16 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _lower(text: Column) -> Column:
+    """A to Z in lower case, and no other letter changed.
+
+    ``lower`` is much faster than ``translate``, but it also makes ASCII letters of some others, such as the Kelvin sign.
+    """
+    upper = "".join(map(chr, range(65, 91)))
+    ascii_only = F.length(text) == F.octet_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -336,19 +346,20 @@ def licences_in(text: Column) -> Column:
     (in words from 0, end exclusive) and ``certainty`` (0 to 1). Null and empty
     texts have no words and name none.
     """
-    text = F.coalesce(text, F.lit(""))
-    upper = "".join(map(chr, range(65, 91)))
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, upper, upper.lower()), _BREAK, " ")), F.lit(" "))
-    kind = "array<struct<rule:int,label:string,keyword:string,pattern:string,phrase:boolean,certainty:double>>"
-    table = F.from_json(F.lit(json.dumps(rules())), kind)
-    keywords = F.array(*map(F.lit, sorted({r["keyword"] for r in rules()})))
+    words = F.array_remove(F.split(_lower(F.coalesce(text, F.lit(""))), _BREAK, -1), "")
+    by_keyword = {}
+    for rule in rules():
+        by_keyword.setdefault(rule["keyword"], []).append(rule)
+    kind = "map<string,array<struct<rule:int,label:string,pattern:string,phrase:boolean,certainty:double>>>"
+    table = F.from_json(F.lit(json.dumps(by_keyword)), kind)
+    keywords = F.array(*map(F.lit, by_keyword))
 
     def find(words: Column) -> Column:
-        present = F.array_intersect(keywords, F.split(words, " "))
-        possible = _let(present, lambda p: F.filter(table, lambda r: F.array_contains(p, r["keyword"])))
-        return F.flatten(F.transform(possible, lambda r: _places(words, r)))
+        possible = F.flatten(F.transform(F.array_intersect(words, keywords), lambda word: table[word]))
+        spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+        return _let(spaced, lambda s: F.flatten(F.transform(possible, lambda rule: _places(s, rule))))
 
-    return _let(_let(words, find), lambda f: F.struct(
-        F.regexp_count(text, F.lit(_WORD)).cast("bigint").alias("n_words"),
+    return _let(words, lambda w: _let(find(w), lambda f: F.struct(
+        F.size(w).cast("bigint").alias("n_words"),
         _readable(F.array_sort(F.filter(f, lambda p: p["phrase"]))).alias("phrases"),
-        _readable(_unless_inside(f)).alias("licences")))
+        _readable(_unless_inside(f)).alias("licences"))))

@@ -375,6 +375,20 @@ def test_licences(spark):
     assert [p["start"] for p in found[6]["phrases"]] == [0, 2]
 
 
+def test_words_around_licences_of_texts_with_odd_letters(spark):
+    from keyfold.llm.licenses import licences_in
+
+    # The Kelvin sign and the dotted I have ASCII letters as small letters, but are none themselves.
+    texts = ["\u00c9tude: MIT License", "M\u0130T License, an mit license", "wor\u212a mit license", "\x00\x7f MIT\tLicense\n\n", "...", "\u2019",
+             "\U0001f600 MIT-License", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", licences_in(F.col("text")).alias("l"))
+    found = [r["l"] for r in sorted(rows.collect())]
+    assert [f["n_words"] for f in found] == [len(WORD.findall((t or "").translate(LETTERS))) for t in texts]
+    assert [[p["start"] for p in f["licences"]] for f in found] == [[1], [3], [1], [0], [], [], [1], []]
+    # One search for the rules; the words themselves are not searched for, as the text is split into them anyway.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+
+
 def test_licences_by_their_own_wording(spark):
     grant = "Permission is hereby granted, free of charge, to any person "
     files = "obtaining a copy of this software and associated documentation files (the \"Software\"), to deal "
