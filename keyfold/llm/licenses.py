License scan: search only for licences whose words are in the text

Symptom: The license scan (licensed_documents) searched whole texts for many licences because of one common word, such as "open", "general" or the German "mit".
Evidence: 185 CPU seconds per GB of documents; a profile shows a fifth of them in these searches although few texts name a licence.
Fix: A rule now also needs a second word that each of its matches has, mostly "license" or "licence". Searches start at a space instead of looking back from every character, and the text is put together for them only if a rule is left.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 658 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5274 -> 1394 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 119 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 318 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -253,31 +253,45 @@ _BREAK = r"[\p{ASCII}&&\P{Alnum}]+"
 _FOUND = "array<struct<start:bigint,negative_end:bigint,rule:int,label:string,phrase:boolean,certainty:double>>"
 
 
+def _beside(wording: str, keyword: str) -> list[str]:
+    """Words of which every match has one: "license" as it is spelt, or the last word; else the keyword itself."""
+    if wording.startswith("licen[sc]e ") or wording.endswith("licen[sc]e"):
+        return ["license", "licence"]
+    last = wording.split(" ")[-1]
+    return [last if last.isalnum() else keyword]
+
+
 def rules() -> list[dict]:
-    """All rules in order: fixed phrases, SPDX identifiers, joined versions, licences' own wording, then each name in each form."""
+    """All rules in order: fixed phrases, SPDX identifiers, joined versions, licences' own wording, then each name in each form.
+
+    A rule can only match texts with its ``keyword`` and one of the words ``beside`` it.
+    """
     out = [
-        {"label": label, "keyword": phrase.split()[0], "pattern": phrase, "phrase": True, "certainty": 0.7}
+        {"label": label, "keyword": phrase.split()[0], "beside": _beside(phrase, phrase.split()[0]), "pattern": phrase, "phrase": True,
+         "certainty": 0.7}
         for phrase, label in PHRASES.items()
     ]
     for certainty, word, form in INTRODUCED:
         for line in IDENTIFIERS.strip().splitlines():
             label, name = line.split(None, 1)
             out.append({"label": label, "keyword": word or name.split()[0],
+                        "beside": _beside(name, word) if word else ["licensed", "licenced", "released"],
                         "pattern": form.replace("{name}", name), "phrase": False, "certainty": certainty})
     for label, versions in JOINED.items():
         for word in (f"{label}{v}{n}" for n in versions for v in ("v", "")):
-            out.append({"label": label, "keyword": word, "pattern": f"(?:gnu )?{word}(?: [0-9]+)?", "phrase": False,
+            out.append({"label": label, "keyword": word, "beside": [word], "pattern": f"(?:gnu )?{word}(?: [0-9]+)?", "phrase": False,
                         "certainty": 0.9})
     for line in SIGNATURES.strip().splitlines():
         label, keyword, wording = line.split(None, 2)
-        out.append({"label": label, "keyword": keyword, "pattern": wording, "phrase": False, "certainty": 1.0})
+        out.append({"label": label, "keyword": keyword, "beside": _beside(wording, keyword), "pattern": wording,
+                    "phrase": False, "certainty": 1.0})
     for certainty, form in FORMS:
         for line in NAMES.strip().splitlines():
             label, keyword, name = line.split(None, 2)
-            out.append({"label": label, "keyword": keyword, "pattern": form.format(name=name), "phrase": False,
-                        "certainty": certainty})
+            out.append({"label": label, "keyword": keyword, "beside": _beside(name, keyword),
+                        "pattern": form.format(name=name), "phrase": False, "certainty": certainty})
     for i, rule in enumerate(out):
-        rule |= {"rule": i, "pattern": f"(?<= )(?:{rule['pattern']})(?= )"}
+        rule |= {"rule": i, "pattern": f" (?:{rule['pattern']})(?= )"}
     return out
 
 
@@ -305,8 +319,8 @@ def _places(words: Column, rule: Column) -> Column:
     begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_FOUND).alias("out"))
 
     def step(state: Column, texts: Column) -> Column:
-        start = state["at"] + _spaces(texts["between"]) - 1
-        end = start + _spaces(texts["found"]) + 1
+        start = state["at"] + _spaces(texts["between"])
+        end = start + _spaces(texts["found"])
         place = F.struct(start.alias("start"), (-end).alias("negative_end"), rule["rule"].alias("rule"),
                          rule["label"].alias("label"), rule["phrase"].alias("phrase"), rule["certainty"].alias("certainty"))
         return F.struct(end.cast("bigint").alias("at"), F.concat(state["out"], F.array(place).cast(_FOUND)).alias("out"))
@@ -347,17 +361,20 @@ def licences_in(text: Column) -> Column:
     texts have no words and name none.
     """
     words = F.array_remove(F.split(_lower(F.coalesce(text, F.lit(""))), _BREAK, -1), "")
-    by_keyword = {}
+    by_keyword = {word: [] for rule in rules() for word in rule["beside"]}
     for rule in rules():
         by_keyword.setdefault(rule["keyword"], []).append(rule)
-    kind = "map<string,array<struct<rule:int,label:string,pattern:string,phrase:boolean,certainty:double>>>"
+    kind = "map<string,array<struct<rule:int,label:string,beside:array<string>,pattern:string,phrase:boolean,certainty:double>>>"
     table = F.from_json(F.lit(json.dumps(by_keyword)), kind)
     keywords = F.array(*map(F.lit, by_keyword))
 
     def find(words: Column) -> Column:
-        possible = F.flatten(F.transform(F.array_intersect(words, keywords), lambda word: table[word]))
+        possible = _let(F.array_intersect(words, keywords), lambda present: F.filter(
+            F.flatten(F.transform(present, lambda word: table[word])),
+            lambda rule: F.arrays_overlap(rule["beside"], present)))
         spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-        return _let(spaced, lambda s: F.flatten(F.transform(possible, lambda rule: _places(s, rule))))
+        return _let(possible, lambda some: F.when(F.size(some) == 0, F.array().cast(_FOUND)).otherwise(
+            _let(spaced, lambda s: F.flatten(F.transform(some, lambda rule: _places(s, rule))))))
 
     return _let(words, lambda w: _let(find(w), lambda f: F.struct(
         F.size(w).cast("bigint").alias("n_words"),

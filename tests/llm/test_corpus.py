@@ -480,6 +480,14 @@ def test_every_licence_rule_has_an_example(spark):
     assert [(c, f) for c, f in zip(cases, found) if f != [c[0]]] == []
 
 
+def test_common_words_alone_let_no_rule_search_a_text():
+    from keyfold.llm.licenses import rules
+
+    words = set("mit python auf dem server open database in general the common business community bsd spdx".split())
+    possible = [r["pattern"] for r in rules() if r["keyword"] in words and words.intersection(r["beside"])]
+    assert possible and all("bsd" in p for p in possible)
+
+
 def test_licence_expressions(spark):
     texts = ["SPDX-License-Identifier: MIT OR (Apache-2.0 AND ISC)", "SPDX-License-Identifier: MIT\nsome prose and python or ruby",
              "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR Zlib"]
