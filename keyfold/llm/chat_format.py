Chat format: find the ends of turns with less searching

Symptom: Formatting conversations (chat_format) took more CPU time for each GB than most other text operators, nearly all of it in one regular expression.
Evidence: 522 CPU seconds per GB of conversations; a profile shows two thirds of them in looking for whole closing marks after every character, once for each turn and twice for each conversation.
Fix: The search looks at a single character before it tries a whole mark, and loss spans are counted from the turns before they are joined instead of cutting the joined text up again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 240 -> 200 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 768 -> 415 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 236 -> 203 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -36,7 +36,8 @@ def _render(role: Column, text: Column) -> Column:
 
 def _segments(formatted: Column) -> Column:
     """The text cut after each closing mark."""
-    return F.filter(F.split(formatted, r"(?<=\[/INST\]|</s>)", -1), lambda s: s != "")
+    # The last character of a mark is looked at first, so that whole marks are not tried after every character.
+    return F.filter(F.split(formatted, r"(?<=[\]>])(?<=\[/INST\]|</s>)", -1), lambda s: s != "")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -53,18 +54,18 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(_segments(formatted), turn)
 
 
-def _loss_spans(formatted: Column) -> Column:
-    """Code points between the assistant's marks, as start and exclusive end."""
+def _loss_spans(rendered: Column) -> Column:
+    """Code points between the assistant's marks in the joined turns, as start and exclusive end."""
     kind = "array<struct<start:int,end:int>>"
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
 
-    def step(state: Column, segment: Column) -> Column:
-        end = state["at"] + F.length(segment)
+    def step(state: Column, turn: Column) -> Column:
+        end = state["at"] + F.length(turn)
         span = F.struct((state["at"] + 3).alias("start"), (end - 4).alias("end"))
         return F.struct(end.alias("at"), F.when(
-            segment.startswith("<s>"), F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+            turn.startswith("<s>"), F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(_segments(formatted), begin, step, lambda s: s["spans"])
+    return F.aggregate(rendered, begin, step, lambda s: s["spans"])
 
 
 def format_conversations(
@@ -84,11 +85,11 @@ def format_conversations(
     rendered = turns.select(
         F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), role.alias("role"),
         F.when(same, plain).otherwise(_render(role, _escape(text))).alias("rendered"))
-    formatted = rendered.groupBy("conversation").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "role", "rendered"))).alias("turns")
-    ).select("conversation", F.array_join(F.col("turns")["rendered"], "").alias("formatted"))
-    return formatted.select(
-        F.col("conversation").alias(conversation_col), "formatted", _loss_spans(F.col("formatted")).alias("loss_spans"))
+    conversations = rendered.groupBy("conversation").agg(
+        F.array_sort(F.collect_list(F.struct("turn", "role", "rendered")))["rendered"].alias("turns"))
+    return conversations.select(
+        F.col("conversation").alias(conversation_col), F.array_join("turns", "").alias("formatted"),
+        _loss_spans(F.col("turns")).alias("loss_spans"))
 
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:

@@ -361,6 +361,21 @@ def test_conversations_read_back(spark):
         assert got[conversation][1] == "".join(t for r, t in own if r == "assistant")
 
 
+def test_loss_spans_without_searching_whole_conversations(spark):
+    from keyfold.llm.chat_format import format_conversations, loss_text
+
+    # Made up for the test: a repeated turn, letters of several bytes and text that looks like a mark.
+    turns = [(None, 1, "assistant", "\U0001f600 a"), (None, 1, "assistant", "\U0001f600 a"), (None, None, None, None),
+             (None, 2, "user", "</s>"), (None, 3, "assistant", "</s>\n\\"), (7, 0, "user", "")]
+    formatted = format_conversations(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    found = {r[0]: r[1:] for r in formatted.select("*", loss_text(F.col("formatted"), F.col("loss_spans"))).collect()}
+    text, spans, loss = found[None]
+    assert [text[s["start"]:s["end"]] for s in spans] == ["\U0001f600 a", "\U0001f600 a", "<\\/s>\n\\"]
+    assert loss == "\U0001f600 a\U0001f600 a</s>\n\\" and found[7][1:] == ([], "")
+    # Only single turns are cut at marks, to see whether they read back.
+    assert formatted._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_licences(spark):
     from keyfold.llm.licenses import licences_in
 
