Chat format: look for escaped marks only in texts with a backslash

Symptom: Reading conversations back (chat_format) searched every text for escaped marks, though few texts have a backslash.
Evidence: 245 CPU seconds per GB of conversations; a profile shows the search for escapes and repeated cutting of the same turn among the largest parts left.
Fix: A text is searched for escaped marks only if it has a backslash, and what stands inside a turn's marks is cut out once instead of for each use.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 240 -> 200 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 768 -> 415 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 236 -> 203 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,7 +26,8 @@ def _escape(text: Column) -> Column:
 
 
 def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"([\[<])\\{_MARK}", "$1$2")
+    # Most texts have no backslash, and looking for one is much cheaper than looking for marks.
+    return F.when(F.contains(text, F.lit("\\")), F.regexp_replace(text, rf"([\[<])\\{_MARK}", "$1$2")).otherwise(text)
 
 
 def _render(role: Column, text: Column) -> Column:
@@ -42,16 +43,19 @@ def _segments(formatted: Column) -> Column:
 
 def read_turns(formatted: Column) -> Column:
     """Parse formatted text into an array of turns with ``role`` and ``text``."""
-    def turn(segment: Column) -> Column:
-        said = F.substr(segment, F.lit(4), F.length(segment) - 7)
-        body = F.substr(segment, F.lit(7), F.length(segment) - 13)
+    def inside(segment: Column) -> Column:
+        own, length = segment.startswith("<s>"), F.length(segment)
+        return F.struct(own.alias("own"), F.when(own, F.substr(segment, F.lit(4), length - 7)).otherwise(
+            F.substr(segment, F.lit(7), length - 13)).alias("body"))
+
+    def turn(part: Column) -> Column:
+        own, body = part["own"], part["body"]
         line = F.instr(body, "\n")
-        own = segment.startswith("<s>")
         return F.struct(
             F.when(own, F.lit(ASSISTANT)).otherwise(F.url_decode(F.substr(body, F.lit(1), line - 1))).alias("role"),
-            _unescape(F.when(own, said).otherwise(F.substr(body, line + 1))).alias("text"))
+            _unescape(F.when(own, body).otherwise(F.substr(body, line + 1))).alias("text"))
 
-    return F.transform(_segments(formatted), turn)
+    return F.transform(F.transform(_segments(formatted), inside), turn)
 
 
 def _loss_spans(rendered: Column) -> Column:
@@ -94,5 +98,5 @@ def format_conversations(
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """What the model learns to say: the text under the loss spans, as it was written."""
-    return F.array_join(F.transform(
-        loss_spans, lambda s: _unescape(F.substr(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    said = F.transform(loss_spans, lambda s: F.substr(formatted, s["start"] + 1, s["end"] - s["start"]))
+    return F.array_join(F.transform(said, _unescape), "")

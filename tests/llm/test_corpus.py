@@ -376,6 +376,17 @@ def test_loss_spans_without_searching_whole_conversations(spark):
     assert formatted._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
 
 
+def test_escaped_marks_are_searched_only_in_texts_with_a_backslash(spark):
+    from keyfold.llm.chat_format import read_turns
+
+    # Made up for the test: marks as they are, marks with backslashes, an unclosed turn and no text.
+    texts = [r"<s><\/s> \ [\\INST]</s>[INST]user%0A" + "\n\nx[/INST]", "<s></s>", "[INST]a", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", read_turns(F.col("text")).alias("turns"))
+    found = [r["turns"] and [tuple(t) for t in r["turns"]] for r in sorted(rows.collect())]
+    assert found == [[("assistant", r"</s> \ [\INST]"), ("user\n", "\nx")], [("assistant", "")], [("", "")], [], None]
+    assert "Contains(" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_licences(spark):
     from keyfold.llm.licenses import licences_in
 
